@@ -409,7 +409,7 @@ def stream_coverage(spark: SparkSession, root: str) -> DataFrame:
     from surveyweave.streaming.coverage import run_coverage_stream
 
     p = _plan(spark, root)
-    return run_coverage_stream(spark, f"{root.rstrip('/')}/submissions.parquet", p.t.country_codes,
+    return run_coverage_stream(spark, f"{root.rstrip('/')}/submissions*.parquet", p.t.country_codes,
                                new_run_dir(spark, "stream-coverage"))
 
 
@@ -418,6 +418,6 @@ def stream_gap_rounds(spark: SparkSession, root: str) -> DataFrame:
     from surveyweave.streaming.coverage import run_gap_stream
 
     p = _plan(spark, root)
-    return run_gap_stream(spark, f"{root.rstrip('/')}/submissions.parquet", p.t.country_codes, p.rounds,
+    return run_gap_stream(spark, f"{root.rstrip('/')}/submissions*.parquet", p.t.country_codes, p.rounds,
                           p.t.overrides, new_run_dir(spark, "stream-gaps"))
 
