@@ -25,14 +25,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Compute a derived dimension once, cut its lineage, and broadcast it if provably small.
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the session's shared scratch root and read it back.
 
-    The checkpoint is written to the session's reliable checkpoint directory, so the size check
-    and every later use read the saved rows instead of recomputing the upstream plan, and a lost
-    executor does not force the plan to be re-run.
+    Later steps (and any retry after a lost executor) read the saved rows instead of recomputing
+    the upstream plan. Unlike an eager ``checkpoint()`` without caching, the plan runs only once.
     """
-    saved = df.checkpoint(eager=True)
+    from surveyweave.session import new_run_dir
+
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, name: str = "dimension") -> DataFrame:
+    """Save a derived dimension once, and broadcast it if it provably has at most ``max_rows`` rows."""
+    saved = save_table(df, name)
     if saved.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(saved)
     return saved

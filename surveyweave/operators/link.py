@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveyweave.constants import HOUSEHOLD, LINKED_COLUMNS, MEN, WOMEN
-from surveyweave.operators.joins import broadcast_if_small
 
 KEY = ("SURVEY", "FolderName", "HV001", "HV002", "HVIDX")
 NULLABLE_KEY = ("HV001", "HV002", "HVIDX")
@@ -104,12 +103,18 @@ def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> Da
         keys = read.select(*KEY).transform(_encode).select(*JOIN_KEY).distinct()
         return _finish(_chain(keys, [sides[HOUSEHOLD], sides[WOMEN], sides[MEN]], JOIN_KEY))
 
-    counts = _key_counts(sides)
+    # Key counts drive the joins and decide which keys are hot; compute them once.
+    counts = _key_counts(sides).checkpoint(eager=True)
     biggest = F.greatest(*[F.col(f"_c_{t}") for t in _TAG.values()])
     hot = counts.where(biggest > hot_rows)
-    # The hot set holds at most (rows / hot_rows) keys; ship it to every task.
+    # The hot set holds at most (rows / hot_rows) keys; it is shipped to every task.
     hot_limit = max(1000, 10_000_000 // max(hot_rows, 1))
-    hot = broadcast_if_small(hot, max_rows=hot_limit)
+    n_hot = hot.limit(hot_limit + 1).count()
+    if n_hot == 0:
+        return _finish(_chain(counts.select(*JOIN_KEY), [sides[HOUSEHOLD], sides[WOMEN], sides[MEN]], JOIN_KEY))
+    if n_hot > hot_limit:
+        raise ValueError(f"more than {hot_limit} hot keys; raise hot_rows")
+    hot = F.broadcast(hot)
 
     normal_keys = counts.where(biggest <= hot_rows).select(*JOIN_KEY)
     normal_sides = [sides[m].join(hot, JOIN_KEY, "left_anti") for m in (HOUSEHOLD, WOMEN, MEN)]
@@ -118,11 +123,11 @@ def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> Da
     for module, tag in _TAG.items():
         others = [m for m in (HOUSEHOLD, WOMEN, MEN) if m != module]
         # Keys whose largest module is this one (ties go to the first module in order).
-        drive = hot.where(
-            (F.col(f"_c_{tag}") == biggest)
-            & _not_bigger_before(module)
-        ).select(*JOIN_KEY, F.ceil(F.col(f"_c_{tag}") / F.lit(hot_rows)).cast("int").alias("_buckets"))
-        drive = F.broadcast(drive)
+        drive = F.broadcast(
+            hot.where((F.col(f"_c_{tag}") == biggest) & _not_bigger_before(module)).select(
+                *JOIN_KEY, F.ceil(F.col(f"_c_{tag}") / F.lit(hot_rows)).cast("int").alias("_buckets")
+            )
+        )
         driver = (
             sides[module].join(drive, JOIN_KEY, "inner")
             .withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.col("_buckets").cast("bigint")).cast("int"))

@@ -20,7 +20,7 @@ from surveyweave.operators import coverage as cov
 from surveyweave.operators import files as fl
 from surveyweave.operators import modules as mod
 from surveyweave.operators import reconcile as rec
-from surveyweave.operators.joins import materialize_small
+from surveyweave.operators.joins import materialize_small, save_table
 from surveyweave.tables import SurveyTables
 
 
@@ -82,7 +82,8 @@ class SurveyPlan:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return rec.build_manifest(self.gaps, self.catalogue)
+        """The manifest, saved once: many steps (file resolution, work lists, paths) read it."""
+        return save_table(rec.build_manifest(self.gaps, self.catalogue), "manifest")
 
     @cached_property
     def paths(self) -> DataFrame:
@@ -121,7 +122,7 @@ class SurveyPlan:
 
     @cached_property
     def _decodable_all(self) -> DataFrame:
-        return materialize_small(fl.decodable_files(self.resolved_files, FORMATS))
+        return materialize_small(fl.decodable_files(self.resolved_files, FORMATS), name="decodable-files")
 
     @cached_property
     def pending_surveys(self) -> DataFrame:
