@@ -17,16 +17,20 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
 }
+# A null is written as an empty field and an empty string as a quoted empty field. On reading, the
+# parser hands an unquoted empty field over as the null marker (a character that cannot occur in
+# the text) and a quoted one as an empty string, so the two stay apart.
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 INDEX_COLUMNS = ("", "_c0", "Unnamed: 0")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a headed CSV of ``df`` (all columns as text)."""
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    text.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    text.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
@@ -34,7 +38,7 @@ def scan_csv(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...
 
     Handles a byte-order mark before the first header and CRLF line ends.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
     renamed = raw.withColumnsRenamed({c: c.lstrip("﻿") for c in raw.columns if c.startswith("﻿")})
     kept = [c for c in renamed.columns if c not in INDEX_COLUMNS]
     missing = [c for c in columns if c not in kept]

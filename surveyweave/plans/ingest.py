@@ -74,6 +74,17 @@ class IngestStore:
         latest = c.groupBy("FolderName").agg(F.max(F.struct("committed_at", "failed")).alias("_l"))
         return latest.where(~F.col("_l.failed")).select("FolderName")
 
+    def settled_for(self, fmt: str) -> DataFrame:
+        """Folders a run of ``fmt`` must not touch: done folders and, for the Stata run, folders
+        whose latest result came from the SAS fallback (the fallback owns them from then on)."""
+        done = self.done_folders()
+        if fmt != STATA:
+            return done
+        c = self.read_commits()
+        latest = c.groupBy("FolderName").agg(F.max(F.struct("committed_at", "format")).alias("_l"))
+        handed_over = latest.where(F.col("_l.format") == SAS).select("FolderName")
+        return done.unionByName(handed_over).distinct()
+
     def write_table(self, df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").parquet(self.table(name))
 
@@ -125,10 +136,10 @@ def _folder_names(df: DataFrame) -> list[str]:
 
 
 def _run(plan: SurveyPlan, store: IngestStore, fmt: str, run_id: str, hot_rows: int | None) -> list[str]:
-    folders_df = plan.folders_to_link(fmt).join(store.done_folders(), "FolderName", "left_anti")
-    folders = _folder_names(folders_df)
+    settled = store.settled_for(fmt)
+    folders = _folder_names(plan.folders_to_link(fmt).join(settled, "FolderName", "left_anti"))
     if folders:
-        linked = link_surveys(plan, fmt, hot_rows, skip=store.done_folders())
+        linked = link_surveys(plan, fmt, hot_rows, skip=settled)
         _write_results(store, linked)
         _commit(store, plan, fmt, folders, run_id)
     return folders
