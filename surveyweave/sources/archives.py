@@ -1,0 +1,58 @@
+"""Downloaded ZIP archives: one row per member, without extracting anything to disk.
+
+Archives are read with Spark's ``binaryFile`` source, so each task receives whole archives and
+lists their members with :mod:`zipfile`; a broken archive (a saved sign-in page, a truncated
+download) becomes one error row instead of stopping the job.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+MEMBER_SCHEMA = (
+    "archive string, member string, name string, size bigint, compressed_size bigint, "
+    "kind string, format string, error string"
+)
+
+
+def _classify(name: str) -> tuple[str, str | None]:
+    n = name.lower()
+    kind = "documentation" if n.endswith("doc") or n.endswith("pdf") else "microdata"
+    fmt = "stata" if n.endswith(".dta") else "sas" if n.endswith(".sas7bdat") else "archive" if n.endswith("zip") else None
+    return kind, fmt
+
+
+def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    bad = zf.testzip()
+                    for info in zf.infolist():
+                        if info.is_dir():
+                            continue
+                        base = info.filename.rsplit("/", 1)[-1]
+                        kind, fmt = _classify(base)
+                        err = "corrupt_member" if bad == info.filename else None
+                        out.append((path, info.filename, base, info.file_size, info.compress_size, kind, fmt, err))
+            except (zipfile.BadZipFile, OSError, EOFError) as exc:
+                out.append((path, None, None, None, None, None, None, f"bad_archive: {type(exc).__name__}"))
+        yield pd.DataFrame(out, columns=["archive", "member", "name", "size", "compressed_size", "kind", "format", "error"])
+
+
+def expand_archives(spark: SparkSession, paths: str | list[str], glob: str = "*.[zZ][iI][pP]") -> DataFrame:
+    """Members of every archive under ``paths`` (files, folders or globs), searched recursively."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "content")
+    )
+    return files.mapInPandas(_members, MEMBER_SCHEMA)

@@ -1,0 +1,125 @@
+"""Decoding Stata (and SAS) data files into one static table of whitelisted variables.
+
+File paths are distributed as rows; each task opens its files (``binaryFile`` hands over the
+bytes), reads only the whitelisted columns present in the file header, in any case, and applies the
+file's own value labels to the answer variables. A file that cannot be decoded yields a single
+status row with its error, and none of its data rows, so one bad file never stops the run.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from surveyweave.constants import WHITELIST
+
+ID_VARS = ("hhid", "caseid", "mcaseid")
+ANSWER_VARS = ("v108", "v155", "v156", "mv108", "mv155", "mv156")
+KEY_VARS = tuple(v for v in WHITELIST if v not in ID_VARS + ANSWER_VARS)
+DECODED_COLUMNS = ("path", "source_file", "ok", "error", "n_rows") + ID_VARS + KEY_VARS + ANSWER_VARS
+
+
+def decoded_schema() -> str:
+    typed = (
+        ["path string", "source_file string", "ok boolean", "error string", "n_rows bigint"]
+        + [f"{v} string" for v in ID_VARS]
+        + [f"{v} bigint" for v in KEY_VARS]
+        + [f"{v} string" for v in ANSWER_VARS]
+    )
+    return ", ".join(typed)
+
+
+def _empty_frame() -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series(dtype="object") for c in DECODED_COLUMNS})
+
+
+def _status_row(path: str, name: str, ok: bool, error: str | None, n_rows: int | None) -> dict:
+    row = {c: None for c in DECODED_COLUMNS}
+    row.update(path=path, source_file=name, ok=ok, error=error, n_rows=n_rows)
+    return row
+
+
+def read_stata_bytes(content: bytes, variables: tuple[str, ...]) -> pd.DataFrame:
+    """Whitelisted columns of one Stata file (names lower-cased), answers as label text."""
+    with pd.io.stata.StataReader(io.BytesIO(content)) as reader:
+        header = list(reader.variable_labels().keys())
+        labels = {k.lower(): v for k, v in reader.value_labels().items()}
+    wanted = [c for c in header if c.lower() in variables]
+    frame = pd.read_stata(io.BytesIO(content), columns=wanted, convert_categoricals=False)
+    out = pd.DataFrame(index=frame.index)
+    for col in wanted:
+        low = col.lower()
+        values = frame[col]
+        if low in ANSWER_VARS:
+            # Label sets are looked up by the variable's own name, in any case.
+            mapping = labels.get(low, {})
+            out[low] = [None if pd.isna(v) else mapping.get(int(v), str(int(v))) for v in values]
+        elif low in ID_VARS:
+            out[low] = values.astype("object").where(values.notna(), None)
+        else:
+            out[low] = values.astype("Float64").round().astype("Int64")
+    return out
+
+
+def read_sas_bytes(content: bytes, variables: tuple[str, ...]) -> pd.DataFrame:
+    """Whitelisted columns of one SAS file (names lower-cased), answers as code text."""
+    frame = pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding="latin-1")
+    wanted = [c for c in frame.columns if c.lower() in variables]
+    out = pd.DataFrame(index=frame.index)
+    for col in wanted:
+        low = col.lower()
+        values = frame[col]
+        if low in ANSWER_VARS:
+            out[low] = [None if pd.isna(v) else str(int(v)) for v in values]
+        elif low in ID_VARS:
+            out[low] = values.astype("object").where(values.notna(), None)
+        else:
+            out[low] = values.astype("Float64").round().astype("Int64")
+    return out
+
+
+def _decoder(reader: Callable[[bytes, tuple[str, ...]], pd.DataFrame], variables: tuple[str, ...]):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                name = path.rsplit("/", 1)[-1]
+                try:
+                    rows = reader(content, variables)
+                except Exception as exc:  # any decoding failure becomes a status row
+                    yield pd.DataFrame([_status_row(path, name, False, f"{type(exc).__name__}: {exc}"[:500], None)])
+                    continue
+                yield pd.DataFrame([_status_row(path, name, True, None, len(rows))])
+                if len(rows):
+                    data = rows.reindex(columns=list(ID_VARS + KEY_VARS + ANSWER_VARS))
+                    data.insert(0, "n_rows", None)
+                    data.insert(0, "error", None)
+                    data.insert(0, "ok", None)
+                    data.insert(0, "source_file", name)
+                    data.insert(0, "path", path)
+                    yield data.astype("object").where(data.notna(), None)
+
+    return decode
+
+
+def _scan(spark: SparkSession, paths, glob: str, reader, variables) -> DataFrame:
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "content")
+    )
+    return files.mapInPandas(_decoder(reader, tuple(v.lower() for v in variables)), decoded_schema())
+
+
+def scan_stata(spark: SparkSession, paths, variables: tuple[str, ...] = WHITELIST) -> DataFrame:
+    """Decoded rows and one status row (``ok``/``error``/``n_rows`` set, data null) per Stata file."""
+    return _scan(spark, paths, "*.[dD][tT][aA]", read_stata_bytes, variables)
+
+
+def scan_sas(spark: SparkSession, paths, variables: tuple[str, ...] = WHITELIST) -> DataFrame:
+    """The same for SAS files, with answers kept as code text (SAS files carry no value labels here)."""
+    return _scan(spark, paths, "*.[sS][aA][sS]7[bB][dD][aA][tT]", read_sas_bytes, variables)
