@@ -33,3 +33,15 @@ def test_job_matches_oracle_at_larger_scale(spark, name):
     con = duck_views(root)
     df = getattr(jobs, name)(spark, root)
     assert_same_rows(rows_of_spark(df), rows_of_duck(con, ORACLES[name]), name)
+
+
+@pytest.fixture(scope="module")
+def duck_odd():
+    return duck_views(data_dir("sf0.001").replace("sf0.001", "odd"))
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_matches_oracle_on_odd_rows(spark, duck_odd, name):
+    root = data_dir("sf0.001").replace("sf0.001", "odd")
+    df = getattr(jobs, name)(spark, root)
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck_odd, ORACLES[name]), name)
