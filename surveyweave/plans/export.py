@@ -18,6 +18,9 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "multiLine": "true",
+    # Leading and trailing spaces are data (links and labels carry them); the writer trims by default.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 # A null is written as an empty field and an empty string as a quoted empty field. On reading, the
 # parser hands an unquoted empty field over as the null marker (a character that cannot occur in

@@ -85,3 +85,9 @@ def test_odd_tables_run(spark):
     root = data_dir("sf0.001").replace("sf0.001", "odd")
     for name in ("build_manifest", "read_modules", "link_modules", "validate_submissions", "module_key_duplicates"):
         assert getattr(jobs, name)(spark, root).count() >= 0
+
+
+def test_export_tables_round_trip(spark):
+    report = jobs.export_tables_csv(spark, data_dir("sf0.01")).collect()
+    assert {r.table for r in report} == {"catalogue", "reconciliation", "manifest", "codebook"}
+    assert all(r.equal and r.n_written == r.n_read for r in report)

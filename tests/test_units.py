@@ -162,8 +162,9 @@ def test_codebook_store_merge_is_idempotent_and_versioned(spark):
 def test_csv_export_round_trip_keeps_nulls_empties_and_text(spark):
     # Made-up values chosen to stress CSV quoting.
     df = spark.createDataFrame(
-        [("a,b", 'say "hi"', "2014"), ("", None, "1999-00"), ("line\nbreak", "Åland, é", None)],
+        [("a,b", 'say "hi"', "2014"), ("", None, "1999-00"), ("line\nbreak", "Åland, é", None),
+         ("  leading", "trailing  ", " both ")],
         "x string, y string, z string",
     )
     report = export_and_verify(spark, {"odd": df}, new_run_dir(spark, "test-export")).first()
-    assert (report["n_written"], report["n_read"], report["equal"]) == (3, 3, True)
+    assert (report["n_written"], report["n_read"], report["equal"]) == (4, 4, True)
