@@ -18,15 +18,31 @@ def _fragment(name: str) -> str:
 
 
 def expand(text: str) -> str:
-    """Resolve the ``-- with:`` header of one query file into a complete statement."""
-    first, _, rest = text.partition("\n")
-    if not first.startswith(_HEADER):
-        return text.strip()
-    names = first[len(_HEADER):].split()
-    ctes = ",\n".join(_fragment(n) for n in names)
-    body = rest.strip()
-    joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
-    return f"WITH {ctes}{joiner}{body}"
+    """Resolve the headers of one query file into a complete statement.
+
+    ``-- with: a b`` places fragments before the query's own definitions; ``-- after: c`` places
+    fragments after them, in which case a line ``-- select`` separates the query's own definitions
+    from its final statement.
+    """
+    lines = text.strip().splitlines()
+    before: list[str] = []
+    after: list[str] = []
+    while lines and lines[0].startswith(("-- with:", "-- after:")):
+        head = lines.pop(0)
+        target = before if head.startswith("-- with:") else after
+        target.extend(head.split(":", 1)[1].split())
+    body = "\n".join(lines).strip()
+    if not before and not after:
+        return body
+    own, final = "", body
+    if "\n-- select\n" in "\n" + body + "\n":
+        own, _, final = body.partition("-- select")
+        own, final = own.strip().rstrip(","), final.strip()
+    elif not body.upper().startswith("SELECT"):
+        own, final = body, ""
+    parts = [_fragment(n) for n in before] + ([own] if own else []) + [_fragment(n) for n in after]
+    ctes = ",\n".join(parts)
+    return f"WITH {ctes}\n{final}"
 
 
 def oracle_queries() -> dict[str, str]:

@@ -1,21 +1,5 @@
 -- with: links catalogue citations manifest files modules
-h AS (SELECT SURVEY, FolderName, HV001, HV002, HVIDX, HHID, HV005 FROM rm WHERE format = 'stata' AND module = 'Household Member Recode'),
-wo AS (SELECT SURVEY, FolderName, HV001, HV002, HVIDX, CASEID, V005, V108, V155, V156 FROM rm WHERE format = 'stata' AND module = 'Individual Recode'),
-mn AS (SELECT SURVEY, FolderName, HV001, HV002, HVIDX, MCASEID, MV005, MV108, MV155, MV156 FROM rm WHERE format = 'stata' AND module = 'Men''s Recode'),
-hw AS (
-  SELECT coalesce(h.SURVEY, wo.SURVEY) AS SURVEY, coalesce(h.FolderName, wo.FolderName) AS FolderName,
-         CASE WHEN h.SURVEY IS NOT NULL THEN h.HV001 ELSE wo.HV001 END AS HV001,
-         CASE WHEN h.SURVEY IS NOT NULL THEN h.HV002 ELSE wo.HV002 END AS HV002,
-         CASE WHEN h.SURVEY IS NOT NULL THEN h.HVIDX ELSE wo.HVIDX END AS HVIDX,
-         h.HHID, h.HV005, wo.CASEID, wo.V005, wo.V108, wo.V155, wo.V156
-  FROM h FULL OUTER JOIN wo ON h.SURVEY = wo.SURVEY AND h.FolderName = wo.FolderName AND h.HV001 IS NOT DISTINCT FROM wo.HV001
-       AND h.HV002 IS NOT DISTINCT FROM wo.HV002 AND h.HVIDX IS NOT DISTINCT FROM wo.HVIDX
-)
-SELECT coalesce(hw.SURVEY, mn.SURVEY) AS SURVEY,
-       CASE WHEN hw.SURVEY IS NOT NULL THEN hw.HV001 ELSE mn.HV001 END AS HV001,
-       CASE WHEN hw.SURVEY IS NOT NULL THEN hw.HV002 ELSE mn.HV002 END AS HV002,
-       CASE WHEN hw.SURVEY IS NOT NULL THEN hw.HVIDX ELSE mn.HVIDX END AS HVIDX,
-       hw.HHID, hw.CASEID, mn.MCASEID, hw.HV005, hw.V005, mn.MV005, hw.V108, hw.V155, hw.V156, mn.MV108, mn.MV155, mn.MV156,
-       coalesce(hw.FolderName, mn.FolderName) AS FolderName
-FROM hw FULL OUTER JOIN mn ON hw.SURVEY = mn.SURVEY AND hw.FolderName = mn.FolderName AND hw.HV001 IS NOT DISTINCT FROM mn.HV001
-     AND hw.HV002 IS NOT DISTINCT FROM mn.HV002 AND hw.HVIDX IS NOT DISTINCT FROM mn.HVIDX
+-- after: link
+linkin AS (SELECT * FROM rm WHERE format = 'stata')
+-- select
+SELECT * FROM linked
