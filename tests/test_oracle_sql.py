@@ -45,3 +45,16 @@ def test_job_matches_oracle_on_odd_rows(spark, duck_odd, name):
     root = data_dir("sf0.001").replace("sf0.001", "odd")
     df = getattr(jobs, name)(spark, root)
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck_odd, ORACLES[name]), name)
+
+
+def test_approx_persons_within_tolerance(spark, duck_small):
+    approx = {r.SURVEY: r.persons for r in jobs.approx_persons_per_survey(spark, data_dir("sf0.001")).collect()}
+    exact_sql = ORACLES["read_modules"].replace(
+        "SELECT SURVEY, FolderName, format, module, source_file, HV001, HV002, HVIDX, HHID, CASEID, MCASEID, HV005, V005, MV005,\n"
+        "       V108, V155, V156, MV108, MV155, MV156 FROM rm",
+        "SELECT SURVEY, count(DISTINCT (HV001, HV002, HVIDX)) FROM rm GROUP BY SURVEY",
+    )
+    exact = dict(duck_small.sql(exact_sql).fetchall())
+    assert set(approx) == set(exact)
+    for survey, n in exact.items():
+        assert abs(approx[survey] - n) <= 0.05 * n, survey
