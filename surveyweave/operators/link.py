@@ -11,7 +11,7 @@ where ``keys`` is the distinct key set of all three modules. Keys are encoded as
 (value plus null flag), so every join is a plain equi-join on the same columns: the key set is
 hash-partitioned once and that partitioning carries through all three joins. Only the module sides
 shuffle, never the growing intermediate product (chained full outer joins lose their partitioning
-and would re-shuffle it).
+and would re-shuffle it): five exchanges in all, one of them of the narrow key set.
 
 Hot keys: a key whose largest module holds more than ``hot_rows`` rows is linked separately.
 Its rows in that module are spread over ``ceil(n / hot_rows)`` salt buckets and the other two
@@ -103,7 +103,9 @@ def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> Da
         keys = read.select(*KEY).transform(_encode).select(*JOIN_KEY).distinct()
         return _finish(_chain(keys, [sides[HOUSEHOLD], sides[WOMEN], sides[MEN]], JOIN_KEY))
 
-    # Key counts drive the joins and decide which keys are hot; compute them once.
+    # Key counts drive the joins and decide which keys are hot; they are computed once and saved.
+    # Reading them back costs one shuffle of the narrow key columns (a saved frame carries no
+    # partitioning under adaptive execution), far less than aggregating the module rows twice.
     counts = _key_counts(sides).checkpoint(eager=True)
     biggest = F.greatest(*[F.col(f"_c_{t}") for t in _TAG.values()])
     hot = counts.where(biggest > hot_rows)
