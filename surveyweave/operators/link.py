@@ -38,6 +38,8 @@ _TAG = {HOUSEHOLD: "h", WOMEN: "w", MEN: "m"}
 
 # Rows of one module under one key above which the key is split over several tasks.
 DEFAULT_HOT_ROWS = 1_000_000
+# Largest hot-key table broadcast to every task (eight narrow columns per key).
+HOT_BROADCAST_ROWS = 100_000
 
 
 def _encoded_key_columns() -> list[str]:
@@ -64,10 +66,15 @@ def _decode(df: DataFrame) -> DataFrame:
     return df.withColumns(dec)
 
 
-def _module_sides(read: DataFrame) -> dict[str, DataFrame]:
+def _module_sides(read: DataFrame, with_row_ids: bool = False) -> dict[str, DataFrame]:
+    """Per-module rows with encoded keys. ``_rid`` numbers rows where their order is still that of
+    the input scan (before any shuffle), so a salt derived from it is the same on every retry."""
     sides = {}
     for module, payload in MODULE_PAYLOAD.items():
-        sides[module] = _encode(read.where(F.col("module") == module).select(*KEY, *payload))
+        side = read.where(F.col("module") == module).select(*KEY, *payload)
+        if with_row_ids:
+            side = side.withColumn("_rid", F.monotonically_increasing_id())
+        sides[module] = _encode(side)
     return sides
 
 
@@ -98,7 +105,7 @@ def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> Da
 
     ``hot_rows`` None disables hot-key splitting.
     """
-    sides = _module_sides(read)
+    sides = _module_sides(read, with_row_ids=hot_rows is not None)
     if hot_rows is None:
         keys = read.select(*KEY).transform(_encode).select(*JOIN_KEY).distinct()
         return _finish(_chain(keys, [sides[HOUSEHOLD], sides[WOMEN], sides[MEN]], JOIN_KEY))
@@ -109,34 +116,38 @@ def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> Da
     counts = _key_counts(sides).checkpoint(eager=True)
     biggest = F.greatest(*[F.col(f"_c_{t}") for t in _TAG.values()])
     hot = counts.where(biggest > hot_rows)
-    # The hot set holds at most (rows / hot_rows) keys; it is shipped to every task.
-    hot_limit = max(1000, 10_000_000 // max(hot_rows, 1))
-    n_hot = hot.limit(hot_limit + 1).count()
+    # At most (rows / hot_rows) keys can be hot. Up to HOT_BROADCAST_ROWS of them are shipped to every
+    # task; a larger hot set is joined by shuffle instead, with the same result.
+    n_hot = hot.limit(HOT_BROADCAST_ROWS + 1).count()
     if n_hot == 0:
-        return _finish(_chain(counts.select(*JOIN_KEY), [sides[HOUSEHOLD], sides[WOMEN], sides[MEN]], JOIN_KEY))
-    if n_hot > hot_limit:
-        raise ValueError(f"more than {hot_limit} hot keys; raise hot_rows")
-    hot = F.broadcast(hot)
+        plain = [sides[m].drop("_rid") for m in (HOUSEHOLD, WOMEN, MEN)]
+        return _finish(_chain(counts.select(*JOIN_KEY), plain, JOIN_KEY))
+    small = n_hot <= HOT_BROADCAST_ROWS
+
+    def ship(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    hot = ship(hot)
 
     normal_keys = counts.where(biggest <= hot_rows).select(*JOIN_KEY)
-    normal_sides = [sides[m].join(hot, JOIN_KEY, "left_anti") for m in (HOUSEHOLD, WOMEN, MEN)]
+    normal_sides = [sides[m].drop("_rid").join(hot, JOIN_KEY, "left_anti") for m in (HOUSEHOLD, WOMEN, MEN)]
     linked = _finish(_chain(normal_keys, normal_sides, JOIN_KEY))
 
     for module, tag in _TAG.items():
         others = [m for m in (HOUSEHOLD, WOMEN, MEN) if m != module]
         # Keys whose largest module is this one (ties go to the first module in order).
-        drive = F.broadcast(
+        drive = ship(
             hot.where((F.col(f"_c_{tag}") == biggest) & _not_bigger_before(module)).select(
                 *JOIN_KEY, F.ceil(F.col(f"_c_{tag}") / F.lit(hot_rows)).cast("int").alias("_buckets")
             )
         )
         driver = (
             sides[module].join(drive, JOIN_KEY, "inner")
-            .withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.col("_buckets").cast("bigint")).cast("int"))
-            .drop("_buckets")
+            .withColumn("_salt", F.pmod(F.col("_rid"), F.col("_buckets").cast("bigint")).cast("int"))
+            .drop("_buckets", "_rid")
         )
         replicated = [
-            sides[m].join(drive, JOIN_KEY, "inner")
+            sides[m].drop("_rid").join(drive, JOIN_KEY, "inner")
             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
             .drop("_buckets")
             for m in others

@@ -20,6 +20,10 @@ KEYED_COLUMNS = (
 LABELLED_COLUMNS = ("module", "source_file", "HV001", "HV002", "HVIDX") + WOMEN_ANSWERS + MEN_ANSWERS
 READ_COLUMNS = ("SURVEY", "FolderName", "format", "module", "source_file") + MODULE_ROW_COLUMNS
 
+# Files whose answer-label maps are shipped to every task (each row holds six small maps, ~1 KB);
+# beyond this the maps are joined by shuffle on the file name.
+LABEL_MAP_BROADCAST_ROWS = 50_000
+
 _TYPES = {
     "HV001": "bigint", "HV002": "bigint", "HVIDX": "bigint", "HHID": "string", "CASEID": "string",
     "MCASEID": "string", "HV005": "bigint", "V005": "bigint", "MV005": "bigint",
@@ -106,7 +110,7 @@ def module_rows(household: DataFrame, women: DataFrame, men: DataFrame, value_la
     ``value_labels`` None keeps every answer as code text (the SAS case).
     """
     if value_labels is not None:
-        maps = broadcast_if_small(answer_label_maps(value_labels), max_rows=1_000_000)
+        maps = broadcast_if_small(answer_label_maps(value_labels), max_rows=LABEL_MAP_BROADCAST_ROWS)
         w = _respondents_labelled(women, WOMEN, maps)
         m = _respondents_labelled(men, MEN, maps)
     else:
@@ -120,7 +124,7 @@ def module_rows(household: DataFrame, women: DataFrame, men: DataFrame, value_la
 
 def apply_value_labels(women: DataFrame, men: DataFrame, value_labels: DataFrame) -> DataFrame:
     """Respondent rows with literacy answers as their own file's label text (codes as text otherwise)."""
-    maps = broadcast_if_small(answer_label_maps(value_labels), max_rows=1_000_000)
+    maps = broadcast_if_small(answer_label_maps(value_labels), max_rows=LABEL_MAP_BROADCAST_ROWS)
     w = _respondents_labelled(women, WOMEN, maps)
     m = _respondents_labelled(men, MEN, maps)
     return w.unionByName(m).select(*LABELLED_COLUMNS)

@@ -1,53 +1,11 @@
-"""Exports to headed CSV and lossless read-back by column name.
-
-CSV cannot tell a null from an empty string by itself, so exports write nulls as nothing and empty
-strings as a quoted empty field, and read them back with the same convention. Labels such as
-'2014' or '1999-00' stay text because every column is read as a string and selected by header name;
-a saved unnamed index column (header '' or '_c0') is dropped.
-"""
+"""Exports of pipeline tables to headed CSV, verified by reading them back by column name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "multiLine": "true",
-    # Leading and trailing spaces are data (links and labels carry them); the writer trims by default.
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-# A null is written as an empty field and an empty string as a quoted empty field. On reading, the
-# parser hands an unquoted empty field over as the null marker (a character that cannot occur in
-# the text) and a quoted one as an empty string, so the two stay apart.
-WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
-INDEX_COLUMNS = ("", "_c0", "Unnamed: 0")
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headed CSV of ``df`` (all columns as text)."""
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    text.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-
-
-def scan_csv(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
-    """Read a headed CSV by column name as strings, dropping a saved index column.
-
-    Handles a byte-order mark before the first header and CRLF line ends.
-    """
-    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
-    renamed = raw.withColumnsRenamed({c: c.lstrip("﻿") for c in raw.columns if c.startswith("﻿")})
-    kept = [c for c in renamed.columns if c not in INDEX_COLUMNS]
-    missing = [c for c in columns if c not in kept]
-    if missing:
-        raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return renamed.select(*[F.col(c).cast("string").alias(c) for c in columns])
+from surveyweave.sources.csv import scan_csv, write_table
 
 
 def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
@@ -63,7 +21,7 @@ def export_and_verify(spark: SparkSession, tables: dict[str, DataFrame], out_dir
         # Compute the rows once; the write and the comparison both read the saved copy.
         saved = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).checkpoint(eager=True)
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv(saved, path)
+        write_table(saved, path)
         back = scan_csv(spark, path, saved.columns)
         report.append((name, saved.count(), back.count(), multiset_equal(saved, back)))
     return spark.createDataFrame(report, "table string, n_written bigint, n_read bigint, equal boolean")

@@ -123,3 +123,65 @@ def scan_stata(spark: SparkSession, paths, variables: tuple[str, ...] = WHITELIS
 def scan_sas(spark: SparkSession, paths, variables: tuple[str, ...] = WHITELIST) -> DataFrame:
     """The same for SAS files, with answers kept as code text (SAS files carry no value labels here)."""
     return _scan(spark, paths, "*.[sS][aA][sS]7[bB][dD][aA][tT]", read_sas_bytes, variables)
+
+
+def _header_reader(kind: str, variables: tuple[str, ...] | None):
+    """Per-file header rows: ('labels') var and label, or ('values') var, code and label."""
+    columns = ["path", "source_file", "var"] + (["code"] if kind == "values" else []) + ["label", "error"]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _read(batches):
+            full = frame.reindex(columns=columns).astype("object")
+            yield full.where(full.notna(), None)
+
+    def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                name = path.rsplit("/", 1)[-1]
+                try:
+                    with pd.io.stata.StataReader(io.BytesIO(content)) as reader:
+                        var_labels = reader.variable_labels()
+                        value_labels = reader.value_labels() if kind == "values" else {}
+                except Exception as exc:  # an unreadable header becomes an error row
+                    yield pd.DataFrame([{"path": path, "source_file": name, "error": f"{type(exc).__name__}: {exc}"[:500]}])
+                    continue
+                keep = [v for v in var_labels if variables is None or v.lower() in variables]
+                if kind == "labels":
+                    rows = [{"path": path, "source_file": name, "var": v, "label": var_labels[v] or None} for v in keep]
+                else:
+                    sets = {k.lower(): k for k in value_labels}
+                    rows = [
+                        {"path": path, "source_file": name, "var": v, "code": int(code), "label": str(label)}
+                        for v in keep if v.lower() in sets
+                        for code, label in value_labels[sets[v.lower()]].items()
+                    ]
+                if rows:
+                    yield pd.DataFrame(rows)
+
+    return read
+
+
+def _files(spark: SparkSession, paths, glob: str = "*.[dD][tT][aA]") -> DataFrame:
+    return (
+        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+        .load(paths).select("path", "content")
+    )
+
+
+def scan_codebook(spark: SparkSession, paths, variables: tuple[str, ...] | None = WHITELIST) -> DataFrame:
+    """(var, label) of each Stata file's variables (whitelisted ones unless ``variables`` is None),
+    with ``error`` set for a file whose header cannot be read."""
+    wanted = None if variables is None else tuple(v.lower() for v in variables)
+    return _files(spark, paths).mapInPandas(
+        _header_reader("labels", wanted), "path string, source_file string, var string, label string, error string"
+    )
+
+
+def scan_value_labels(spark: SparkSession, paths, variables: tuple[str, ...] | None = WHITELIST) -> DataFrame:
+    """(var, code, label) of each Stata file's labelled variables, by the label set named after the
+    variable, with ``error`` set for a file whose header cannot be read."""
+    wanted = None if variables is None else tuple(v.lower() for v in variables)
+    return _files(spark, paths).mapInPandas(
+        _header_reader("values", wanted),
+        "path string, source_file string, var string, code int, label string, error string",
+    )

@@ -137,6 +137,15 @@ def test_link_modules_equals_brute_force(spark, seed, hot_rows):
     assert Counter(tuple(r) for r in linked.collect()) == _brute_force_link(rows)
 
 
+def test_link_modules_hot_keys_joined_by_shuffle(spark, monkeypatch):
+    import surveyweave.operators.link as link
+
+    monkeypatch.setattr(link, "HOT_BROADCAST_ROWS", 0)
+    rows = _module_rows(random.Random(5))
+    linked = link.link_modules(spark.createDataFrame(rows, READ_SCHEMA), hot_rows=2)
+    assert Counter(tuple(r) for r in linked.collect()) == _brute_force_link(rows)
+
+
 def test_link_modules_ignores_module_order(spark):
     rows = _module_rows(random.Random(9))
     a = link_modules(spark.createDataFrame(rows, READ_SCHEMA), hot_rows=None)
