@@ -1,9 +1,9 @@
 """The whole reconciliation and ingest plan over one folder of tables, as lazily built DataFrames.
 
 Each property is one named step; steps reuse each other, so a query that needs the manifest and
-the file status builds one plan in which Catalyst can share identical sub-plans. The file
-dimension that big module tables are joined against is computed once, checkpointed and broadcast
-behind a size check.
+the file status builds one plan in which Catalyst can share identical sub-plans. The manifest and
+the file dimension that big module tables are joined against are computed once and saved to the
+session's shared scratch folder; the file dimension is broadcast behind a size check.
 """
 
 from __future__ import annotations

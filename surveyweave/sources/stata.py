@@ -32,10 +32,6 @@ def decoded_schema() -> str:
     return ", ".join(typed)
 
 
-def _empty_frame() -> pd.DataFrame:
-    return pd.DataFrame({c: pd.Series(dtype="object") for c in DECODED_COLUMNS})
-
-
 def _status_row(path: str, name: str, ok: bool, error: str | None, n_rows: int | None) -> dict:
     row = {c: None for c in DECODED_COLUMNS}
     row.update(path=path, source_file=name, ok=ok, error=error, n_rows=n_rows)
