@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveyweave.constants import HOUSEHOLD, LINKED_COLUMNS, MEN, WOMEN
+from surveyweave.operators.joins import save_table
 
 KEY = ("SURVEY", "FolderName", "HV001", "HV002", "HVIDX")
 NULLABLE_KEY = ("HV001", "HV002", "HVIDX")
@@ -113,7 +114,7 @@ def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> Da
     # Key counts drive the joins and decide which keys are hot; they are computed once and saved.
     # Reading them back costs one shuffle of the narrow key columns (a saved frame carries no
     # partitioning under adaptive execution), far less than aggregating the module rows twice.
-    counts = _key_counts(sides).checkpoint(eager=True)
+    counts = save_table(_key_counts(sides), "link-keys")
     biggest = F.greatest(*[F.col(f"_c_{t}") for t in _TAG.values()])
     hot = counts.where(biggest > hot_rows)
     # At most (rows / hot_rows) keys can be hot. Up to HOT_BROADCAST_ROWS of them are shipped to every

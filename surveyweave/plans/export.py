@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyweave.operators.joins import save_table
 from surveyweave.sources.csv import scan_csv, write_table
 
 
@@ -19,7 +20,7 @@ def export_and_verify(spark: SparkSession, tables: dict[str, DataFrame], out_dir
     report = []
     for name, df in tables.items():
         # Compute the rows once; the write and the comparison both read the saved copy.
-        saved = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).checkpoint(eager=True)
+        saved = save_table(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]), f"export-{name}")
         path = f"{out_dir.rstrip('/')}/{name}"
         write_table(saved, path)
         back = scan_csv(spark, path, saved.columns)
