@@ -3,7 +3,8 @@
     python -m surveyweave build_manifest /path/to/tables /path/to/out.parquet
     python -m surveyweave ingest /path/to/tables /shared/store      # Stata run, then SAS fallback
 
-The session is taken from ``spark-submit`` (or a local one is made); results are written as Parquet.
+The session is taken from ``spark-submit`` (or a local one is made); results are written as Parquet
+to a path that must not exist yet.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
         rows = ing.ingest_end_to_end(plan, ing.IngestStore(spark, args.out))
         print(f"linked folders written to {args.out}/results: {rows.select('FolderName').distinct().count()}")
         return
-    getattr(jobs, args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+    getattr(jobs, args.job)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -1,19 +1,21 @@
 """Ingest runs: link pending surveys, write one result per survey folder, keep the codebook and
 work lists, and retry failed surveys in SAS format.
 
-A store is a folder (on the cluster's shared file system) holding:
-
-* ``results/``          linked person rows, partitioned by ``FolderName``; a write replaces only
-                        the folders it contains (dynamic partition overwrite)
-* ``commits/``          one row per folder result written: folder, format, whether any file of
-                        the folder failed, run id. Appended only after the result write commits,
-                        so a folder is "done" only once its rows are durable
+A store is a folder (on the cluster's shared file system) dedicated to these runs. Nothing in it
+is ever overwritten or deleted; every write goes to a new ``write_id=`` folder and readers pick the
+latest committed version:
+
+* ``results/write_id=<w>/FolderName=<f>/``   linked person rows of one write, by survey folder
+* ``commits/``          one row per folder result: folder, format, whether any file of the folder
+                        failed, run id, write id. Appended only after the result write finished,
+                        so a folder is visible, and "done", only once its rows are durable; a
+                        later commit of a folder replaces the earlier one for readers
 * ``codebook/``         versioned codebook (see :class:`CodebookStore`)
 * ``file_status/``, ``retry_manifest/``, ``fetch_list/``, ``failed_surveys/``
-                        rewritten on every run, even when empty
+                        written anew on every run, even when empty; readers take the latest
 
 Re-running on the same inputs skips folders already committed without failure and merges no new
-codebook rows, so the store does not change.
+codebook rows, so what readers see does not change.
 """
 
 from __future__ import annotations
@@ -37,8 +39,9 @@ LINKED_SCHEMA = StructType(
 COMMIT_SCHEMA = StructType([
     StructField("FolderName", _S, True), StructField("format", _S, True),
     StructField("failed", BooleanType(), True), StructField("run_id", _S, True),
-    StructField("committed_at", LongType(), True),
+    StructField("committed_at", LongType(), True), StructField("write_id", _S, True),
 ])
+RESULT_SCHEMA = StructType(LINKED_SCHEMA.fields + [StructField("write_id", _S, True)])
 
 
 class IngestStore:
@@ -63,7 +66,12 @@ class IngestStore:
             raise
 
     def read_results(self) -> DataFrame:
-        return self._read_or_empty(self.results, LINKED_SCHEMA).select(*LINKED_COLUMNS)
+        """Rows of each folder's latest committed write (the commit log is bounded by folders x runs)."""
+        latest = self.read_commits().groupBy("FolderName").agg(
+            F.max(F.struct("committed_at", "write_id")).alias("_l")
+        ).select("FolderName", F.col("_l.write_id").alias("write_id"))
+        rows = self._read_or_empty(self.results, RESULT_SCHEMA)
+        return rows.join(F.broadcast(latest), ["write_id", "FolderName"], "left_semi").select(*LINKED_COLUMNS)
 
     def read_commits(self) -> DataFrame:
         return self._read_or_empty(self.commits, COMMIT_SCHEMA)
@@ -86,7 +94,14 @@ class IngestStore:
         return done.unionByName(handed_over).distinct()
 
     def write_table(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.table(name))
+        """Write a new version of work list ``name`` (earlier versions stay untouched)."""
+        df.write.mode("errorifexists").parquet(f"{self.table(name)}/write_id={_now_ns():020d}")
+
+    def read_table(self, name: str) -> DataFrame:
+        """The latest version of work list ``name``."""
+        versions = self.spark.read.parquet(self.table(name))
+        latest = versions.agg(F.max("write_id")).first()[0]
+        return versions.where(F.col("write_id") == latest).drop("write_id")
 
 
 def link_surveys(plan: SurveyPlan, fmt: str, hot_rows: int | None = DEFAULT_HOT_ROWS,
@@ -102,16 +117,16 @@ def link_surveys(plan: SurveyPlan, fmt: str, hot_rows: int | None = DEFAULT_HOT_
     return link_modules(rows, hot_rows)
 
 
-def _write_results(store: IngestStore, linked: DataFrame) -> None:
-    (
-        linked.select(*LINKED_COLUMNS).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("FolderName")
-        .parquet(store.results)
+def _write_results(store: IngestStore, linked: DataFrame) -> str:
+    """Write linked rows as a new version, one folder per survey; returns the write id."""
+    write_id = uuid.uuid4().hex
+    linked.select(*LINKED_COLUMNS).write.mode("errorifexists").partitionBy("FolderName").parquet(
+        f"{store.results}/write_id={write_id}"
     )
+    return write_id
 
 
-def _commit(store: IngestStore, plan: SurveyPlan, fmt: str, folders: list[str], run_id: str) -> None:
+def _commit(store: IngestStore, plan: SurveyPlan, fmt: str, folders: list[str], run_id: str, write_id: str) -> None:
     """Record the folders just written, with whether any of their ``fmt`` files failed."""
     if not folders:
         return
@@ -121,6 +136,7 @@ def _commit(store: IngestStore, plan: SurveyPlan, fmt: str, folders: list[str],
     flagged.select(
         "FolderName", F.lit(fmt).alias("format"), F.coalesce(F.col("failed"), F.lit(False)).alias("failed"),
         F.lit(run_id).alias("run_id"), F.lit(_now_ns()).cast("bigint").alias("committed_at"),
+        F.lit(write_id).alias("write_id"),
     ).write.mode("append").parquet(store.commits)
 
 
@@ -140,8 +156,8 @@ def _run(plan: SurveyPlan, store: IngestStore, fmt: str, run_id: str, hot_rows:
     folders = _folder_names(plan.folders_to_link(fmt).join(settled, "FolderName", "left_anti"))
     if folders:
         linked = link_surveys(plan, fmt, hot_rows, skip=settled)
-        _write_results(store, linked)
-        _commit(store, plan, fmt, folders, run_id)
+        write_id = _write_results(store, linked)
+        _commit(store, plan, fmt, folders, run_id, write_id)
     return folders
 
 
@@ -165,7 +181,7 @@ def ingest_fallback(plan: SurveyPlan, store: IngestStore, hot_rows: int | None =
     """SAS run over the retry list: replaces the partial Stata results of retried folders and
     reports folders that still fail. Does nothing when the retry list is empty."""
     run_id = run_id or uuid.uuid4().hex
-    retry = plan.spark.read.parquet(store.table("retry_manifest"))
+    retry = store.read_table("retry_manifest")
     retried = retry.select("FolderName").distinct()
     still_failing = fl.failed_surveys(plan.status_light).join(retried, "FolderName", "left_semi")
     store.write_table(still_failing, "failed_surveys")

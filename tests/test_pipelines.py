@@ -50,8 +50,19 @@ def test_retry_list_written_every_run(spark, small_root):
     plan = SurveyPlan(SurveyTables(spark, small_root))
     store = ing.IngestStore(spark, new_run_dir(spark, "test-ingest"))
     ing.ingest_primary(plan, store)
-    written = spark.read.parquet(store.table("retry_manifest"))
-    assert _rows(written) == _rows(plan.retry)
+    ing.ingest_primary(plan, store)
+    assert _rows(store.read_table("retry_manifest")) == _rows(plan.retry)
+    versions = spark.read.parquet(store.table("retry_manifest")).select("write_id").distinct().count()
+    assert versions == 2
+
+
+def test_a_failed_write_stays_invisible(spark, small_root):
+    plan = SurveyPlan(SurveyTables(spark, small_root))
+    store = ing.IngestStore(spark, new_run_dir(spark, "test-ingest"))
+    before = _rows(ing.ingest_primary(plan, store))
+    # Rows written without a commit (as after a job that died before committing) are never read.
+    ing._write_results(store, ing.link_surveys(plan, SAS))
+    assert _rows(store.read_results()) == before
 
 
 def test_stream_coverage_resumes_from_checkpoint(spark, small_root, tmp_path):
