@@ -388,6 +388,16 @@ def literacy_by_survey(spark: SparkSession, root: str) -> DataFrame:
     return _literacy_by_survey(p.t.women_records, p.t.men_records, p.decodable(), ing.folder_formats(store))
 
 
+def literacy_by_residence(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted literate share per survey, sex and urban/rural residence, same respondents as above."""
+    p = _plan(spark, root)
+    store = _store(spark, "ingest")
+    ing.ingest_end_to_end(p, store)
+    return _literacy_by_survey(
+        p.t.women_records, p.t.men_records, p.decodable(), ing.folder_formats(store), by_residence=True
+    )
+
+
 # -- exports and streams ------------------------------------------------------------------------
 
 def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -14,21 +14,30 @@ LITERATE_CODES = (1, 2)
 WEIGHT_SCALE = 1_000_000.0
 
 
+# Residence codes: 1 urban, 2 rural.
+RESIDENCE = {1: "urban", 2: "rural"}
+
+
 def _respondents(df: DataFrame, sex: str, prefix: str) -> DataFrame:
-    """Distinct respondent rows with the literacy answer (v155, else v108) and the sample weight."""
+    """Distinct respondent rows with the literacy answer (v155, else v108), the sample weight and
+    the place of residence."""
     answer = F.coalesce(F.col(f"{prefix}155"), F.col(f"{prefix}108"))
+    code = F.col(f"{prefix}025")
+    residence = F.when(code == 1, F.lit(RESIDENCE[1])).when(code == 2, F.lit(RESIDENCE[2]))
     return df.distinct().select(
         "source_file", F.lit(sex).alias("sex"), answer.alias("_answer"),
-        (F.col(f"{prefix}005") / F.lit(WEIGHT_SCALE)).alias("_w"),
+        (F.col(f"{prefix}005") / F.lit(WEIGHT_SCALE)).alias("_w"), residence.alias("residence"),
     )
 
 
-def literacy_by_survey(women: DataFrame, men: DataFrame, files: DataFrame, folder_formats: DataFrame) -> DataFrame:
+def literacy_by_survey(women: DataFrame, men: DataFrame, files: DataFrame, folder_formats: DataFrame,
+                       by_residence: bool = False) -> DataFrame:
     """Weighted share of literate respondents per survey and sex.
 
     ``files``: decodable files (name, format, FolderName, SurveyId); ``folder_formats``: for each
     linked folder, the format its final rows came from. Only respondents of those files count.
-    Exact repeats are removed first (a partially aggregated distinct).
+    Exact repeats are removed first (a partially aggregated distinct). ``by_residence`` adds the
+    urban/rural split (other or missing residence codes form a null group).
     """
     chosen = files.join(folder_formats, ["FolderName", "format"], "inner").select(
         F.col("name").alias("_file"), F.col("SurveyId").alias("SURVEY")
@@ -38,12 +47,13 @@ def literacy_by_survey(women: DataFrame, men: DataFrame, files: DataFrame, folde
     joined = resp.join(dim, resp["source_file"] == dim["_file"], "inner")
     eligible = joined.where(F.col("_answer").isin(*ELIGIBLE_CODES))
     lit = F.col("_answer").isin(*LITERATE_CODES)
-    agg = eligible.groupBy("SURVEY", "sex").agg(
+    group = ["SURVEY", "sex"] + (["residence"] if by_residence else [])
+    agg = eligible.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_eligible"),
         F.sum(F.when(lit, F.col("_w")).otherwise(F.lit(0.0))).alias("_num"),
         F.sum("_w").alias("_den"),
     )
     return agg.select(
-        "SURVEY", "sex", "n_eligible",
+        *group, "n_eligible",
         F.when(F.col("_den") != 0, F.col("_num") / F.col("_den")).alias("literate_share"),
     )
