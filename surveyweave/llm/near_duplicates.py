@@ -25,7 +25,7 @@ HASHES, ROWS = 125, 5  # a pair at the threshold shares no band with probability
 BATCH = 25  # hashes compared before a pair is judged again
 MISS = 1e-4  # a pair is dropped when its chance of reaching the threshold is below this
 PERCENT = 80
-BLOCK = 256  # nodes of a bucket that are compared in one go
+BLOCK = 128  # nodes of a bucket that are compared in one go
 SHINGLE_BYTES = 6
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -133,16 +133,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, last, left = [], None, None
-            for a, one, two in zip(*(batch.column(c).to_pylist() for c in ("a", "left_set", "right_set"))):
-                if a != last:
-                    last, left = a, _unpack(one)
-                right = _unpack(two)
-                both = np.concatenate((left, right))
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(100 * shared >= PERCENT * (len(both) - shared))
-            chosen = pa.array(linked, pa.bool_())
+            both = zip(*(batch.column(c).to_pylist() for c in ("left_set", "right_set")))
+            chosen = pa.array([_similar(_unpack(one), _unpack(two)) for one, two in both], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(chosen) for c in ("a", "b")], names=["a", "b"])
 
     rows = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right_set")), "b")
@@ -164,16 +156,51 @@ def _hub_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.distinct().join(left, "a").join(right, "b").mapInArrow(judge, "a long, b long")
 
 
-def _cross_pairs(members: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """Plausible pairs between groups that share a bucket, other than those with the bucket's hub.
+def _similar(one: np.ndarray, two: np.ndarray) -> bool:
+    """Whether two sorted sets reach the threshold."""
+    small, large = (one, two) if len(one) < len(two) else (two, one)
+    places = np.minimum(np.searchsorted(large, small), len(large) - 1)
+    shared = int(np.count_nonzero(large[places] == small))
+    return 100 * shared >= PERCENT * (len(one) + len(two) - shared)
 
-    In each bucket the nodes outside its largest group are compared with all nodes of other groups, in
-    blocks of signatures. Only plausible pairs leave a task.
+
+def _block_links(band: int, main: int, outside: pa.StructArray, inside: pa.StructArray) -> list[tuple[int, int]]:
+    """Links from nodes outside a bucket's main group to others, one for each pair of groups.
+
+    A pair is compared only in the first band that it shares.
+    """
+    (x, x_root, x_sign), (y, y_root, y_sign) = (
+        (v.field("node").to_numpy(), v.field("root").to_numpy(), _signatures(v.field("signature"))) for v in (outside, inside)
+    )
+    x_sets, y_sets = outside.field("shingles"), inside.field("shingles")
+    links, linked, unpacked = [], set(), {}
+    for i in range(len(x)):
+        others = np.flatnonzero((y_root != x_root[i]) & ((y_root == main) | (y > x[i])))
+        others = others[plausible(np.broadcast_to(x_sign[i], (len(others), HASHES)), y_sign[others])]
+        agree = (y_sign[others] == x_sign[i]).reshape(len(others), HASHES // ROWS, ROWS).all(axis=2)
+        own = _unpack(x_sets[i].as_py())
+        for k in others[agree.argmax(axis=1) == band] if len(others) else ():
+            groups = (x_root[i], y_root[k])
+            if groups in linked:
+                continue
+            if k not in unpacked:
+                unpacked[k] = _unpack(y_sets[int(k)].as_py())
+            if _similar(own, unpacked[k]):
+                linked.add(groups)
+                links.append((int(x[i]), int(y[k])))
+    return links
+
+
+def _cross_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Links between groups that share a bucket, other than those with the bucket's hub.
+
+    In each bucket the nodes outside its largest group are compared with all nodes of other groups,
+    in blocks. Only links leave a task.
     """
     own = (
         members.where("node != hub")
         .join(found, "node", "left")
-        .select("bucket", "node", F.coalesce("root", "node").alias("root"))
+        .select("bucket", "band", "node", F.coalesce("root", "node").alias("root"))
     )
     sizes = own.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     mixed = (
@@ -182,28 +209,27 @@ def _cross_pairs(members: DataFrame, nodes: DataFrame, found: DataFrame) -> Data
         .where("n > top.n")
         .select("bucket", F.col("top.root").alias("main"), "n", (F.col("n") - F.col("top.n")).alias("outside"))
     )
-    rows = own.join(stored(mixed, "mixed-buckets"), "bucket").join(nodes.select("node", "signature"), "node")
+    rows = own.join(stored(mixed, "mixed-buckets"), "bucket").join(nodes.select("node", "signature"), "node").join(sets, "node")
 
     def blocks(part: DataFrame, size: str, name: str) -> DataFrame:
         number = F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK))
-        entry = F.struct("node", "root", "signature")
-        return part.groupBy("bucket", number.alias(f"{name}_block")).agg(F.collect_list(entry).alias(name))
+        entries = F.collect_list(F.struct("node", "root", "signature", "shingles")).alias(name)
+        return part.groupBy("bucket", "band", "main", number.alias(f"{name}_block")).agg(entries)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for outside, inside in zip(batch.column("outside_nodes"), batch.column("all_nodes")):
-                (x, xr, xs), (y, yr, ys) = (
-                    (v.field("node").to_numpy(), v.field("root").to_numpy(), _signatures(v.field("signature")))
-                    for v in (outside.values, inside.values)
-                )
-                i, j = np.nonzero((xr[:, None] != yr) & ((x[:, None] < y) | ~np.isin(y, x)))
-                alive = plausible(xs[i], ys[j])
-                a, b = x[i[alive]], y[j[alive]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            links = [
+                link
+                for band, main, outside, inside in zip(*(batch.column(c) for c in ("band", "main", "outsiders", "everyone")))
+                for link in _block_links(band.as_py(), main.as_py(), outside.values, inside.values)
+            ]
+            a, b = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    outside = blocks(rows.where("root != main"), "outside", "outside_nodes")
-    pairs = outside.join(blocks(rows, "n", "all_nodes"), "bucket").select("outside_nodes", "all_nodes")
-    return pairs.mapInArrow(compare, "a long, b long").distinct()
+    outsiders = blocks(rows.where("root != main"), "outside", "outsiders")
+    everyone = blocks(rows, "n", "everyone").select("bucket", "everyone")
+    pairs = outsiders.join(everyone, "bucket").select("band", "main", "outsiders", "everyone")
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -225,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
         F.sequence(F.lit(0), F.lit(HASHES // ROWS - 1)),
         lambda k: F.xxhash64(k, F.substr("signature", k * 2 * ROWS + 1, F.lit(2 * ROWS))),
     )
-    entries = nodes.select("node", F.explode(bands).alias("bucket"))
+    entries = nodes.select("node", F.posexplode(bands).alias("band", "bucket"))
     hubs = entries.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("bucket", "node"), "node")).getField("node").alias("hub"), F.count("*").alias("n")
     )
@@ -234,8 +260,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     sets = stored(_shingle_sets(docs, nodes.join(members.select("node").distinct(), "node"), words), "shingle-sets")
 
     links = stored(_confirm(stored(_hub_pairs(members, nodes), "hub-pairs"), sets), "near-links")
-    cross = stored(_cross_pairs(members, nodes, components(links)), "cross-pairs")
-    links = links.unionByName(stored(_confirm(cross, sets), "near-links"))
+    links = links.unionByName(stored(_cross_links(members, nodes, sets, components(links)), "cross-links"))
 
     found = components(links)
     labelled = nodes.join(found, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
