@@ -28,21 +28,14 @@ MODULE_VARIABLES = {
     MEN: ("mcaseid", "mv001", "mv002", "mv003", "mv005", "mv108", "mv155", "mv156"),
 }
 
-# Person key columns after harmonisation: cluster, household, line number.
-PERSON_KEY = ("HV001", "HV002", "HVIDX")
-
-# Module-specific key names mapped onto the household member names.
-KEY_MAPS = {
-    HOUSEHOLD: {"HV001": "HV001", "HV002": "HV002", "HVIDX": "HVIDX"},
-    WOMEN: {"V001": "HV001", "V002": "HV002", "V003": "HVIDX"},
-    MEN: {"MV001": "HV001", "MV002": "HV002", "MV003": "HVIDX"},
-}
-
 # Literacy answer columns of the respondent modules (upper-case, as in linked rows).
 WOMEN_ANSWERS = ("V108", "V155", "V156")
 MEN_ANSWERS = ("MV108", "MV155", "MV156")
 ANSWERS = WOMEN_ANSWERS + MEN_ANSWERS
 
+# Sample weights of the three modules.
+WEIGHTS = ("HV005", "V005", "MV005")
+
 # Column order of decoded module rows once keys are harmonised and answers labelled.
 MODULE_ROW_COLUMNS = (
     "HV001", "HV002", "HVIDX", "HHID", "CASEID", "MCASEID", "HV005", "V005", "MV005",

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"^([0-9]{4})$"
-_SHORT_SPAN = r"^([0-9]{4})-([0-9]{2})$"
-_LONG_SPAN = r"^([0-9]{4})-([0-9]{4})$"
+_YEAR = r"^([0-9]{4})\z"
+_SHORT_SPAN = r"^([0-9]{4})-([0-9]{2})\z"
+_LONG_SPAN = r"^([0-9]{4})-([0-9]{4})\z"
 
 
 def year_span(label: Column) -> tuple[Column, Column]:

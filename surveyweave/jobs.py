@@ -7,6 +7,8 @@ checkpoint directory and return what they wrote, read back.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from surveyweave.constants import SAS, STATA
@@ -16,6 +18,7 @@ from surveyweave.operators import coverage as cov
 from surveyweave.operators import files as fl
 from surveyweave.operators import modules as mod
 from surveyweave.operators import reconcile as rec
+from surveyweave.operators.joins import save_table
 from surveyweave.operators.link import link_modules as _link_modules
 from surveyweave.operators.reports import literacy_by_survey as _literacy_by_survey
 from surveyweave.plans import ingest as ing
@@ -32,8 +35,13 @@ def _plan(spark: SparkSession, root: str, use_overrides: bool = True) -> SurveyP
 # -- catalogue ----------------------------------------------------------------------------------
 
 def build_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """Downloadable files: published files with a parsed link and a matching publisher country."""
-    return _plan(spark, root).catalogue
+    """Downloadable files: published files with a parsed link and a matching publisher country.
+
+    The distinct rounds of the catalogue are saved beside it.
+    """
+    p = _plan(spark, root)
+    save_table(p.rounds, "catalogue-rounds")
+    return p.catalogue
 
 
 def parse_download_links(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +107,8 @@ def resolve_countries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct cited rounds: year, country, ISO."""
-    return _plan(spark, root).coverage
+    """Distinct cited rounds: year, country, ISO; saved and read back."""
+    return save_table(_plan(spark, root).coverage, "coverage")
 
 
 def unmatched_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -122,13 +130,20 @@ def citation_activity(spark: SparkSession, root: str) -> DataFrame:
 # -- reconciliation -----------------------------------------------------------------------------
 
 def build_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Full outer join of cited rounds with catalogue rounds on exact label and ISO."""
-    return _plan(spark, root).reconciliation
+    """Full outer join of cited rounds with catalogue rounds on exact label and ISO; saved and read back."""
+    return save_table(_plan(spark, root).reconciliation, "reconciliation")
 
 
 def apply_overrides(spark: SparkSession, root: str) -> DataFrame:
-    """Reconciliation after hand overrides re-label near-miss cited years."""
-    return _plan(spark, root).overridden
+    """Reconciliation after hand overrides re-label near-miss cited years.
+
+    Overrides are checked first; a warning says how many of them match nothing or contradict others.
+    """
+    p = _plan(spark, root)
+    faulty = rec.validate_overrides(p.t.overrides, p.coverage, p.rounds).where("status != 'ok'").count()
+    if faulty:
+        warnings.warn(f"{faulty} overrides need a look; the validate_overrides job lists them", stacklevel=2)
+    return p.overridden
 
 
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -181,9 +196,10 @@ def gaps_without_iso(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_sheet(spark: SparkSession, root: str) -> DataFrame:
-    """One-sided reconciliation rows with the rule's suggestion and any existing override."""
+    """One-sided reconciliation rows with the rule's suggestion and any existing override; saved and read back."""
     p = _plan(spark, root)
-    return rec.review_sheet(p.reconciliation, rec.suggest_matches(p.coverage, p.rounds), p.t.overrides)
+    sheet = rec.review_sheet(p.reconciliation, rec.suggest_matches(p.coverage, p.rounds), p.t.overrides)
+    return save_table(sheet, "review-sheet")
 
 
 # -- download tree ------------------------------------------------------------------------------
@@ -223,10 +239,15 @@ def pending_surveys(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).pending_surveys
 
 
-def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Restart plan per manifest folder: skip, fetch or process."""
-    p = _plan(spark, root)
-    return fl.resume_plan(p.manifest, p.pending_archives, p.t.file_listing, p.layout)
+def _resume_plan(p: SurveyPlan, store: str | None) -> DataFrame:
+    done = None if store is None else ing.IngestStore(p.spark, store).latest_commits()
+    return fl.resume_plan(p.manifest, p.pending_archives, p.t.file_listing, p.layout, done)
+
+
+def resume_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Restart plan per manifest folder: skip, fetch or process. Folders with a result in ``store``,
+    the folder of earlier ingest runs, are skipped."""
+    return _resume_plan(_plan(spark, root), store)
 
 
 def retry_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -244,10 +265,10 @@ def linkable_surveys(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).linkable
 
 
-def survey_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """One status line per manifest folder."""
+def survey_inventory(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One status line per manifest folder; ``store`` as in ``resume_ingest``."""
     p = _plan(spark, root)
-    plan = fl.resume_plan(p.manifest, p.pending_archives, p.t.file_listing, p.layout)
+    plan = _resume_plan(p, store)
     return fl.survey_inventory(p.manifest, p.archives, p.status_light, p.t.file_listing, plan, p.layout)
 
 
@@ -313,8 +334,13 @@ def link_modules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_surveys(spark: SparkSession, root: str) -> DataFrame:
-    """Person rows of pending, linkable Stata folders."""
-    return ing.link_surveys(_plan(spark, root), STATA)
+    """Person rows of pending, linkable Stata folders; the status of all files and the codebook rows of
+    readable ones are saved beside them."""
+    p = _plan(spark, root)
+    store = _store(spark, "link")
+    store.write_table(p.status, "file_status")
+    store.codebook.merge(p.codebook((STATA,)))
+    return ing.link_surveys(p, STATA)
 
 
 # -- codebook -----------------------------------------------------------------------------------
@@ -325,9 +351,9 @@ def codebook(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_codebook(spark: SparkSession, root: str) -> DataFrame:
-    """Value labels of whitelisted variables in decodable Stata files."""
+    """Value labels of whitelisted variables in decodable Stata files; saved and read back."""
     p = _plan(spark, root)
-    return cb.response_codebook(p.t.value_labels, p.decodable((STATA,)), p.variables)
+    return save_table(cb.response_codebook(p.t.value_labels, p.decodable((STATA,)), p.variables), "response-codebook")
 
 
 def merge_codebook(spark: SparkSession, root: str) -> DataFrame:
@@ -383,18 +409,14 @@ def write_per_survey(spark: SparkSession, root: str) -> DataFrame:
 def literacy_by_survey(spark: SparkSession, root: str) -> DataFrame:
     """Weighted literate share per survey and sex over the respondents of the final linked table."""
     p = _plan(spark, root)
-    store = _store(spark, "ingest")
-    ing.ingest_end_to_end(p, store)
-    return _literacy_by_survey(p.t.women_records, p.t.men_records, p.decodable(), ing.folder_formats(store))
+    return _literacy_by_survey(p.t.women_records, p.t.men_records, p.decodable(), p.final_formats())
 
 
 def literacy_by_residence(spark: SparkSession, root: str) -> DataFrame:
     """Weighted literate share per survey, sex and urban/rural residence, same respondents as above."""
     p = _plan(spark, root)
-    store = _store(spark, "ingest")
-    ing.ingest_end_to_end(p, store)
     return _literacy_by_survey(
-        p.t.women_records, p.t.men_records, p.decodable(), ing.folder_formats(store), by_residence=True
+        p.t.women_records, p.t.men_records, p.decodable(), p.final_formats(), by_residence=True
     )
 
 

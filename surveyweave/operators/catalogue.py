@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from surveyweave.constants import HOUSEHOLD, MEN, WOMEN
 from surveyweave.functions.links import archive_name, survey_number
 from surveyweave.functions.text import blank
-from surveyweave.operators.joins import broadcast_if_small
 
 CATALOGUE_COLUMNS = (
     "SurveyId", "FileType", "SurveyYearLabel", "ISO3_CountryCode", "DHS_CountryCode", "url", "FileName",
@@ -61,9 +60,7 @@ def attach_urls(datasets: DataFrame, parsed_links: DataFrame) -> DataFrame:
 
 def attach_iso(with_urls: DataFrame, publisher_countries: DataFrame) -> DataFrame:
     """Adds ``ISO3_CountryCode``; rows whose code and name do not both match exactly are lost."""
-    countries = broadcast_if_small(
-        publisher_countries.select("DHS_CountryCode", "CountryName", "ISO3_CountryCode")
-    )
+    countries = publisher_countries.select("DHS_CountryCode", "CountryName", "ISO3_CountryCode")
     return with_urls.join(countries, ["DHS_CountryCode", "CountryName"], "inner").select(
         *with_urls.columns, "ISO3_CountryCode"
     )
@@ -83,7 +80,7 @@ def catalogue_drops(datasets: DataFrame, links: DataFrame, publisher_countries:
     no_link = ds.join(link_keys, ["SurveyNum", "_fn"], "left_anti").withColumn("reason", F.lit("no_link"))
     mismatch = (
         ds.join(link_keys, ["SurveyNum", "_fn"], "left_semi")
-        .join(broadcast_if_small(country_keys), ["DHS_CountryCode", "CountryName"], "left_anti")
+        .join(country_keys, ["DHS_CountryCode", "CountryName"], "left_anti")
         .withColumn("reason", F.lit("country_mismatch"))
     )
     return no_link.unionByName(mismatch).select(*DATASET_COLUMNS, "reason")

@@ -5,25 +5,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from surveyweave.constants import MODULE_VARIABLES, WHITELIST
-from surveyweave.operators.joins import broadcast_if_small, join_null_safe
+from surveyweave.operators.joins import join_null_safe
+from surveyweave.sources.versions import VersionedTable
 
 CODEBOOK_COLUMNS = ("var", "label", "survey", "module", "ISO", "year")
-CODEBOOK_SCHEMA = StructType([StructField(c, StringType(), True) for c in CODEBOOK_COLUMNS])
-_VERSIONED_SCHEMA = StructType(CODEBOOK_SCHEMA.fields + [StructField("version", LongType(), True)])
 
 
 def _file_dim(files: DataFrame) -> DataFrame:
-    """Decodable files as a small dimension keyed by file name, with provenance columns."""
-    return broadcast_if_small(
-        files.select(
-            F.col("name").alias("_file"), "format",
-            F.col("SurveyId").alias("survey"), F.col("FileType").alias("module"),
-            F.col("ISO3_CountryCode").alias("ISO"), F.col("SurveyYearLabel").alias("year"),
-        )
+    """Decodable files keyed by file name, with provenance columns."""
+    return files.select(
+        F.col("name").alias("_file"), "format",
+        F.col("SurveyId").alias("survey"), F.col("FileType").alias("module"),
+        F.col("ISO3_CountryCode").alias("ISO"), F.col("SurveyYearLabel").alias("year"),
     )
 
 
@@ -72,7 +67,7 @@ def file_variables(variable_labels: DataFrame, files: DataFrame, modules: dict[s
         [(module, v) for module, names in modules.items() for v in names], "module string, variable string"
     )
     f = files.select("name", "format", F.col("FileType").alias("module"))
-    grid = f.join(F.broadcast(expected), "module", "inner")
+    grid = f.join(expected, "module", "inner")
     spelled = variable_labels.groupBy(
         F.col("source_file").alias("name"), F.lower(F.col("var")).alias("variable")
     ).agg(F.min("var").alias("spelled"))
@@ -81,34 +76,13 @@ def file_variables(variable_labels: DataFrame, files: DataFrame, modules: dict[s
 
 
 class CodebookStore:
-    """Versioned codebook store: every merge writes ``version=<n+1>`` and never touches the version
-    it reads, so a failed merge leaves the last good version readable and readers never see a
-    half-written table."""
+    """The stored codebook. A merge writes a new version and never the one it reads."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_VERSIONED_SCHEMA).parquet(self.path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return None
-            raise
-
-    def latest_version(self) -> int | None:
-        versions = self._versions()
-        if versions is None:
-            return None
-        row = versions.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        self.table = VersionedTable(spark, path)
 
     def read(self) -> DataFrame | None:
-        v = self.latest_version()
-        if v is None:
-            return None
-        return self._versions().where(F.col("version") == v).select(*CODEBOOK_COLUMNS)
+        return self.table.read()
 
     def merge(self, new_rows: DataFrame) -> DataFrame:
         """Distinct union of the stored rows and ``new_rows``, written as a new version and returned.
@@ -116,16 +90,10 @@ class CodebookStore:
         Merging rows already stored writes nothing, so repeated merges are idempotent.
         """
         current = self.read()
-        latest = self.latest_version()
-        new_rows = new_rows.select(*CODEBOOK_COLUMNS)
-        if current is None:
-            merged = new_rows.distinct()
-        else:
-            fresh = join_null_safe(new_rows.distinct(), current, list(CODEBOOK_COLUMNS), "left_anti")
-            if fresh.limit(1).count() == 0:
+        merged = new_rows.select(*CODEBOOK_COLUMNS).distinct()
+        if current is not None:
+            if join_null_safe(merged, current, list(CODEBOOK_COLUMNS), "left_anti").isEmpty():
                 return current
-            merged = current.unionByName(new_rows).distinct()
-        version = 1 if latest is None else latest + 1
-        merged.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
+            merged = current.unionByName(merged).distinct()
+        self.table.write(merged)
         return self.read()
-

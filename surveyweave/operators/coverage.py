@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from surveyweave.constants import CITATION_PATTERN, COUNTRY_ALIASES
 from surveyweave.functions.citations import citation_parts, citation_status, replace_aliases
-from surveyweave.operators.joins import broadcast_if_small
 
 COVERAGE_COLUMNS = ("year", "country", "ISO")
 
@@ -49,9 +48,7 @@ def citation_rejects(submissions: DataFrame, pattern: str = CITATION_PATTERN) ->
 
 def resolve_names(df: DataFrame, country_codes: DataFrame, aliases: dict[str, str] = COUNTRY_ALIASES) -> DataFrame:
     """Replace aliased ``country`` names, then add ``ISO`` from the reference list (exact name match)."""
-    dim = broadcast_if_small(
-        country_codes.select(F.col("COUNTRY_NAME_EN").alias("_name"), F.col("COUNTRY_ID").alias("ISO"))
-    )
+    dim = country_codes.select(F.col("COUNTRY_NAME_EN").alias("_name"), F.col("COUNTRY_ID").alias("ISO"))
     renamed = df.withColumn("country", replace_aliases(F.col("country"), aliases))
     return renamed.join(dim, renamed["country"] == dim["_name"], "left").drop("_name")
 

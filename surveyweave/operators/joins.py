@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and null-safe equi-joins."""
+"""Join helpers: saved intermediate tables and null-safe equi-joins."""
 
 from __future__ import annotations
 
@@ -9,21 +9,6 @@ from pyspark.sql import functions as F
 
 from surveyweave.functions.text import null_safe_equal
 
-# Largest dimension, in rows, that is shipped to every task instead of shuffling the other side.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows (``limit`` stops early), so it is cheap for the
-    small dimensions it is meant for. Beyond the bound the frame is returned unchanged and the
-    planner falls back to a shuffle join (or to adaptive execution's own runtime broadcast).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the session's shared scratch root and read it back.
@@ -38,14 +23,6 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, name: str = "dimension") -> DataFrame:
-    """Save a derived dimension once, and broadcast it if it provably has at most ``max_rows`` rows."""
-    saved = save_table(df, name)
-    if saved.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
-
-
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,

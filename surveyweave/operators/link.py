@@ -13,11 +13,10 @@ hash-partitioned once and that partitioning carries through all three joins. Onl
 shuffle, never the growing intermediate product (chained full outer joins lose their partitioning
 and would re-shuffle it): five exchanges in all, one of them of the narrow key set.
 
-Hot keys: a key whose largest module holds more than ``hot_rows`` rows is linked separately.
-Its rows in that module are spread over ``ceil(n / hot_rows)`` salt buckets and the other two
-modules' rows of the key are replicated into every bucket, so the product is split over many
-tasks instead of one. The hot-key table is bounded by ``total rows / hot_rows`` and broadcast
-behind a size check.
+Hot keys: a key that yields more than ``hot_rows`` person rows is linked separately. The rows of its
+largest module are spread over salt buckets and the other two modules' rows of the key are replicated
+into every bucket, so the product is split over many tasks instead of one. The salt comes from a row's
+content, so a task that runs again deals the same rows.
 """
 
 from __future__ import annotations
@@ -37,10 +36,8 @@ MODULE_PAYLOAD = {
 }
 _TAG = {HOUSEHOLD: "h", WOMEN: "w", MEN: "m"}
 
-# Rows of one module under one key above which the key is split over several tasks.
+# Person rows of one key above which the key is split over several tasks.
 DEFAULT_HOT_ROWS = 1_000_000
-# Largest hot-key table broadcast to every task (eight narrow columns per key).
-HOT_BROADCAST_ROWS = 100_000
 
 
 def _encoded_key_columns() -> list[str]:
@@ -67,16 +64,9 @@ def _decode(df: DataFrame) -> DataFrame:
     return df.withColumns(dec)
 
 
-def _module_sides(read: DataFrame, with_row_ids: bool = False) -> dict[str, DataFrame]:
-    """Per-module rows with encoded keys. ``_rid`` numbers rows where their order is still that of
-    the input scan (before any shuffle), so a salt derived from it is the same on every retry."""
-    sides = {}
-    for module, payload in MODULE_PAYLOAD.items():
-        side = read.where(F.col("module") == module).select(*KEY, *payload)
-        if with_row_ids:
-            side = side.withColumn("_rid", F.monotonically_increasing_id())
-        sides[module] = _encode(side)
-    return sides
+def _module_sides(read: DataFrame) -> dict[str, DataFrame]:
+    """Per-module rows with encoded keys."""
+    return {m: _encode(read.where(F.col("module") == m).select(*KEY, *payload)) for m, payload in MODULE_PAYLOAD.items()}
 
 
 def _key_counts(sides: dict[str, DataFrame]) -> DataFrame:
@@ -101,71 +91,49 @@ def _chain(driver: DataFrame, sides: list[DataFrame], on: list[str]) -> DataFram
     return out
 
 
+def _salted(side: DataFrame, hot: DataFrame) -> DataFrame:
+    """Rows of hot keys with a salt; repeated rows are counted first, so they spread like others."""
+    rows = side.groupBy(*side.columns).agg(F.count("*").alias("_n")).join(hot, JOIN_KEY)
+    payload = [c for c in side.columns if c not in JOIN_KEY]
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n"))).select(
+        *side.columns, F.pmod(F.xxhash64(*payload) + F.col("_copy"), "_buckets").alias("_salt")
+    )
+
+
 def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Person rows of module rows of one format (the output of ``read_modules``); see module doc.
 
     ``hot_rows`` None disables hot-key splitting.
     """
-    sides = _module_sides(read, with_row_ids=hot_rows is not None)
+    sides = _module_sides(read)
+    keys = read.select(*KEY).transform(_encode).select(*JOIN_KEY).distinct()
     if hot_rows is None:
-        keys = read.select(*KEY).transform(_encode).select(*JOIN_KEY).distinct()
-        return _finish(_chain(keys, [sides[HOUSEHOLD], sides[WOMEN], sides[MEN]], JOIN_KEY))
-
-    # Key counts drive the joins and decide which keys are hot; they are computed once and saved.
-    # Reading them back costs one shuffle of the narrow key columns (a saved frame carries no
-    # partitioning under adaptive execution), far less than aggregating the module rows twice.
-    counts = save_table(_key_counts(sides), "link-keys")
-    biggest = F.greatest(*[F.col(f"_c_{t}") for t in _TAG.values()])
-    hot = counts.where(biggest > hot_rows)
-    # At most (rows / hot_rows) keys can be hot. Up to HOT_BROADCAST_ROWS of them are shipped to every
-    # task; a larger hot set is joined by shuffle instead, with the same result.
-    n_hot = hot.limit(HOT_BROADCAST_ROWS + 1).count()
-    if n_hot == 0:
-        plain = [sides[m].drop("_rid") for m in (HOUSEHOLD, WOMEN, MEN)]
-        return _finish(_chain(counts.select(*JOIN_KEY), plain, JOIN_KEY))
-    small = n_hot <= HOT_BROADCAST_ROWS
-
-    def ship(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    hot = ship(hot)
-
-    normal_keys = counts.where(biggest <= hot_rows).select(*JOIN_KEY)
-    normal_sides = [sides[m].drop("_rid").join(hot, JOIN_KEY, "left_anti") for m in (HOUSEHOLD, WOMEN, MEN)]
-    linked = _finish(_chain(normal_keys, normal_sides, JOIN_KEY))
-
-    for module, tag in _TAG.items():
-        others = [m for m in (HOUSEHOLD, WOMEN, MEN) if m != module]
-        # Keys whose largest module is this one (ties go to the first module in order).
-        drive = ship(
-            hot.where((F.col(f"_c_{tag}") == biggest) & _not_bigger_before(module)).select(
-                *JOIN_KEY, F.ceil(F.col(f"_c_{tag}") / F.lit(hot_rows)).cast("int").alias("_buckets")
-            )
-        )
-        driver = (
-            sides[module].join(drive, JOIN_KEY, "inner")
-            .withColumn("_salt", F.pmod(F.col("_rid"), F.col("_buckets").cast("bigint")).cast("int"))
-            .drop("_buckets", "_rid")
-        )
-        replicated = [
-            sides[m].drop("_rid").join(drive, JOIN_KEY, "inner")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
+        return _finish(_chain(keys, list(sides.values()), JOIN_KEY))
+
+    counts = [F.greatest(F.col(f"_c_{t}"), F.lit(1)).cast("double") for t in _TAG.values()]
+    biggest, product = F.greatest(*counts), counts[0] * counts[1] * counts[2]
+    largest = F.when(counts[0] == biggest, HOUSEHOLD).when(counts[1] == biggest, WOMEN).otherwise(MEN)
+    hot = _key_counts(sides).where(product > hot_rows).select(
+        *JOIN_KEY, F.least(F.ceil(product / hot_rows), biggest).cast("long").alias("_buckets"), largest.alias("_largest")
+    )
+    hot = save_table(hot, "hot-keys")
+    if hot.isEmpty():
+        return _finish(_chain(keys, list(sides.values()), JOIN_KEY))
+
+    rest = [df.join(hot, JOIN_KEY, "left_anti") for df in (keys, *sides.values())]
+    linked = _finish(_chain(rest[0], rest[1:], JOIN_KEY))
+    for module in sides:
+        own = hot.where(F.col("_largest") == module).drop("_largest")
+        others = [
+            df.join(own, JOIN_KEY)
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1)))
             .drop("_buckets")
-            for m in others
+            for m, df in sides.items() if m != module
         ]
-        linked = linked.unionByName(_finish(_chain(driver, replicated, JOIN_KEY + ["_salt"])))
+        linked = linked.unionByName(_finish(_chain(_salted(sides[module], own), others, [*JOIN_KEY, "_salt"])))
     return linked
 
 
-def _not_bigger_before(module: str):
-    """True when no module earlier in (household, women, men) has as many rows as ``module``."""
-    order = [HOUSEHOLD, WOMEN, MEN]
-    cond = F.lit(True)
-    for earlier in order[: order.index(module)]:
-        cond = cond & (F.col(f"_c_{_TAG[earlier]}") < F.col(f"_c_{_TAG[module]}"))
-    return cond
-
-
 def expected_link_rows(a: int, b: int, c: int) -> int:
     """Rows a key with a, b and c module rows yields."""
     return max(a, 1) * max(b, 1) * max(c, 1)

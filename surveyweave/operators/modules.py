@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveyweave.constants import HOUSEHOLD, MEN, MEN_ANSWERS, MODULE_ROW_COLUMNS, WOMEN, WOMEN_ANSWERS
-from surveyweave.operators.joins import broadcast_if_small, join_null_safe
+from surveyweave.operators.joins import join_null_safe
 
 KEYED_COLUMNS = (
     "module", "source_file", "HV001", "HV002", "HVIDX", "HHID", "CASEID", "MCASEID", "HV005", "V005", "MV005",
@@ -20,10 +20,6 @@ KEYED_COLUMNS = (
 LABELLED_COLUMNS = ("module", "source_file", "HV001", "HV002", "HVIDX") + WOMEN_ANSWERS + MEN_ANSWERS
 READ_COLUMNS = ("SURVEY", "FolderName", "format", "module", "source_file") + MODULE_ROW_COLUMNS
 
-# Files whose answer-label maps are shipped to every task (each row holds six small maps, ~1 KB);
-# beyond this the maps are joined by shuffle on the file name.
-LABEL_MAP_BROADCAST_ROWS = 50_000
-
 _TYPES = {
     "HV001": "bigint", "HV002": "bigint", "HVIDX": "bigint", "HHID": "string", "CASEID": "string",
     "MCASEID": "string", "HV005": "bigint", "V005": "bigint", "MV005": "bigint",
@@ -110,7 +106,7 @@ def module_rows(household: DataFrame, women: DataFrame, men: DataFrame, value_la
     ``value_labels`` None keeps every answer as code text (the SAS case).
     """
     if value_labels is not None:
-        maps = broadcast_if_small(answer_label_maps(value_labels), max_rows=LABEL_MAP_BROADCAST_ROWS)
+        maps = answer_label_maps(value_labels)
         w = _respondents_labelled(women, WOMEN, maps)
         m = _respondents_labelled(men, MEN, maps)
     else:
@@ -124,7 +120,7 @@ def module_rows(household: DataFrame, women: DataFrame, men: DataFrame, value_la
 
 def apply_value_labels(women: DataFrame, men: DataFrame, value_labels: DataFrame) -> DataFrame:
     """Respondent rows with literacy answers as their own file's label text (codes as text otherwise)."""
-    maps = broadcast_if_small(answer_label_maps(value_labels), max_rows=LABEL_MAP_BROADCAST_ROWS)
+    maps = answer_label_maps(value_labels)
     w = _respondents_labelled(women, WOMEN, maps)
     m = _respondents_labelled(men, MEN, maps)
     return w.unionByName(m).select(*LABELLED_COLUMNS)
@@ -134,23 +130,15 @@ def read_modules(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Module rows of matched, readable manifest files, stamped with ``SURVEY``, ``FolderName`` and ``format``.
 
     ``files`` is :func:`surveyweave.operators.files.decodable_files` (one row per file name); rows of
-    any other file are dropped here (see :func:`rejected_module_rows`). The file dimension is
-    bounded by the number of data files, so it is broadcast and the module rows never shuffle.
+    any other file are dropped here. The file table is saved, so the planner knows its size and
+    broadcasts it where it is small; the module rows then never shuffle.
     """
-    dim = broadcast_if_small(
-        files.select(
-            F.col("name").alias("_file"), F.col("SurveyId").alias("SURVEY"), "FolderName", "format",
-        )
+    dim = files.select(
+        F.col("name").alias("_file"), F.col("SurveyId").alias("SURVEY"), "FolderName", "format",
     )
     return rows.join(dim, rows["source_file"] == dim["_file"], "inner").select(*READ_COLUMNS)
 
 
-def rejected_module_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Module rows whose file is not a matched, readable manifest file."""
-    dim = broadcast_if_small(files.select(F.col("name").alias("_file")))
-    return rows.join(dim, rows["source_file"] == dim["_file"], "left_anti")
-
-
 def module_key_nulls(keyed: DataFrame) -> DataFrame:
     """Per module file with null key parts: such rows and all rows of the file."""
     any_null = F.col("HV001").isNull() | F.col("HV002").isNull() | F.col("HVIDX").isNull()
@@ -164,26 +152,18 @@ def module_key_nulls(keyed: DataFrame) -> DataFrame:
 def module_key_duplicates(household: DataFrame, women: DataFrame, men: DataFrame) -> DataFrame:
     """Person keys held by two or more rows of one module file, and whether those rows are exact repeats.
 
-    Exact repetition is decided by comparing the least and greatest whole-row struct of the group
-    (null fields compare equal), which aggregates partially: no distinct-count expansion and no
-    collected groups.
+    Whole rows travel as hashes only: a group repeats one row when its least and greatest hash agree.
     """
     parts = []
     for df, module in ((household, HOUSEHOLD), (women, WOMEN), (men, MEN)):
-        src = _KEY_SOURCES[module]
-        row = F.struct(*[F.col(c) for c in df.columns])
+        keys = [F.col(_KEY_SOURCES[module][k]).alias(k) for k in ("HV001", "HV002", "HVIDX")]
+        # Hashing passes over nulls, so which fields are null is hashed as well.
+        row = F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns))
         parts.append(
-            df.groupBy(
-                "source_file",
-                F.col(src["HV001"]).alias("HV001"), F.col(src["HV002"]).alias("HV002"),
-                F.col(src["HVIDX"]).alias("HVIDX"),
-            )
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+            df.groupBy("source_file", *keys)
+            .agg(F.count("*").alias("n_rows"), (F.min(row) == F.max(row)).alias("exact_repeats"))
             .where(F.col("n_rows") > 1)
-            .select(
-                F.lit(module).alias("module"), "source_file", "HV001", "HV002", "HVIDX", "n_rows",
-                (F.col("_lo") == F.col("_hi")).alias("exact_repeats"),
-            )
+            .select(F.lit(module).alias("module"), "source_file", "HV001", "HV002", "HVIDX", "n_rows", "exact_repeats")
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -205,8 +185,10 @@ def respondents_with_household(read: DataFrame) -> DataFrame:
 
 def orphan_respondents(read: DataFrame) -> DataFrame:
     """Women's and men's rows with no household member of the same survey, format and key."""
-    flagged = respondents_with_household(read)
-    return flagged.where(F.col("_hh").isNull()).select(
+    respondents = read.where(F.col("module").isin(WOMEN, MEN))
+    households = read.where(F.col("module") == HOUSEHOLD)
+    key = ["SURVEY", "format", "HV001", "HV002", "HVIDX"]
+    return join_null_safe(respondents, households.select(*key), key, "left_anti").select(
         "SURVEY", "format", "module", "source_file", "HV001", "HV002", "HVIDX",
         F.when(F.col("module") == WOMEN, F.col("CASEID")).otherwise(F.col("MCASEID")).alias("respondent_id"),
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyweave.operators.joins import broadcast_if_small
 
 # Literacy answer codes: 0 cannot read, 1 reads parts of a sentence, 2 reads a whole sentence,
 # 3 no card in the respondent's language, 4 blind or visually impaired.
@@ -18,14 +17,14 @@ WEIGHT_SCALE = 1_000_000.0
 RESIDENCE = {1: "urban", 2: "rural"}
 
 
-def _respondents(df: DataFrame, sex: str, prefix: str) -> DataFrame:
-    """Distinct respondent rows with the literacy answer (v155, else v108), the sample weight and
+def _respondents(df: DataFrame, files: DataFrame, sex: str, prefix: str) -> DataFrame:
+    """Distinct respondent rows of the chosen files with the literacy answer (v155, else v108), the sample weight and
     the place of residence."""
     answer = F.coalesce(F.col(f"{prefix}155"), F.col(f"{prefix}108"))
     code = F.col(f"{prefix}025")
     residence = F.when(code == 1, F.lit(RESIDENCE[1])).when(code == 2, F.lit(RESIDENCE[2]))
-    return df.distinct().select(
-        "source_file", F.lit(sex).alias("sex"), answer.alias("_answer"),
+    return df.join(files, df["source_file"] == files["_file"]).distinct().select(
+        "SURVEY", F.lit(sex).alias("sex"), answer.alias("_answer"),
         (F.col(f"{prefix}005") / F.lit(WEIGHT_SCALE)).alias("_w"), residence.alias("residence"),
     )
 
@@ -42,10 +41,8 @@ def literacy_by_survey(women: DataFrame, men: DataFrame, files: DataFrame, folde
     chosen = files.join(folder_formats, ["FolderName", "format"], "inner").select(
         F.col("name").alias("_file"), F.col("SurveyId").alias("SURVEY")
     )
-    dim = broadcast_if_small(chosen)
-    resp = _respondents(women, "female", "v").unionByName(_respondents(men, "male", "mv"))
-    joined = resp.join(dim, resp["source_file"] == dim["_file"], "inner")
-    eligible = joined.where(F.col("_answer").isin(*ELIGIBLE_CODES))
+    respondents = _respondents(women, chosen, "female", "v").unionByName(_respondents(men, chosen, "male", "mv"))
+    eligible = respondents.where(F.col("_answer").isin(*ELIGIBLE_CODES))
     lit = F.col("_answer").isin(*LITERATE_CODES)
     group = ["SURVEY", "sex"] + (["residence"] if by_residence else [])
     agg = eligible.groupBy(*group).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,13 @@ def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
 
 
 def export_and_verify(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each table as CSV under ``out_dir/<name>``, read it back by header name, and report
+    """Write each table as CSV to a new folder under ``out_dir/<name>``, read it back by header name, and report
     rows written, rows read and whether they are equal as multisets."""
-    report = []
+    export, report = f"export-{uuid.uuid4().hex}", []
     for name, df in tables.items():
         # Compute the rows once; the write and the comparison both read the saved copy.
         saved = save_table(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]), f"export-{name}")
-        path = f"{out_dir.rstrip('/')}/{name}"
+        path = f"{out_dir.rstrip('/')}/{name}/{export}"
         write_table(saved, path)
         back = scan_csv(spark, path, saved.columns)
         report.append((name, saved.count(), back.count(), multiset_equal(saved, back)))

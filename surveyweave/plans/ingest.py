@@ -1,47 +1,45 @@
 """Ingest runs: link pending surveys, write one result per survey folder, keep the codebook and
 work lists, and retry failed surveys in SAS format.
 
-A store is a folder (on the cluster's shared file system) dedicated to these runs. Nothing in it
-is ever overwritten or deleted; every write goes to a new ``write_id=`` folder and readers pick the
-latest committed version:
+A store is a folder (on the cluster's shared file system) dedicated to these runs. Nothing in it is
+ever overwritten or deleted:
 
 * ``results/write_id=<w>/FolderName=<f>/``   linked person rows of one write, by survey folder
-* ``commits/``          one row per folder result: folder, format, whether any file of the folder
-                        failed, run id, write id. Appended only after the result write finished,
-                        so a folder is visible, and "done", only once its rows are durable; a
-                        later commit of a folder replaces the earlier one for readers
-* ``codebook/``         versioned codebook (see :class:`CodebookStore`)
-* ``file_status/``, ``retry_manifest/``, ``fetch_list/``, ``failed_surveys/``
-                        written anew on every run, even when empty; readers take the latest
-
-Re-running on the same inputs skips folders already committed without failure and merges no new
-codebook rows, so what readers see does not change.
+* ``commits/``          one row per folder that a finished write holds rows of: its format, whether a
+                        file of it failed, and a fingerprint of the files it was made from. Readers
+                        take a folder's latest commit, so its earlier result stays until a later one
+                        has rows
+* ``codebook/``, ``file_status/``, ``retry_manifest/``, ``fetch_list/``, ``failed_surveys/``
+                        versioned tables, of which readers take the latest, even an empty one
+
+Folders whose files have not changed since their commit are skipped, so a second run on the same
+inputs writes no results and changes nothing that readers see.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from surveyweave.constants import LINKED_COLUMNS, SAS, STATA
-from surveyweave.operators import files as fl
 from surveyweave.operators.codebook import CodebookStore
 from surveyweave.operators.link import DEFAULT_HOT_ROWS, link_modules
 from surveyweave.plans.survey import SurveyPlan
+from surveyweave.sources.versions import VersionedTable
 
 _L, _S = LongType(), StringType()
 LINKED_SCHEMA = StructType(
     [StructField(c, _L if c in ("HV001", "HV002", "HVIDX", "HV005", "V005", "MV005") else _S, True) for c in LINKED_COLUMNS]
 )
-COMMIT_SCHEMA = StructType([
-    StructField("FolderName", _S, True), StructField("format", _S, True),
-    StructField("failed", BooleanType(), True), StructField("run_id", _S, True),
-    StructField("committed_at", LongType(), True), StructField("write_id", _S, True),
-])
 RESULT_SCHEMA = StructType(LINKED_SCHEMA.fields + [StructField("write_id", _S, True)])
+COMMIT_SCHEMA = (
+    "FolderName string, format string, failed boolean, inputs bigint, run_id string, committed_at bigint, write_id string"
+)
 
 
 class IngestStore:
@@ -54,54 +52,58 @@ class IngestStore:
         self.commits = f"{self.root}/commits"
         self.codebook = CodebookStore(spark, f"{self.root}/codebook")
 
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _read_or_empty(self, path: str, schema: StructType) -> DataFrame:
+    def _read_or_empty(self, path: str, schema: StructType | str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" in str(error):
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def read_results(self) -> DataFrame:
-        """Rows of each folder's latest committed write (the commit log is bounded by folders x runs)."""
-        latest = self.read_commits().groupBy("FolderName").agg(
-            F.max(F.struct("committed_at", "write_id")).alias("_l")
-        ).select("FolderName", F.col("_l.write_id").alias("write_id"))
-        rows = self._read_or_empty(self.results, RESULT_SCHEMA)
-        return rows.join(F.broadcast(latest), ["write_id", "FolderName"], "left_semi").select(*LINKED_COLUMNS)
-
     def read_commits(self) -> DataFrame:
         return self._read_or_empty(self.commits, COMMIT_SCHEMA)
 
+    def latest_commits(self) -> DataFrame:
+        """One row per folder: its latest commit."""
+        columns = [c for c in self.read_commits().columns if c != "FolderName"]
+        latest = F.max(F.struct("committed_at", *(c for c in columns if c != "committed_at"))).alias("_l")
+        return self.read_commits().groupBy("FolderName").agg(latest).select("FolderName", "_l.*")
+
+    def read_results(self, run_id: str | None = None) -> DataFrame:
+        """Rows of each folder's latest commit, or only of the folders that one run committed last."""
+        latest = self.latest_commits()
+        if run_id is not None:
+            latest = latest.where(F.col("run_id") == run_id)
+        rows = self._read_or_empty(self.results, RESULT_SCHEMA)
+        return rows.join(latest, ["write_id", "FolderName"], "left_semi").select(*LINKED_COLUMNS)
+
     def done_folders(self) -> DataFrame:
-        """Folders whose latest committed result had no failing file."""
-        c = self.read_commits()
-        latest = c.groupBy("FolderName").agg(F.max(F.struct("committed_at", "failed")).alias("_l"))
-        return latest.where(~F.col("_l.failed")).select("FolderName")
-
-    def settled_for(self, fmt: str) -> DataFrame:
-        """Folders a run of ``fmt`` must not touch: done folders and, for the Stata run, folders
-        whose latest result came from the SAS fallback (the fallback owns them from then on)."""
-        done = self.done_folders()
-        if fmt != STATA:
-            return done
-        c = self.read_commits()
-        latest = c.groupBy("FolderName").agg(F.max(F.struct("committed_at", "format")).alias("_l"))
-        handed_over = latest.where(F.col("_l.format") == SAS).select("FolderName")
-        return done.unionByName(handed_over).distinct()
+        """Folders whose latest result comes from files that could all be read."""
+        return self.latest_commits().where(~F.col("failed")).select("FolderName")
 
     def write_table(self, df: DataFrame, name: str) -> None:
-        """Write a new version of work list ``name`` (earlier versions stay untouched)."""
-        df.write.mode("errorifexists").parquet(f"{self.table(name)}/write_id={_now_ns():020d}")
+        """Write a new version of work list ``name``."""
+        VersionedTable(self.spark, f"{self.root}/{name}").write(df)
 
-    def read_table(self, name: str) -> DataFrame:
-        """The latest version of work list ``name``."""
-        versions = self.spark.read.parquet(self.table(name))
-        latest = versions.agg(F.max("write_id")).first()[0]
-        return versions.where(F.col("write_id") == latest).drop("write_id")
+    def read_table(self, name: str) -> DataFrame | None:
+        """The latest version of work list ``name``, None before the first."""
+        return VersionedTable(self.spark, f"{self.root}/{name}").read()
+
+
+def _inputs(plan: SurveyPlan, fmt: str) -> DataFrame:
+    """Per folder, a fingerprint of its ``fmt`` files and whether any of them failed."""
+    return plan.status_light.where(F.col("format") == fmt).groupBy("FolderName").agg(
+        F.bit_xor(F.xxhash64("path", "ok")).alias("inputs"), F.max(~F.col("ok")).alias("failed")
+    )
+
+
+def _settled(store: IngestStore, plan: SurveyPlan, fmt: str) -> DataFrame:
+    """Folders that a run of ``fmt`` leaves alone: made from the same files already, or, for a Stata
+    run, taken over by the SAS fallback."""
+    current = _inputs(plan, fmt).select("FolderName", F.col("inputs").alias("_now"))
+    latest = store.latest_commits().join(current, "FolderName", "left")
+    same = (F.col("format") == fmt) & (F.col("inputs") == F.col("_now"))
+    return latest.where(same | ((F.col("format") == SAS) & F.lit(fmt == STATA))).select("FolderName")
 
 
 def link_surveys(plan: SurveyPlan, fmt: str, hot_rows: int | None = DEFAULT_HOT_ROWS,
@@ -113,52 +115,35 @@ def link_surveys(plan: SurveyPlan, fmt: str, hot_rows: int | None = DEFAULT_HOT_
     folders = plan.folders_to_link(fmt)
     if skip is not None:
         folders = folders.join(skip, "FolderName", "left_anti")
-    rows = plan.read_modules((fmt,)).join(F.broadcast(folders), "FolderName", "left_semi")
+    rows = plan.read_modules((fmt,)).join(folders, "FolderName", "left_semi")
     return link_modules(rows, hot_rows)
 
 
 def _write_results(store: IngestStore, linked: DataFrame) -> str:
-    """Write linked rows as a new version, one folder per survey; returns the write id."""
+    """Write linked rows as a new version, one folder per survey; returns the write id.
+
+    Rows are dealt by survey first, so a survey gets few files; large surveys are still split.
+    """
     write_id = uuid.uuid4().hex
-    linked.select(*LINKED_COLUMNS).write.mode("errorifexists").partitionBy("FolderName").parquet(
+    linked.select(*LINKED_COLUMNS).hint("rebalance", "FolderName").write.partitionBy("FolderName").parquet(
         f"{store.results}/write_id={write_id}"
     )
     return write_id
 
 
-def _commit(store: IngestStore, plan: SurveyPlan, fmt: str, folders: list[str], run_id: str, write_id: str) -> None:
-    """Record the folders just written, with whether any of their ``fmt`` files failed."""
-    if not folders:
-        return
-    failed = plan.status_light.where((F.col("format") == fmt) & ~F.col("ok")).select("FolderName").distinct()
-    written = plan.spark.createDataFrame([(f,) for f in folders], "FolderName string")
-    flagged = written.join(failed.withColumn("failed", F.lit(True)), "FolderName", "left")
-    flagged.select(
-        "FolderName", F.lit(fmt).alias("format"), F.coalesce(F.col("failed"), F.lit(False)).alias("failed"),
-        F.lit(run_id).alias("run_id"), F.lit(_now_ns()).cast("bigint").alias("committed_at"),
-        F.lit(write_id).alias("write_id"),
+def _commit(store: IngestStore, plan: SurveyPlan, fmt: str, run_id: str, write_id: str) -> None:
+    """Record the folders that the finished write holds rows of."""
+    written = store.spark.read.schema(LINKED_SCHEMA).parquet(f"{store.results}/write_id={write_id}")
+    written.select("FolderName").distinct().join(_inputs(plan, fmt), "FolderName", "left").select(
+        "FolderName", F.lit(fmt).alias("format"), F.coalesce("failed", F.lit(False)).alias("failed"), "inputs",
+        F.lit(run_id).alias("run_id"), F.lit(time.time_ns()).alias("committed_at"), F.lit(write_id).alias("write_id"),
     ).write.mode("append").parquet(store.commits)
 
 
-def _now_ns() -> int:
-    import time
-
-    return time.time_ns()
-
-
-def _folder_names(df: DataFrame) -> list[str]:
-    """Names of survey folders: a metadata list bounded by the manifest, not data rows."""
-    return sorted(r["FolderName"] for r in df.select("FolderName").distinct().collect())
-
-
-def _run(plan: SurveyPlan, store: IngestStore, fmt: str, run_id: str, hot_rows: int | None) -> list[str]:
-    settled = store.settled_for(fmt)
-    folders = _folder_names(plan.folders_to_link(fmt).join(settled, "FolderName", "left_anti"))
-    if folders:
-        linked = link_surveys(plan, fmt, hot_rows, skip=settled)
-        write_id = _write_results(store, linked)
-        _commit(store, plan, fmt, folders, run_id, write_id)
-    return folders
+def _run(plan: SurveyPlan, store: IngestStore, fmt: str, run_id: str, hot_rows: int | None) -> None:
+    settled = _settled(store, plan, fmt)
+    if not plan.folders_to_link(fmt).join(settled, "FolderName", "left_anti").isEmpty():
+        _commit(store, plan, fmt, run_id, _write_results(store, link_surveys(plan, fmt, hot_rows, skip=settled)))
 
 
 def ingest_primary(plan: SurveyPlan, store: IngestStore, hot_rows: int | None = DEFAULT_HOT_ROWS,
@@ -170,29 +155,39 @@ def ingest_primary(plan: SurveyPlan, store: IngestStore, hot_rows: int | None =
     run_id = run_id or uuid.uuid4().hex
     store.write_table(plan.pending_archives, "fetch_list")
     store.write_table(plan.status, "file_status")
-    folders = _run(plan, store, STATA, run_id, hot_rows)
+    _run(plan, store, STATA, run_id, hot_rows)
     store.codebook.merge(plan.codebook((STATA,)))
     store.write_table(plan.retry, "retry_manifest")
-    return store.read_results().where(F.col("FolderName").isin(folders))
+    return store.read_results(run_id)
+
+
+def _still_failing(plan: SurveyPlan, store: IngestStore, retried: DataFrame) -> DataFrame:
+    """Retried folders without a result from SAS files, with how many of those were found and failed."""
+    repaired = store.latest_commits().where(F.col("format") == SAS).select("FolderName")
+    counts = plan.status_light.where(F.col("format") == SAS).groupBy("FolderName").agg(
+        F.count_if(~F.col("ok")).alias("n_failed"), F.count("*").alias("n_files")
+    )
+    zero = F.lit(0).cast("bigint")
+    return retried.join(repaired, "FolderName", "left_anti").join(counts, "FolderName", "left").select(
+        "FolderName", F.lit(SAS).alias("format"),
+        F.coalesce("n_failed", zero).alias("n_failed"), F.coalesce("n_files", zero).alias("n_files"),
+    )
 
 
 def ingest_fallback(plan: SurveyPlan, store: IngestStore, hot_rows: int | None = DEFAULT_HOT_ROWS,
                     run_id: str | None = None) -> DataFrame:
-    """SAS run over the retry list: replaces the partial Stata results of retried folders and
-    reports folders that still fail. Does nothing when the retry list is empty."""
+    """SAS run over the retry list: replaces the partial Stata results of retried folders and then
+    reports those that still have none. Does nothing when the retry list is empty."""
     run_id = run_id or uuid.uuid4().hex
     retry = store.read_table("retry_manifest")
+    if retry is None or retry.isEmpty():
+        return store.spark.createDataFrame([], LINKED_SCHEMA)
     retried = retry.select("FolderName").distinct()
-    still_failing = fl.failed_surveys(plan.status_light).join(retried, "FolderName", "left_semi")
-    store.write_table(still_failing, "failed_surveys")
-    if retry.limit(1).count() == 0:
-        return plan.spark.createDataFrame([], LINKED_SCHEMA)
-    folders = _run(plan, store, SAS, run_id, hot_rows)
-    sas_files = plan.decodable((SAS,)).join(retried, "FolderName", "left_semi")
-    from surveyweave.operators.codebook import codebook
-
-    store.codebook.merge(codebook(plan.t.variable_labels, sas_files, plan.variables))
-    return store.read_results().where(F.col("FolderName").isin(folders))
+    _run(plan, store, SAS, run_id, hot_rows)
+    store.codebook.merge(plan.codebook((SAS,), retried))
+    store.write_table(_still_failing(plan, store, retried), "failed_surveys")
+    latest = store.read_results(run_id)
+    return latest.join(store.latest_commits().where(F.col("format") == SAS), "FolderName", "left_semi")
 
 
 def ingest_end_to_end(plan: SurveyPlan, store: IngestStore, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -201,15 +196,9 @@ def ingest_end_to_end(plan: SurveyPlan, store: IngestStore, hot_rows: int | None
     run_id = uuid.uuid4().hex
     ingest_primary(plan, store, hot_rows, run_id)
     ingest_fallback(plan, store, hot_rows, run_id)
-    this_run = store.read_commits().where(F.col("run_id") == run_id)
-    return store.read_results().join(F.broadcast(this_run.select("FolderName").distinct()), "FolderName", "left_semi").select(*LINKED_COLUMNS)
+    return store.read_results(run_id)
 
 
-def folder_formats(store: IngestStore, run_id: str | None = None) -> DataFrame:
+def folder_formats(store: IngestStore) -> DataFrame:
     """The format each folder's latest committed result came from."""
-    c = store.read_commits()
-    if run_id is not None:
-        c = c.where(F.col("run_id") == run_id)
-    return c.groupBy("FolderName").agg(F.max(F.struct("committed_at", "format")).alias("_l")).select(
-        "FolderName", F.col("_l.format").alias("format")
-    )
+    return store.latest_commits().select("FolderName", "format")

@@ -3,7 +3,7 @@
 Each property is one named step; steps reuse each other, so a query that needs the manifest and
 the file status builds one plan in which Catalyst can share identical sub-plans. The manifest and
 the file dimension that big module tables are joined against are computed once and saved to the
-session's shared scratch folder; the file dimension is broadcast behind a size check.
+session's shared scratch folder, so the planner knows their size and picks the join by it.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyweave.constants import COUNTRY_ALIASES, FORMATS, SAS, STATA, WHITELIST
+from surveyweave.constants import ANSWERS, COUNTRY_ALIASES, FORMATS, SAS, STATA, WEIGHTS, WHITELIST
 from surveyweave.operators import catalogue as cat
 from surveyweave.operators import codebook as cb
 from surveyweave.operators import coverage as cov
 from surveyweave.operators import files as fl
 from surveyweave.operators import modules as mod
 from surveyweave.operators import reconcile as rec
-from surveyweave.operators.joins import materialize_small, save_table
+from surveyweave.operators.joins import save_table
 from surveyweave.tables import SurveyTables
 
 
@@ -117,12 +117,12 @@ class SurveyPlan:
         return fl.resolve_files(self.status_light, self.manifest)
 
     def decodable(self, formats: tuple[str, ...] = FORMATS) -> DataFrame:
-        """Matched, readable files of ``formats``, computed once and broadcast for module joins."""
+        """Matched, readable files of ``formats``, computed once."""
         return self._decodable_all.where(F.col("format").isin(*formats))
 
     @cached_property
     def _decodable_all(self) -> DataFrame:
-        return materialize_small(fl.decodable_files(self.resolved_files, FORMATS), name="decodable-files")
+        return save_table(fl.decodable_files(self.resolved_files, FORMATS), "decodable-files")
 
     @cached_property
     def pending_surveys(self) -> DataFrame:
@@ -144,10 +144,30 @@ class SurveyPlan:
         )
 
     def read_modules(self, formats: tuple[str, ...] = FORMATS) -> DataFrame:
-        return mod.read_modules(self.module_rows, self.decodable(formats))
-
-    def codebook(self, formats: tuple[str, ...] = FORMATS) -> DataFrame:
-        return cb.codebook(self.t.variable_labels, self.decodable(formats), self.variables)
+        """Module rows of ``formats``; weights and answers not among ``variables`` are null."""
+        rows = mod.read_modules(self.module_rows, self.decodable(formats))
+        chosen = {v.upper() for v in self.variables}
+        left_out = [c for c in (*WEIGHTS, *ANSWERS) if c not in chosen]
+        return rows.withColumns({c: F.lit(None).cast(rows.schema[c].dataType) for c in left_out}) if left_out else rows
+
+    def codebook(self, formats: tuple[str, ...] = FORMATS, folders: DataFrame | None = None) -> DataFrame:
+        """Codebook rows of the readable files of ``formats``, of all ``folders`` or the given ones."""
+        files = self.decodable(formats)
+        files = files if folders is None else files.join(folders, "FolderName", "left_semi")
+        return cb.codebook(self.t.variable_labels, files, self.variables)
+
+    def final_formats(self) -> DataFrame:
+        """``FolderName`` and the ``format`` that a full ingest takes its rows from: SAS for retried
+        folders that have SAS rows, else Stata."""
+        counts = fl.rows_per_source_file(self.t.household_members, self.t.women_records, self.t.men_records)
+        filled = self.decodable().join(counts, F.col("name") == F.col("source_file"), "left_semi")
+        parts = [
+            self.folders_to_link(fmt).join(filled.where(F.col("format") == fmt), "FolderName", "left_semi")
+            .withColumn("format", F.lit(fmt))
+            for fmt in (STATA, SAS)
+        ]
+        # 'sas' sorts before 'stata'.
+        return parts[0].unionByName(parts[1]).groupBy("FolderName").agg(F.min("format").alias("format"))
 
     def linkable_folders(self, fmt: str) -> DataFrame:
         return self.linkable.where(F.col("format") == fmt).select("FolderName").distinct()

@@ -5,26 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HEAD_BYTES = 16
 
-
-def list_files(spark: SparkSession, root: str, with_head: bool = False) -> DataFrame:
-    """Every file under ``root`` (recursively): ``path, length, modified_at`` and, when asked,
-    ``head``, its first 16 bytes.
-
-    Without heads only file metadata is read; with heads each file is opened by the task that lists
-    it, so the tree is never read by one machine.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    cols = [
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` (recursively): ``path, length, modified_at``. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(
         F.regexp_replace("path", "^file:", "").alias("path"),
-        F.col("length"),
+        "length",
         F.col("modificationTime").alias("modified_at"),
-    ]
-    if with_head:
-        cols.append(F.substring("content", 1, HEAD_BYTES).alias("head"))
-    return files.select(*cols)
+    )

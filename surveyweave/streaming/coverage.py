@@ -75,13 +75,13 @@ def covered_rounds_stream(stream: DataFrame, country_codes: DataFrame, rounds: D
         ov = overrides.select(
             F.col("ISO").alias("_o_iso"), F.col("year").alias("_o_year"), F.col("SurveyYearLabel").alias("_o_label")
         ).distinct()
-        cov = cov.join(F.broadcast(ov), (cov["ISO"] == ov["_o_iso"]) & (cov["year"] == ov["_o_year"]), "left")
+        cov = cov.join(ov, (cov["ISO"] == ov["_o_iso"]) & (cov["year"] == ov["_o_year"]), "left")
         cov = cov.select("ISO", F.coalesce(F.col("_o_label"), F.col("year")).alias("_label"))
     else:
         cov = cov.select("ISO", F.col("year").alias("_label"))
     r = rounds.select(*ROUND_COLUMNS)
     matched = cov.join(
-        F.broadcast(r), (cov["_label"] == r["SurveyYearLabel"]) & cov["ISO"].eqNullSafe(r["ISO3_CountryCode"]), "inner"
+        r, (cov["_label"] == r["SurveyYearLabel"]) & cov["ISO"].eqNullSafe(r["ISO3_CountryCode"]), "inner"
     )
     return matched.select(*ROUND_COLUMNS).dropDuplicates()
 

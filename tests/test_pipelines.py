@@ -26,13 +26,46 @@ def test_end_to_end_rerun_changes_nothing(spark, small_root):
     first = _rows(ing.ingest_end_to_end(plan, store))
     results, book = _rows(store.read_results()), _rows(store.codebook.read())
     assert first == results
-    done = {r.FolderName for r in store.done_folders().collect()}
-    # Only folders that are not done (a file still fails) are linked again, to identical rows.
-    again = ing.ingest_primary(plan, store)
-    assert not done & {r.FolderName for r in again.select("FolderName").distinct().collect()}
-    ing.ingest_fallback(plan, store)
+    writes = store.read_commits().select("write_id").distinct().count()
+    # The files have not changed, so nothing is linked again.
+    assert ing.ingest_end_to_end(plan, store).isEmpty()
+    assert store.read_commits().select("write_id").distinct().count() == writes
     assert _rows(store.read_results()) == results
     assert _rows(store.codebook.read()) == book
+    # A plan made now skips every folder that has a result.
+    actions = {r.FolderName: r.action for r in jobs.resume_ingest(spark, small_root, store.root).collect()}
+    finished = {r.FolderName for r in store.latest_commits().collect()}
+    assert finished and all(actions[f] == "skip" for f in finished & actions.keys())
+
+
+def test_folders_keep_their_stata_rows_when_the_retry_has_none(spark, small_root):
+    """Readable SAS files without any decoded row must not hide or replace what Stata files gave."""
+    tables = SurveyTables(spark, small_root)
+    plan = SurveyPlan(tables)
+    retried = plan.retry.select("FolderName").distinct()
+    plan.module_rows = plan.module_rows.where(~F.lower("source_file").endswith(".sas7bdat"))
+    store = ing.IngestStore(spark, new_run_dir(spark, "test-ingest"))
+    before = _rows(ing.ingest_primary(plan, store))
+    assert ing.ingest_fallback(plan, store).isEmpty()
+    assert _rows(store.read_results()) == before
+    failing = {r.FolderName for r in store.read_table("failed_surveys").collect()}
+    assert failing == {r.FolderName for r in retried.collect()}
+
+
+def test_an_empty_retry_list_replaces_an_earlier_one(spark, small_root):
+    plan = SurveyPlan(SurveyTables(spark, small_root))
+    store = ing.IngestStore(spark, new_run_dir(spark, "test-ingest"))
+    store.write_table(plan.retry, "retry_manifest")
+    assert not store.read_table("retry_manifest").isEmpty()
+    store.write_table(plan.retry.limit(0), "retry_manifest")
+    assert ing.ingest_fallback(plan, store).isEmpty()
+    assert store.read_table("failed_surveys") is None
+
+
+def test_variables_limit_the_linked_columns(spark, small_root):
+    plan = SurveyPlan(SurveyTables(spark, small_root), variables=("hv001", "v155"))
+    row = plan.read_modules().agg(F.count("V155"), F.count("V108"), F.count("V005")).first()
+    assert row[0] > 0 and row[1] == row[2] == 0
 
 
 def test_each_folder_comes_from_one_format(spark, small_root):
@@ -46,16 +79,6 @@ def test_each_folder_comes_from_one_format(spark, small_root):
     assert formats.count() == formats.select("FolderName").distinct().count()
 
 
-def test_retry_list_written_every_run(spark, small_root):
-    plan = SurveyPlan(SurveyTables(spark, small_root))
-    store = ing.IngestStore(spark, new_run_dir(spark, "test-ingest"))
-    ing.ingest_primary(plan, store)
-    ing.ingest_primary(plan, store)
-    assert _rows(store.read_table("retry_manifest")) == _rows(plan.retry)
-    versions = spark.read.parquet(store.table("retry_manifest")).select("write_id").distinct().count()
-    assert versions == 2
-
-
 def test_a_failed_write_stays_invisible(spark, small_root):
     plan = SurveyPlan(SurveyTables(spark, small_root))
     store = ing.IngestStore(spark, new_run_dir(spark, "test-ingest"))
@@ -95,7 +118,7 @@ def test_stream_gap_rounds_equal_batch_gaps(spark, small_root, tmp_path):
 def test_odd_tables_run(spark):
     root = data_dir("sf0.001").replace("sf0.001", "odd")
     for name in ("build_manifest", "read_modules", "link_modules", "validate_submissions", "module_key_duplicates"):
-        assert getattr(jobs, name)(spark, root).count() >= 0
+        assert not getattr(jobs, name)(spark, root).isEmpty(), name
 
 
 def test_export_tables_round_trip(spark):

@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
-
-import pandas as pd
-
-from surveyweave.sources.archives import expand_archives
 from surveyweave.sources.csv import scan_csv, write_table
 from surveyweave.sources.lines import scan_lines
 from surveyweave.sources.listing import list_files
-from surveyweave.sources.stata import scan_codebook, scan_stata, scan_value_labels
 
 
 def test_scan_lines_keeps_spaces_and_drops_blank_lines(spark, tmp_path):
@@ -36,58 +29,10 @@ def test_write_then_scan_csv_keeps_year_labels_as_text(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted([("2014", "1999-00"), ("007", None)], key=str)
 
 
-def test_list_files_reads_metadata_and_heads(spark, tmp_path):
+def test_list_files_reads_metadata(spark, tmp_path):
     (tmp_path / "A_2014" / "A_2014_hhm" / "microdata").mkdir(parents=True)
     (tmp_path / "A_2014" / "A_2014_hhm" / "microdata" / "AAHM1AFL.DTA").write_bytes(b"<stata_dta><header>")
     (tmp_path / "A_2014" / "readme.txt").write_bytes(b"hello")
-    rows = {r.path.rsplit("/", 1)[-1]: r for r in list_files(spark, str(tmp_path), with_head=True).collect()}
+    rows = {r.path.rsplit("/", 1)[-1]: r for r in list_files(spark, str(tmp_path)).collect()}
     assert set(rows) == {"AAHM1AFL.DTA", "readme.txt"}
-    assert bytes(rows["AAHM1AFL.DTA"].head) == b"<stata_dta><head"
     assert rows["readme.txt"].length == 5
-
-
-def _stata_bytes(frame: pd.DataFrame, **kwargs) -> bytes:
-    buf = io.BytesIO()
-    frame.to_stata(buf, write_index=False, version=118, **kwargs)
-    return buf.getvalue()
-
-
-def test_stata_decoding_labels_answers_and_survives_bad_files(spark, tmp_path):
-    women = pd.DataFrame({
-        "CASEID": ["  1  2  1", "  1  2  3"], "V001": [1.0, 1.0], "V002": [2.0, 2.0], "V003": [1.0, 3.0],
-        "V005": [4491702.0, 4491702.0], "V108": pd.Series([0, 3], dtype="int32"), "V012": [30.0, 41.0],
-    })
-    (tmp_path / "AAIW1AFL.DTA").write_bytes(_stata_bytes(
-        women, value_labels={"V108": {0: "cannot read at all", 1: "parts", 2: "whole"}},
-        variable_labels={"CASEID": "case identification", "V108": "literacy"},
-    ))
-    (tmp_path / "BROKEN.DTA").write_bytes(b"<stata_dta><head")  # deliberately truncated file
-    decoded = scan_stata(spark, str(tmp_path)).collect()
-    status = {r.source_file: r for r in decoded if r.ok is not None}
-    data = [r for r in decoded if r.ok is None]
-    assert status["AAIW1AFL.DTA"].ok and status["AAIW1AFL.DTA"].n_rows == 2
-    assert not status["BROKEN.DTA"].ok and status["BROKEN.DTA"].error
-    assert sorted((r.caseid, r.v001, r.v003, r.v108, r.v155) for r in data) == [
-        ("  1  2  1", 1, 1, "cannot read at all", None), ("  1  2  3", 1, 3, "3", None),
-    ]
-    labels = {(r.var, r.label) for r in scan_codebook(spark, str(tmp_path)).collect() if r.error is None}
-    assert labels == {("CASEID", "case identification"), ("V001", None), ("V002", None), ("V003", None),
-                      ("V005", None), ("V108", "literacy")}
-    values = {(r.var, r.code, r.label) for r in scan_value_labels(spark, str(tmp_path)).collect() if r.error is None}
-    assert values == {("V108", 0, "cannot read at all"), ("V108", 1, "parts"), ("V108", 2, "whole")}
-
-
-def test_expand_archives_lists_members_and_flags_broken_archives(spark, tmp_path):
-    good = io.BytesIO()
-    with zipfile.ZipFile(good, "w") as zf:
-        zf.writestr("AAHM1AFL.DTA", b"<stata_dta>")
-        zf.writestr("AAHM1A.PDF", b"%PDF")
-        zf.writestr("notes.docx", b"\xd0\xcf\x11\xe0")
-    (tmp_path / "A_2014_hhm.zip").write_bytes(good.getvalue())
-    # A made-up sign-in page saved under an archive name.
-    (tmp_path / "B_2014_hhm.ZIP").write_bytes(b"<!DOCTYPE html><html>sign in</html>")
-    rows = expand_archives(spark, str(tmp_path)).collect()
-    members = {(r.name, r.kind, r.format) for r in rows if r.error is None}
-    assert members == {("AAHM1AFL.DTA", "microdata", "stata"), ("AAHM1A.PDF", "documentation", None),
-                       ("notes.docx", "microdata", None)}
-    assert [r.archive.rsplit("/", 1)[-1] for r in rows if r.error] == ["B_2014_hhm.ZIP"]

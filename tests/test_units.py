@@ -67,6 +67,12 @@ def test_year_spans(spark, label, start, end):
     assert (row["s"], row["e"]) == (start, end)
 
 
+@pytest.mark.parametrize("label", ["2014\n", "2008-09\n", "2016-2017\n"])
+def test_a_line_end_is_no_part_of_a_year(spark, label):
+    start, end = year_span(F.lit(label))
+    assert tuple(spark.range(1).select(start, end).first()) == (None, None)
+
+
 def test_link_parsing_and_rejects_partition_non_blank_lines(spark):
     urls = [
         "https://dl.example.net/get?surv_id=12&Filename=ABHM1DT.zip&x=1",
@@ -137,13 +143,20 @@ def test_link_modules_equals_brute_force(spark, seed, hot_rows):
     assert Counter(tuple(r) for r in linked.collect()) == _brute_force_link(rows)
 
 
-def test_link_modules_hot_keys_joined_by_shuffle(spark, monkeypatch):
-    import surveyweave.operators.link as link
-
-    monkeypatch.setattr(link, "HOT_BROADCAST_ROWS", 0)
-    rows = _module_rows(random.Random(5))
-    linked = link.link_modules(spark.createDataFrame(rows, READ_SCHEMA), hot_rows=2)
-    assert Counter(tuple(r) for r in linked.collect()) == _brute_force_link(rows)
+def test_a_hot_key_is_split_by_its_output(spark):
+    """400 household and 300 women's rows of one person make 120,000 rows, in several tasks."""
+    key = ("S1", "F", "stata")
+    rows = [(*key, HOUSEHOLD, "h", 1, 1, 1, f"h{i % 100}", None, None, i % 100, *[None] * 8) for i in range(400)]
+    rows += [(*key, WOMEN, "w", 1, 1, 1, None, f"w{i}", None, None, i, *[None] * 7) for i in range(300)]
+    linked = link_modules(spark.createDataFrame(rows, READ_SCHEMA), hot_rows=10_000)
+    pairs = linked.groupBy("HHID", "CASEID").count()
+    assert pairs.where("count = 4").count() == pairs.count() == 100 * 300
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = link_modules(spark.createDataFrame(rows, READ_SCHEMA), hot_rows=10_000)
+        assert tasks.groupBy(F.spark_partition_id()).count().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_link_modules_ignores_module_order(spark):
@@ -162,10 +175,21 @@ def test_codebook_store_merge_is_idempotent_and_versioned(spark):
     second = spark.createDataFrame([("v108", "Literacy ", "S1", WOMEN, "AAA", "2014")], schema)
     assert store.merge(first).count() == 2
     assert store.merge(first).count() == 2
-    assert store.latest_version() == 1
+    assert store.table.versions().count() == 1
     assert store.merge(second).count() == 3
     assert store.merge(first.unionByName(second)).count() == 3
-    assert store.latest_version() == 2
+    assert store.table.versions().count() == 2
+
+
+def test_codebook_store_survives_an_empty_first_merge_and_a_dead_write(spark):
+    path = new_run_dir(spark, "test-codebook")
+    schema = ", ".join(f"{c} string" for c in CODEBOOK_COLUMNS)
+    store = CodebookStore(spark, path)
+    assert store.merge(spark.createDataFrame([], schema)).count() == 0
+    row = spark.createDataFrame([("v108", "literacy", "S1", WOMEN, "AAA", "2014")], schema)
+    row.write.parquet(f"{path}/data/left-by-a-dead-job")
+    assert store.read().count() == 0
+    assert store.merge(row).count() == 1
 
 
 def test_csv_export_round_trip_keeps_nulls_empties_and_text(spark):
