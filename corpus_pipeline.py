@@ -18,34 +18,46 @@ from surveyweave.llm.secrets import find_secrets, redact
 from surveyweave.llm.storage import stored
 
 
-def _measured(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns of ``like``, with ``n_chars`` of the text as it is now."""
-    return docs.withColumn("n_chars", F.length("text").cast(like.schema["n_chars"].dataType)).select(like.columns)
+OWN = ["doc_id", "text", "lang", "source"]  # the columns that stages work on
+
+
+def _open(docs: DataFrame) -> DataFrame:
+    """The columns that stages work on; all others wait in one, where their names clash with nothing."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in OWN]
+    return docs.select(*OWN, F.struct(F.lit(0).alias("_"), *rest).alias("_rest"))
+
+
+def _close(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` again, with ``n_chars`` of the text as it is now."""
+    length = F.length("text").cast(like.schema["n_chars"].dataType)
+    return rows.select(
+        *(F.col(c) if c in OWN else (length if c == "n_chars" else F.col("_rest")[c]).alias(c) for c in like.columns)
+    )
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     key = ["doc_id", "_hash", "lang", "source"]
-    docs = docs.withColumn("_hash", F.xxhash64("text"))
-    rejected = rate_documents(docs, key).where(~F.col("kept")).select(*(F.col(c).alias(f"_{c}_") for c in key))
+    rows = _open(docs).withColumn("_hash", F.xxhash64("text"))
+    rejected = rate_documents(rows, key).where(~F.col("kept")).select(*(F.col(c).alias(f"_{c}_") for c in key))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}_")) for c in key]
-    return docs.join(stored(rejected.distinct(), "rejected"), same, "left_anti").drop("_hash")
+    return _close(rows.join(stored(rejected.distinct(), "rejected"), same, "left_anti"), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take repeated passages out of texts; a document of which nothing is left goes."""
-    cleaned = remove_repeated_lines(docs)
-    return _measured(cleaned.where((F.col("n_removed_lines") == 0) | (F.trim("text") != "")), docs)
+    cleaned = remove_repeated_lines(_open(docs))
+    return _close(cleaned.where((F.col("n_removed_lines") == 0) | (F.trim("text") != "")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group, on five-word shingles."""
-    return keep_one_of_each(docs)
+    return _close(keep_one_of_each(_open(docs)), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in texts by a mark."""
-    return _measured(redact(find_secrets(docs)), docs)
+    return _close(redact(find_secrets(_open(docs))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
