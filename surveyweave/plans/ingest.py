@@ -186,8 +186,8 @@ def ingest_fallback(plan: SurveyPlan, store: IngestStore, hot_rows: int | None =
     _run(plan, store, SAS, run_id, hot_rows)
     store.codebook.merge(plan.codebook((SAS,), retried))
     store.write_table(_still_failing(plan, store, retried), "failed_surveys")
-    latest = store.read_results(run_id)
-    return latest.join(store.latest_commits().where(F.col("format") == SAS), "FolderName", "left_semi")
+    repaired = store.latest_commits().where(F.col("format") == SAS)
+    return store.read_results(run_id).join(repaired, "FolderName", "left_semi").select(*LINKED_COLUMNS)
 
 
 def ingest_end_to_end(plan: SurveyPlan, store: IngestStore, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
