@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveyweave.llm.storage import stored
+
 BLOCK = 1024  # lengths per block: sums run inside blocks first, then over the blocks' totals
 
 
@@ -24,7 +26,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     what remains when every document is cut at the limit, ``tokens_within`` is what documents within
     it hold, and ``quantile`` is the share of documents within it. An empty table gives no rows.
     """
-    rows = histogram.withColumn("_block", F.floor(F.col("n_tokens") / BLOCK)).withColumn(
+    # Written once: both the lengths and their blocks are read from it, and encoding is costly.
+    rows = stored(histogram, "length-histogram").withColumn("_block", F.floor(F.col("n_tokens") / BLOCK)).withColumn(
         "_tokens", F.col("n_tokens") * F.col("n_docs")
     )
     longer = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
