@@ -10,17 +10,18 @@ from __future__ import annotations
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from surveyweave.constants import SAS, STATA
+from surveyweave.constants import HOUSEHOLD, MEN, SAS, STATA, WOMEN
 from surveyweave.operators import catalogue as cat
 from surveyweave.operators import codebook as cb
 from surveyweave.operators import coverage as cov
 from surveyweave.operators import files as fl
 from surveyweave.operators import modules as mod
 from surveyweave.operators import reconcile as rec
+from surveyweave.operators import reports
 from surveyweave.operators.joins import save_table
 from surveyweave.operators.link import link_modules as _link_modules
-from surveyweave.operators.reports import literacy_by_survey as _literacy_by_survey
 from surveyweave.plans import ingest as ing
 from surveyweave.plans.survey import SurveyPlan
 from surveyweave.session import apply_recommended_conf, new_run_dir
@@ -202,6 +203,12 @@ def review_sheet(spark: SparkSession, root: str) -> DataFrame:
     return save_table(sheet, "review-sheet")
 
 
+def missed_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Rounds planned for download that a submission's note names after all."""
+    p = _plan(spark, root)
+    return rec.missed_citations(p.gaps, p.manifest, p.t.submissions, p.t.country_codes, p.aliases)
+
+
 # -- download tree ------------------------------------------------------------------------------
 
 def list_survey_files(spark: SparkSession, root: str) -> DataFrame:
@@ -333,6 +340,23 @@ def link_modules(spark: SparkSession, root: str) -> DataFrame:
     return _link_modules(_plan(spark, root).read_modules((STATA,)))
 
 
+# Household context, age, schooling and literacy.
+DEMOGRAPHIC_VARIABLES = (
+    "hv104", "hv105", "hv106", "hv270", "v012", "v133", "v155", "mv012", "mv133", "mv155",
+)
+
+
+def link_selected_variables(spark: SparkSession, root: str,
+                            variables: tuple[str, ...] = DEMOGRAPHIC_VARIABLES) -> DataFrame:
+    """Person rows as of ``link_modules``, with the listed variables in place of the default ones."""
+    p = _plan(spark, root)
+    tables = {HOUSEHOLD: p.t.household_members, WOMEN: p.t.women_records, MEN: p.t.men_records}
+    payloads = mod.selected_payloads(tables, variables)
+    rows = mod.stamp_provenance(mod.selected_rows(tables, p.t.value_labels, payloads), p.decodable((STATA,)))
+    columns = ("SURVEY", "HV001", "HV002", "HVIDX", "FolderName", *(c for names in payloads.values() for c in names))
+    return _link_modules(rows, payloads=payloads, columns=columns)
+
+
 def link_surveys(spark: SparkSession, root: str) -> DataFrame:
     """Person rows of pending, linkable Stata folders; the status of all files and the codebook rows of
     readable ones are saved beside them."""
@@ -409,17 +433,36 @@ def write_per_survey(spark: SparkSession, root: str) -> DataFrame:
 def literacy_by_survey(spark: SparkSession, root: str) -> DataFrame:
     """Weighted literate share per survey and sex over the respondents of the final linked table."""
     p = _plan(spark, root)
-    return _literacy_by_survey(p.t.women_records, p.t.men_records, p.decodable(), p.final_formats())
+    return reports.literacy_by_survey(p.t.women_records, p.t.men_records, p.decodable(), p.final_formats())
 
 
 def literacy_by_residence(spark: SparkSession, root: str) -> DataFrame:
     """Weighted literate share per survey, sex and urban/rural residence, same respondents as above."""
     p = _plan(spark, root)
-    return _literacy_by_survey(
+    return reports.literacy_by_survey(
         p.t.women_records, p.t.men_records, p.decodable(), p.final_formats(), by_residence=True
     )
 
 
+def literacy_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Change in the literate share between successive surveys of a country, with standard errors."""
+    p = _plan(spark, root)
+    surveys = p.resolved_files.where("matched").groupBy(F.col("SurveyId").alias("SURVEY")).agg(
+        F.min("ISO3_CountryCode").alias("ISO"), F.min("SurveyYearLabel").alias("label")
+    )
+    files = reports.final_files(p.decodable(), p.final_formats())
+    return reports.literacy_trend(p.t.women_records, p.t.men_records, save_table(files, "final-files"), surveys)
+
+
+def pooled_respondents(spark: SparkSession, root: str) -> DataFrame:
+    """Every respondent of the finished surveys with literacy category and household context."""
+    p = _plan(spark, root)
+    formats = save_table(p.final_formats(), "final-formats")
+    return reports.pooled_respondents(
+        p.t.household_members, p.t.women_records, p.t.men_records, p.decodable(), formats
+    )
+
+
 # -- exports and streams ------------------------------------------------------------------------
 
 def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:

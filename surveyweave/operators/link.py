@@ -64,9 +64,9 @@ def _decode(df: DataFrame) -> DataFrame:
     return df.withColumns(dec)
 
 
-def _module_sides(read: DataFrame) -> dict[str, DataFrame]:
+def _module_sides(read: DataFrame, payloads: dict[str, tuple[str, ...]]) -> dict[str, DataFrame]:
     """Per-module rows with encoded keys."""
-    return {m: _encode(read.where(F.col("module") == m).select(*KEY, *payload)) for m, payload in MODULE_PAYLOAD.items()}
+    return {m: _encode(read.where(F.col("module") == m).select(*KEY, *payload)) for m, payload in payloads.items()}
 
 
 def _key_counts(sides: dict[str, DataFrame]) -> DataFrame:
@@ -80,10 +80,6 @@ def _key_counts(sides: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    return _decode(df).select(*LINKED_COLUMNS)
-
-
 def _chain(driver: DataFrame, sides: list[DataFrame], on: list[str]) -> DataFrame:
     out = driver
     for side in sides:
@@ -100,12 +96,18 @@ def _salted(side: DataFrame, hot: DataFrame) -> DataFrame:
     )
 
 
-def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
+                 payloads: dict[str, tuple[str, ...]] = MODULE_PAYLOAD,
+                 columns: tuple[str, ...] = LINKED_COLUMNS) -> DataFrame:
     """Person rows of module rows of one format (the output of ``read_modules``); see module doc.
 
-    ``hot_rows`` None disables hot-key splitting.
+    ``hot_rows`` None disables hot-key splitting. ``payloads`` names the columns that each module
+    contributes, ``columns`` those of the result.
     """
-    sides = _module_sides(read)
+    def _finish(df: DataFrame) -> DataFrame:
+        return _decode(df).select(*columns)
+
+    sides = _module_sides(read, payloads)
     keys = read.select(*KEY).transform(_encode).select(*JOIN_KEY).distinct()
     if hot_rows is None:
         return _finish(_chain(keys, list(sides.values()), JOIN_KEY))

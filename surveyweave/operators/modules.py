@@ -8,6 +8,9 @@ one task before map-side combining.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ KEYED_COLUMNS = (
     "module", "source_file", "HV001", "HV002", "HVIDX", "HHID", "CASEID", "MCASEID", "HV005", "V005", "MV005",
 )
 LABELLED_COLUMNS = ("module", "source_file", "HV001", "HV002", "HVIDX") + WOMEN_ANSWERS + MEN_ANSWERS
+# Variables read as label text when a user picks the columns of linked rows: answers and the member's sex.
+LABELLED_VARIABLES = WOMEN_ANSWERS + MEN_ANSWERS + ("HV104",)
 READ_COLUMNS = ("SURVEY", "FolderName", "format", "module", "source_file") + MODULE_ROW_COLUMNS
 
 _TYPES = {
@@ -64,13 +69,13 @@ def harmonize_keys(household: DataFrame, women: DataFrame, men: DataFrame) -> Da
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def answer_label_maps(value_labels: DataFrame) -> DataFrame:
-    """Per source file, one code->label map per answer variable (``_map_V108`` ...).
+def answer_label_maps(value_labels: DataFrame, variables: tuple[str, ...] = WOMEN_ANSWERS + MEN_ANSWERS) -> DataFrame:
+    """Per source file, one code->label map per variable (``_map_V108`` ...), by default the answers.
 
     A file's labels are few (tens of codes), so each map is a small, bounded collect; variables are
     matched ignoring case, and repeated (file, var, code) entries keep the least label.
     """
-    answers = [a.lower() for a in WOMEN_ANSWERS + MEN_ANSWERS]
+    answers = [a.lower() for a in variables]
     vl = (
         value_labels.withColumn("_var", F.lower("var"))
         .where(F.col("_var").isin(*answers))
@@ -81,7 +86,7 @@ def answer_label_maps(value_labels: DataFrame) -> DataFrame:
         F.map_from_entries(
             F.collect_list(F.when(F.col("_var") == a.lower(), F.struct("code", "label")))
         ).alias(f"_map_{a}")
-        for a in WOMEN_ANSWERS + MEN_ANSWERS
+        for a in variables
     ]
     return vl.groupBy(F.col("source_file").alias("_lbl_file")).agg(*aggs)
 
@@ -133,10 +138,43 @@ def read_modules(rows: DataFrame, files: DataFrame) -> DataFrame:
     any other file are dropped here. The file table is saved, so the planner knows its size and
     broadcasts it where it is small; the module rows then never shuffle.
     """
+    return stamp_provenance(rows, files).select(*READ_COLUMNS)
+
+
+def stamp_provenance(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of the given files with their file's ``SURVEY``, ``FolderName`` and ``format``."""
     dim = files.select(
         F.col("name").alias("_file"), F.col("SurveyId").alias("SURVEY"), "FolderName", "format",
     )
-    return rows.join(dim, rows["source_file"] == dim["_file"], "inner").select(*READ_COLUMNS)
+    return rows.join(dim, rows["source_file"] == dim["_file"], "inner").drop("_file")
+
+
+def selected_payloads(tables: dict[str, DataFrame], variables: Iterable[str]) -> dict[str, tuple[str, ...]]:
+    """The columns of each module among ``variables``, upper-case and in table order.
+
+    Case, order and repetition of ``variables`` don't matter; names that no module has, and the
+    person key's own names, are passed over.
+    """
+    wanted = {v.upper() for v in variables} - {"SOURCE_FILE", "HV001", "HV002", "HVIDX"}
+    return {m: tuple(c.upper() for c in df.columns if c.upper() in wanted) for m, df in tables.items()}
+
+
+def selected_rows(tables: dict[str, DataFrame], value_labels: DataFrame, payloads: dict[str, tuple[str, ...]],
+                  labelled: tuple[str, ...] = LABELLED_VARIABLES) -> DataFrame:
+    """Module rows with the person key and the columns of ``payloads`` (see ``selected_payloads``).
+
+    ``labelled`` variables hold their own file's label text, or the code as text where it has none.
+    """
+    texts = tuple(c for payload in payloads.values() for c in payload if c in labelled)
+    maps = answer_label_maps(value_labels, texts) if texts else None
+    parts = []
+    for module, df in tables.items():
+        if any(c in texts for c in payloads[module]):
+            df = df.join(maps, df["source_file"] == maps["_lbl_file"], "left")
+        keys = [F.col(_KEY_SOURCES[module][k]).alias(k) for k in ("HV001", "HV002", "HVIDX")]
+        values = [(_labelled(c.lower(), c) if c in texts else F.col(c)).alias(c) for c in payloads[module]]
+        parts.append(df.select(F.lit(module).alias("module"), "source_file", *keys, *values))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def module_key_nulls(keyed: DataFrame) -> DataFrame:

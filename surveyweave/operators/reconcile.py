@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyweave.constants import MODULE_SUFFIXES
@@ -231,6 +231,38 @@ def gaps_without_iso(gaps: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _plain(text: Column) -> Column:
+    """Lower case, with single spaces between words and none around them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
+def missed_citations(gaps: DataFrame, manifest: DataFrame, submissions: DataFrame, country_codes: DataFrame,
+                     aliases: dict[str, str]) -> DataFrame:
+    """Gap rounds that some note does name, though citation parsing missed or misread it.
+
+    A note names a round when it starts with a name of the country, 'DHS' and the round's label,
+    whatever the case and spacing. Notes are reduced to (name, label) first and meet the rounds in
+    equi-joins. Each round comes with the submissions that name it and the files planned for it.
+    """
+    key = ["SurveyYearLabel", "ISO3_CountryCode"]
+    names = country_codes.select(F.col("COUNTRY_ID").alias("ISO3_CountryCode"), F.col("COUNTRY_NAME_EN").alias("_n"))
+    also = F.array(*(F.when(F.col("_n") == name, alias) for alias, name in aliases.items()))
+    names = names.select(
+        "ISO3_CountryCode", F.explode(F.array_compact(F.concat(F.array("_n"), also))).alias("_n")
+    ).select("ISO3_CountryCode", _plain(F.col("_n")).alias("_name")).distinct()
+    pattern = r"(?s)^(.*?) dhs ([0-9-]*[0-9])"
+    note = _plain(F.col("NOTE"))
+    named = submissions.where(F.col("NOTE").isNotNull()).select(
+        "submission_id", F.regexp_extract(note, pattern, 1).alias("_name"),
+        F.regexp_extract(note, pattern, 2).alias("SurveyYearLabel"),
+    ).where(F.col("SurveyYearLabel") != "")
+    counts = named.join(names, "_name").groupBy(*key).agg(F.count_distinct("submission_id").alias("n_submissions"))
+    files = manifest.groupBy(*key).agg(F.count("*").alias("n_files"))
+    return gaps.join(counts, key).join(files, key, "left").select(
+        *ROUND_COLUMNS, "n_submissions", F.coalesce("n_files", F.lit(0).cast("bigint")).alias("n_files")
+    )
+
+
 def review_sheet(reconciliation: DataFrame, suggestions: DataFrame, overrides: DataFrame) -> DataFrame:
     """One-sided reconciliation rows for a person to review, with the rule's suggestion and any override."""
     one_sided = reconciliation.where(F.col("year").isNull() != F.col("SurveyYearLabel").isNull())
