@@ -112,7 +112,8 @@ def _grouped(points: DataFrame) -> DataFrame:
         .otherwise("all")
         .alias("group_key"),
     )
-    return points.join(keys, ["_lang", "_source"]).drop("_lang", "_source")
+    # Written, so that the planner knows their size: few groups travel to the documents, not the reverse.
+    return points.join(stored(keys, "quality-groups"), ["_lang", "_source"]).drop("_lang", "_source")
 
 
 def robust_distances(points: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def robust_distances(points: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         rated = _with_distance(points, estimates)
         limits = rated.groupBy("group_key").agg(F.percentile_approx("distance", SHARE, 10_000).alias("limit"))
-        nearest = rated.join(limits, "group_key").where(F.col("distance") <= F.col("limit"))
+        nearest = rated.join(stored(limits, "quality-limits"), "group_key").where(F.col("distance") <= F.col("limit"))
         estimates = _estimates(nearest, scale)
     return _with_distance(points, estimates)
 
