@@ -34,6 +34,14 @@ class Rule:
     flags: int = re.ASCII
 
 
+_FILL = r"""[\s\\"'>|#*,;]"""  # between the lines of a key: also quotes, comment marks, written-out line ends
+# The key up to its END line; where that is missing, all base64 lines and the shorter one that ends them.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    rf"(?:{_FILL}*+(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]++)*+"
+    r"""(?:(?:[A-Za-z0-9+/=\s\\"'>|#*,;]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"""
+    rf"|(?:{_FILL}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{_FILL}++[A-Za-z0-9+/=]++(?=[\x20\t]*(?:[\r\n\\\"']|$)))?)?"
+)
 RULES = (
     Rule(
         "assign",
@@ -42,7 +50,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{32,}"),  # a whole run, as the match is greedy
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("repository", r"gh[opsur]_[A-Za-z0-9]{36}"),
     Rule("chat", r"xox[abprs]-[0-9A-Za-z-]{20,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
