@@ -101,16 +101,23 @@ def _with_distance(points: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _grouped(points: DataFrame) -> DataFrame:
-    """Give each document the key of the narrowest group that is large enough."""
+    """Give each document the key of the narrowest group that is large enough, as ``group_key``.
+
+    ``member_of`` has the keys of all groups whose estimates the document takes part in.
+    """
     sizes = points.groupBy("_lang", "_source").agg(F.count("*").alias("_n"))
     by_lang = sizes.groupBy("_lang").agg(F.sum("_n").alias("_m"))
+    own, lang = F.to_json(F.struct("_lang", "_source")), F.to_json(F.struct("_lang"))
     keys = sizes.join(by_lang, "_lang").select(
         "_lang",
         "_source",
-        F.when(F.col("_n") >= SMALL_GROUP, F.to_json(F.struct("_lang", "_source")))
-        .when(F.col("_m") >= SMALL_GROUP, F.to_json(F.struct("_lang")))
-        .otherwise("all")
-        .alias("group_key"),
+        F.when(F.col("_n") >= SMALL_GROUP, own).when(F.col("_m") >= SMALL_GROUP, lang).otherwise("all").alias("group_key"),
+        F.array(own, lang, F.lit("all")).alias("_within"),
+    )
+    keys = stored(keys, "quality-sources")
+    used = keys.agg(F.collect_set("group_key").alias("_used"))
+    keys = keys.crossJoin(F.broadcast(used)).select(
+        "_lang", "_source", "group_key", F.array_intersect("_within", "_used").alias("member_of")
     )
     # Written, so that the planner knows their size: few groups travel to the documents, not the reverse.
     return points.join(stored(keys, "quality-groups"), ["_lang", "_source"]).drop("_lang", "_source")
@@ -119,13 +126,14 @@ def _grouped(points: DataFrame) -> DataFrame:
 def robust_distances(points: DataFrame) -> DataFrame:
     """Add ``distance``, the squared robust Mahalanobis distance of each row to its ``group_key``.
 
-    The rows need the columns of ``TOLERANCES``. Each step reads all rows; only one centre and one
+    The rows need the columns of ``TOLERANCES``, and in ``member_of`` the groups they count in. Each step reads all rows; only one centre and one
     matrix per group pass between steps.
     """
-    estimates = _estimates(points, 1.0)
+    members = points.select(F.explode("member_of").alias("group_key"), *TOLERANCES)
+    estimates = _estimates(members, 1.0)
     scale = _consistency()
     for _ in range(STEPS):
-        rated = _with_distance(points, estimates)
+        rated = _with_distance(members, estimates)
         limits = rated.groupBy("group_key").agg(F.percentile_approx("distance", SHARE, 10_000).alias("limit"))
         nearest = rated.join(stored(limits, "quality-limits"), "group_key").where(F.col("distance") <= F.col("limit"))
         estimates = _estimates(nearest, scale)
@@ -152,7 +160,7 @@ def rate_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
         text_statistics(rows, ["_keep", "_lang", "_source"]).withColumn("base_failed", failed), "quality-counts"
     )
     points = counted.where(~F.col("base_failed")).withColumns(_vector())
-    rated = robust_distances(_grouped(points)).drop("group_key", *TOLERANCES)
+    rated = robust_distances(_grouped(points)).drop("group_key", "member_of", *TOLERANCES)
     rejected = counted.where("base_failed").drop("_lang", "_source").withColumn("distance", F.lit(None).cast("double"))
     return (
         rated.unionByName(rejected)
