@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from surveyweave.llm.line_dedup import remove_repeated_lines
 from surveyweave.llm.near_duplicates import keep_one_of_each
-from surveyweave.llm.packing import pack_documents
+from surveyweave.llm.packing import pack_texts
 from surveyweave.llm.quality_rules import rate_documents
+from surveyweave.llm.queries import tokenizer_file
 from surveyweave.llm.secrets import find_secrets, redact
 from surveyweave.llm.storage import stored
 
@@ -61,8 +62,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack all documents into training sequences; a token is a byte, and each text has an end mark."""
-    return pack_documents(docs, F.octet_length(F.coalesce("text", F.lit(""))) + 1)
+    """Pack all documents into training sequences by their encoded length; each text has an end mark."""
+    return pack_texts(docs, tokenizer_file())
 
 
 STAGES = [

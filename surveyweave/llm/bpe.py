@@ -84,8 +84,7 @@ class Encoder:
                 self._pieces[piece] = found
         return found
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Token ids as little-endian 32-bit integers, and the decoded text."""
+    def _pieces_of(self, text: str) -> list[tuple[bytes, str]]:
         found: list[tuple[bytes, str]] = []
         for part in self._added.split(text) if "<" in text else (text,):
             if part in self.added:
@@ -96,8 +95,17 @@ class Encoder:
             if self._lower:  # each character by itself: a final sigma is like any other
                 part = part.replace("Σ", "σ").lower()
             found += map(self._piece, [part] if _SPLIT_ONLY.search(part) else part.split())
+        return found
+
+    def encode(self, text: str) -> tuple[bytes, str]:
+        """Token ids as little-endian 32-bit integers, and the decoded text."""
+        found = self._pieces_of(text)
         return b"".join(ids for ids, _ in found), " ".join(decoded for ids, decoded in found if ids)
 
+    def length(self, text: str) -> int:
+        """Number of tokens."""
+        return sum(len(ids) for ids, _ in self._pieces_of(text)) // 4
+
 
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:
@@ -138,7 +146,7 @@ def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
         for batch in batches:
-            lengths = [len(encoder.encode(text or "")[0]) // 4 for text in batch.column("text").to_pylist()]
+            lengths = [encoder.length(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64())], names=["doc_id", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -17,6 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveyweave.llm.bpe import token_lengths
+from surveyweave.llm.storage import stored
+
 LENGTHS = (2048, 4096, 8192, 16384)
 SEQUENCE_COST = 64  # fixed cost of any sequence, in tokens
 ATTENTION = 24_576  # sequence length at which attention costs as much as all the rest
@@ -59,6 +62,15 @@ def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> list[tuple[int
     return [(lengths[bisect_left(lengths, n)], own) for n, own in zip(used, members)]
 
 
+def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``pack_documents`` by the encoded length of each text, and one end mark after it.
+
+    ``tokenizer`` is the path of a tokenizer file that every machine can read.
+    """
+    lengths = stored(token_lengths(docs, tokenizer), "token-lengths")  # read several times, encoded once
+    return pack_documents(lengths, F.col("n_tokens") + 1)
+
+
 def pack_documents(docs: DataFrame, n_tokens: Column, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     """One row per sequence: its ``length``, the tokens ``used`` and its ``pieces`` in order.
 

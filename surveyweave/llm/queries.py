@@ -25,20 +25,19 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def tokenizer_file() -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names, on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document packed into training sequences; a token is a byte, and each text has an end mark."""
-    docs = _table(spark, folder, "documents")
-    return packing.pack_documents(docs, F.octet_length(F.coalesce("text", F.lit(""))) + 1)
+    """Every document packed into training sequences by its encoded length; each text has an end mark."""
+    return packing.pack_texts(_table(spark, folder, "documents"), tokenizer_file())
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact document and token totals for every context limit, over the encoded length of all documents."""
-    lengths = bpe.token_lengths(_table(spark, folder, "documents"), _tokenizer())
+    lengths = bpe.token_lengths(_table(spark, folder, "documents"), tokenizer_file())
     return length_histogram.context_limits(length_histogram.length_histogram(lengths))
 
 
@@ -76,7 +75,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the decoded text."""
-    return bpe.encode_documents(_table(spark, folder, "documents"), _tokenizer()).select(
+    return bpe.encode_documents(_table(spark, folder, "documents"), tokenizer_file()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
