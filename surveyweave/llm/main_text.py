@@ -2,7 +2,8 @@
 
 Every element that may belong to a template is hashed with all it contains. Elements that recur on
 many pages of a host are that site's template and go, as do elements whose tag or name gives away a
-menu, notice, advert or the like. What remains of the article is the page's text.
+menu, notice, advert or the like, unless they wrap the page's own text. What remains of the article is
+the page's text.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ NAMES = re.compile(
     r"subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 CONTENT = {"article", "main"}
+NEARLY_ALL = 9  # a wrapper with so many times the text outside of it holds nearly all of the page
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -42,42 +45,57 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 
 
 class _Element:
-    __slots__ = ("tag", "aside", "hidden", "content", "digest", "prose", "code")
+    __slots__ = ("tag", "name", "parent", "marked", "firm", "comments", "article", "aside", "hidden", "content", "digest", "prose", "code")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Element | None):
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         self.tag = tag
         self.hidden = tag in HIDDEN or bool(parent and parent.hidden)
-        self.content = (tag in CONTENT or attributes.get("role") == "main") or bool(parent and parent.content)
-        marked = tag in ASIDES or attributes.get("role") in ROLES or "hidden" in attributes
-        marked = marked or tag not in CONTENT | {"html", "body"} and bool(NAMES.search(names))
-        self.aside = marked or bool(parent and parent.aside)
+        self.parent, self.name = parent, (tag, *names.split()[:1])
+        self.comments = bool(COMMENTS.search(names))
+        self.article = tag in CONTENT or attributes.get("role") == "main"
+        self.content = self.article or bool(parent and parent.content)
+        self.firm = tag in ASIDES - {"form"} or attributes.get("role") in ROLES - {"form"} or "hidden" in attributes
+        self.marked = self.firm or tag == "form" or attributes.get("role") == "form"
+        self.marked = self.marked or tag not in CONTENT | {"html", "body"} and bool(NAMES.search(names))
+        self.aside = self.marked or bool(parent and parent.aside)
         self.digest = blake2b(f"<{tag} {names}>".encode("utf-8", "replace"), digest_size=8)
         self.prose = tag in PROSE or tag in CONTENT or tag in {"html", "body"}
         self.code: list[int] = []  # gets the hash when the element ends; blocks in it share the list
 
 
+    def around(self) -> Iterator[_Element]:
+        """This element and those that hold it, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
 class _Page(HTMLParser):
     """Collects text blocks with the removable elements around them, and all elements' hashes."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[_Element] = []
-        self.blocks: list[tuple[str, bool, bool, list[list[int]]]] = []
+        self.blocks: list[tuple[str, int, _Element | None, list[list[int]]]] = []
         self.hashes: set[int] = set()
         self.text: list[str] = []
+        self.linked = 0  # characters of the block that are in links
+        self.in_link = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        self.text = []
         if text:
             around = [e.code for e in self.open]
-            last = self.open[-1] if self.open else None
-            self.blocks.append((text, bool(last and last.content), bool(last and last.aside), around))
+            self.blocks.append((text, max(len(text) - self.linked, 0), self.open[-1] if self.open else None, around))
+        self.text, self.linked, self.in_link = [], 0, False
 
     def handle_starttag(self, tag, attributes):
         if tag not in INLINE:
             self.end_block()
+        elif tag == "a":
+            self.in_link = True
         if tag in EMPTY or tag in INLINE:
             return
         if self.open and self.open[-1].tag in CLOSED_BY.get(tag, ()):
@@ -92,6 +110,8 @@ class _Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if tag == "a":
+            self.in_link = False
         if tag in INLINE or not any(e.tag == tag for e in self.open):
             return
         self.end_block()
@@ -101,7 +121,7 @@ class _Page(HTMLParser):
             if self.open:
                 self.open[-1].digest.update(ended.digest.digest())
                 self.open[-1].prose |= ended.prose
-            if not ended.prose or ended.aside:  # what holds an article's own prose is never a template
+            if not ended.prose:  # what holds an article's own prose is never a template
                 ended.code.append(code)
                 self.hashes.add(code)
             if ended.tag == tag:
@@ -113,6 +133,33 @@ class _Page(HTMLParser):
             if self.open[-1].hidden:
                 return
         self.text.append(data)
+        self.linked += len(data) if self.in_link else 0
+
+
+def _wrappers(page: _Page) -> set[_Element]:
+    """Elements that go by a removable tag or name but hold the page's own text.
+
+    They are those around an article or main element with more text than all that stays otherwise, or
+    those that would take nearly all of the page's text with them. Comments never count, nor does text
+    in links. Elements of the same tag and first name as the innermost one are alike.
+    """
+    outside, held = 0, {}
+    for _, size, last, _ in page.blocks:
+        if not (last and last.aside):
+            outside += size
+            continue
+        unit = next(e for e in last.around() if e.marked or e.article)
+        held[unit] = held.get(unit, 0) + size
+    for unit, size in sorted(held.items(), key=lambda item: -item[1]):
+        marked = [e for e in unit.around() if e.marked]
+        if size <= outside:
+            break
+        if any(e.comments for e in marked):
+            continue
+        if unit.article or size > NEARLY_ALL * outside and not any(e.firm for e in marked):
+            alike = {e for other in held for e in other.around() if e.marked and len(e.name) > 1 and e.name == marked[0].name}
+            return alike.union(marked)
+    return set()
 
 
 def parse_page(html: str) -> tuple[list[int], list[tuple[str, list[int]]]]:
@@ -126,7 +173,12 @@ def parse_page(html: str) -> tuple[list[int], list[tuple[str, list[int]]]]:
     page.end_block()
     while page.open:
         page.handle_endtag(page.open[-1].tag)
-    kept = [(text, content, around) for text, content, aside, around in page.blocks if not aside]
+    wrappers = _wrappers(page)
+    kept = [
+        (text, bool(last and last.content), around)
+        for text, _, last, around in page.blocks
+        if not (last and last.aside) or wrappers and all(e in wrappers for e in last.around() if e.marked)
+    ]
     if any(content for _, content, _ in kept):
         kept = [block for block in kept if block[1]]
     return sorted(page.hashes), [(text, [h for code in around for h in code]) for text, _, around in kept]
