@@ -1,18 +1,26 @@
 """Removal of repeated passages by overlapping windows of three lines, in DataFrame operations only.
 
-Every three consecutive lines are hashed. A window that occurs more than once is kept where it occurs
-first, by document id and position; every later occurrence covers its three lines, covered lines are
-merged, and the text that remains is what lies between them.
+Lines also end where a sentence does, so that passages within a line are found. Every three
+consecutive lines are hashed. A window that occurs more than once is kept where it occurs first, by
+document id and position; every later occurrence covers its three lines, covered lines are merged,
+and the text that remains is what lies between them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyweave.llm.storage import stored
 
 WINDOW = 3
+# After a line break, and after the space behind a sentence; initials and the like end no sentence.
+_STARTS = r"""(?<=\n)|(?<=[\x20\t])(?=\S)(?<=[^\s.]{2}[.!?]["'”’)\]]?[\x20\t]{1,4})|(?<=[。！？])(?=[^\s”’」』）])"""
+
+
+def _lines(text: str) -> Column:
+    """The lines of a text column, each with the white space that ends it."""
+    return F.split(text, _STARTS)
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -20,7 +28,7 @@ def _windows(docs: DataFrame) -> DataFrame:
 
     A text of fewer than three lines is one window. Windows of blank lines are left out.
     """
-    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.trim(line)))
+    lines = F.transform(_lines("text"), lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n"))))
     blank = F.xxhash64(F.lit(""))
     hashed = docs.where(F.trim("text") != "").select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("h"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("h") - WINDOW, F.lit(0)))
@@ -62,24 +70,37 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``n_removed_lines`` is added. Rows that share id and text are one document: they stay alike, so
     none loses what it has in common with the others. A null or blank text stays as it is, a text whose
-    every line is repeated becomes empty. Lines are compared without surrounding spaces.
+    every line is repeated becomes empty. Lines, which also end with each sentence, are compared without
+    surrounding spaces. What stays keeps its line breaks and spaces.
     """
     found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "starts")
     joined = docs.join(
         found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left"
     )
-    lines = F.split("text", "\n")
-    # Kept lines lie between the end of one covered range and the start of the next.
-    edges = F.concat(F.array(F.lit(-WINDOW)), F.col("starts"), F.array(F.size(lines)))
-    gaps = F.zip_with(
-        F.slice(edges, 1, F.size("starts") + 1),
-        F.slice(edges, 2, F.size("starts") + 1),
-        lambda a, b: F.slice(lines, a + WINDOW + 1, F.greatest(b - a - WINDOW, F.lit(0))),
+    lines, starts = _lines("text"), F.col("starts")
+    # Windows that touch or overlap cover one range, from the first line of one to the last of another.
+    first = F.filter(starts, lambda s, i: (i == 0) | (s > F.get(starts, i - 1) + WINDOW))
+    last = F.filter(starts, lambda s, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > s + WINDOW))
+    joined = joined.withColumns({"_lines": F.when(starts.isNotNull(), lines), "_first": first, "_last": last})
+    size = F.size("_lines")
+
+    def kept(begin: Column, i: Column) -> Column:
+        """The text from a range's end to the next range, which leaves its line break behind."""
+        until = F.coalesce(F.get("_first", i), size)
+        text = F.array_join(F.slice("_lines", begin + 1, F.greatest(until - begin, F.lit(0))), "")
+        end = F.get("_last", i) + WINDOW
+        return (
+            F.when(end >= size, F.regexp_replace(text, r"(\n|[\x20\t]+)\z", ""))
+            .when(F.endswith(F.get("_lines", end - 1), F.lit("\n")), F.regexp_replace(text, r"[\x20\t]+\z", "\n"))
+            .otherwise(text)
+        )
+
+    begins = F.concat(F.array(F.lit(0)), F.transform("_last", lambda s: F.least(s + WINDOW, size)))
+    removed = F.aggregate(
+        F.zip_with("_first", "_last", lambda a, b: F.least(b + WINDOW, size) - a), F.lit(0), lambda n, k: n + k
     )
-    kept = F.flatten(gaps)
     return (
-        joined.withColumn("_kept", F.when(F.col("starts").isNotNull(), kept))
-        .withColumn("n_removed_lines", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)))
-        .withColumn("text", F.when(F.col("starts").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")))
+        joined.withColumn("n_removed_lines", F.coalesce(removed, F.lit(0)))
+        .withColumn("text", F.when(starts.isNull(), F.col("text")).otherwise(F.array_join(F.transform(begins, kept), "")))
         .select(*(F.col(f"`{c}`") for c in docs.columns), "n_removed_lines")
     )

@@ -26,6 +26,20 @@ def test_repeated_passages_stay_where_they_are_first(spark):
     ], key=str)
 
 
+def test_repeated_passages_within_lines_are_found(spark):
+    passage = "The river is wide. Nobody swims here! Is it cold?"
+    texts = [
+        passage, f"One start. {passage} One end.", f"Two start. {passage}\nNext line.", f"First line.\n{passage} Three end.",
+        f"Four start. {passage}", "By J. R. R. Tolkien and others.", "Not by J. R. R. Martin.",
+    ]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = sorted(line_dedup.remove_repeated_lines(docs).collect())
+    assert [r.text for r in rows] == [
+        passage, "One start. One end.", "Two start.\nNext line.", "First line.\nThree end.", "Four start.", *texts[5:],
+    ]
+    assert [r.n_removed_lines for r in rows] == [0, 3, 3, 3, 3, 0, 0]
+
+
 def _groups(texts, words):
     """Smallest id of each text's group, over all pairs."""
     sets = []
