@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from surveyweave.llm.storage import stored
 
-MIN_PAGES = 5  # a template recurs on at least so many pages of its host
+MIN_PAGES = 5  # a template recurs on at least so many pages of its host, each with its own headline
 MIN_SHARE = 0.05  # and on this share of them
 ROWS = 256
 
@@ -34,8 +34,8 @@ NAMES = re.compile(
 COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 CONTENT = {"article", "main"}
+SINGLE = {"html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}  # never a template by themselves
 NEARLY_ALL = 9  # a wrapper with so many times the text outside of it holds nearly all of the page
-PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -45,7 +45,7 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 
 
 class _Element:
-    __slots__ = ("tag", "name", "parent", "marked", "firm", "comments", "article", "aside", "hidden", "content", "digest", "prose", "code")
+    __slots__ = ("tag", "name", "parent", "marked", "firm", "comments", "article", "aside", "hidden", "content", "digest", "code")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Element | None):
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
@@ -60,7 +60,6 @@ class _Element:
         self.marked = self.marked or tag not in CONTENT | {"html", "body"} and bool(NAMES.search(names))
         self.aside = self.marked or bool(parent and parent.aside)
         self.digest = blake2b(f"<{tag} {names}>".encode("utf-8", "replace"), digest_size=8)
-        self.prose = tag in PROSE or tag in CONTENT or tag in {"html", "body"}
         self.code: list[int] = []  # gets the hash when the element ends; blocks in it share the list
 
 
@@ -81,6 +80,7 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[str, int, _Element | None, list[list[int]]]] = []
         self.hashes: set[int] = set()
         self.text: list[str] = []
+        self.headline: list[str] = []  # title and main headings
         self.linked = 0  # characters of the block that are in links
         self.in_link = False
 
@@ -120,8 +120,7 @@ class _Page(HTMLParser):
             code = int.from_bytes(ended.digest.digest(), "little", signed=True)
             if self.open:
                 self.open[-1].digest.update(ended.digest.digest())
-                self.open[-1].prose |= ended.prose
-            if not ended.prose:  # what holds an article's own prose is never a template
+            if not ended.article and ended.tag not in SINGLE:  # articles may share a single paragraph
                 ended.code.append(code)
                 self.hashes.add(code)
             if ended.tag == tag:
@@ -130,6 +129,8 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         if self.open:
             self.open[-1].digest.update(data.encode("utf-8", "replace"))
+            if self.open[-1].tag in {"title", "h1"}:
+                self.headline.append(data)
             if self.open[-1].hidden:
                 return
         self.text.append(data)
@@ -162,8 +163,9 @@ def _wrappers(page: _Page) -> set[_Element]:
     return set()
 
 
-def parse_page(html: str) -> tuple[list[int], list[tuple[str, list[int]]]]:
-    """Hashes of the page's removable elements, and its main text blocks with those around them.
+def parse_page(html: str) -> tuple[list[int], list[tuple[str, list[int]]], int]:
+    """Hashes of the page's removable elements, its main text blocks with those around them, and a hash
+    of its headline with the opening of its text.
 
     Blocks come from the article or main element where there is one, else from the whole page.
     """
@@ -181,7 +183,9 @@ def parse_page(html: str) -> tuple[list[int], list[tuple[str, list[int]]]]:
     ]
     if any(content for _, content, _ in kept):
         kept = [block for block in kept if block[1]]
-    return sorted(page.hashes), [(text, [h for code in around for h in code]) for text, _, around in kept]
+    headline = " ".join(["".join(page.headline), *(text for text, *_ in kept[:2])])
+    code = int.from_bytes(blake2b(headline.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+    return sorted(page.hashes), [(text, [h for code in around for h in code]) for text, _, around in kept], code
 
 
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))]))
@@ -192,17 +196,25 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, ROWS):
             part = batch.slice(at, ROWS)
             pages = [parse_page(html or "") for html in part.column("html").to_pylist()]
-            blocks = [[{"text": text, "within": within} for text, within in own] for _, own in pages]
+            blocks = [[{"text": text, "within": within} for text, within in own] for _, own, _ in pages]
             yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"), pa.array([h for h, _ in pages], pa.list_(pa.int64())), pa.array(blocks, _BLOCKS)],
-                names=["page_id", "url", "elements", "blocks"],
+                [part.column("page_id"), part.column("url"), pa.array([h for h, _, _ in pages], pa.list_(pa.int64())),
+                 pa.array(blocks, _BLOCKS), pa.array([code for _, _, code in pages], pa.int64())],
+                names=["page_id", "url", "elements", "blocks", "headline"],
             )
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``element`` hashes that recur on many of its pages; ``pages`` has ``host``, ``elements``."""
+    """``host`` and ``element`` hashes that recur under many headlines, so that copies of one article are no template.
+
+    ``pages`` has ``host``, ``elements`` and ``headline``.
+    """
     sizes = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
-    counts = pages.select("host", F.explode("elements").alias("element")).groupBy("host", "element").agg(F.count("*").alias("n"))
+    counts = (
+        pages.select("host", "headline", F.explode("elements").alias("element"))
+        .groupBy("host", "element")
+        .agg(F.countDistinct("headline").alias("n"))
+    )
     common = counts.where(F.col("n") >= MIN_PAGES).join(sizes, "host")
     return common.where(F.col("n") >= MIN_SHARE * F.col("n_pages")).select("host", "element")
 
@@ -215,7 +227,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     Pages without a host count as one site.
     """
     kinds = [f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url")]
-    schema = ", ".join([*kinds, "elements array<long>", "blocks array<struct<text:string,within:array<long>>>"])
+    schema = ", ".join([*kinds, "elements array<long>", "blocks array<struct<text:string,within:array<long>>>", "headline long"])
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)", 1))
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(_parse, schema).withColumn("host", host), "parsed-pages")
     around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))
