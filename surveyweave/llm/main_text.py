@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from surveyweave.llm.storage import stored
 
 MIN_PAGES = 5  # a template recurs on at least so many pages of its host, each with its own headline
-MIN_SHARE = 0.05  # and on this share of them
 ROWS = 256
 
 HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "select", "textarea", "button"}
@@ -209,14 +208,12 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host``, ``elements`` and ``headline``.
     """
-    sizes = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
     counts = (
         pages.select("host", "headline", F.explode("elements").alias("element"))
         .groupBy("host", "element")
         .agg(F.countDistinct("headline").alias("n"))
     )
-    common = counts.where(F.col("n") >= MIN_PAGES).join(sizes, "host")
-    return common.where(F.col("n") >= MIN_SHARE * F.col("n_pages")).select("host", "element")
+    return counts.where(F.col("n") >= MIN_PAGES).select("host", "element")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
