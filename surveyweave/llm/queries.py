@@ -18,6 +18,7 @@ from surveyweave.llm import (
     quality_rules,
     secrets,
     vector_search,
+    whitening,
 )
 
 
@@ -109,3 +110,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return main_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the main axes of all distinct ones. Entries count in whole 64ths, raised to be positive."""
+    values = F.transform("embedding", lambda x: x.cast("double"))
+    usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = _table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & usable)
+    return whitening.whiten(vectors.select("vec_id", F.transform(values, lambda x: F.floor(x * 64) + 1_000_000).alias("vector")))
