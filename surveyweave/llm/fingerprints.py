@@ -100,10 +100,10 @@ def fingerprint_texts(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of two fingerprints' distinct hashes that both have; 1 for two empty ones."""
+    """Share of the distinct hashes of two fingerprints that the other one has too; 1 for two empty ones."""
     one, other = one["hash"], other["hash"]
-    both = F.size(F.array_union(one, other))
-    return F.when(both == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(one, other)) / both)
+    shared, either = F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))
+    return F.when(either == 0, F.lit(1.0)).otherwise(2 * shared / (either + shared))
 
 
 def as_text(fingerprint: Column) -> Column:
