@@ -247,13 +247,13 @@ def pending_surveys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _resume_plan(p: SurveyPlan, store: str | None) -> DataFrame:
-    done = None if store is None else ing.IngestStore(p.spark, store).latest_commits()
+    done = None if store is None else ing.finished_folders(ing.IngestStore(p.spark, store), p)
     return fl.resume_plan(p.manifest, p.pending_archives, p.t.file_listing, p.layout, done)
 
 
 def resume_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Restart plan per manifest folder: skip, fetch or process. Folders with a result in ``store``,
-    the folder of earlier ingest runs, are skipped."""
+    """Restart plan per manifest folder: skip, fetch or process. Folders that ``store``, the folder of
+    earlier ingest runs, holds a whole and current result of are skipped."""
     return _resume_plan(_plan(spark, root), store)
 
 
@@ -423,6 +423,11 @@ def ingest_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return ing.ingest_end_to_end(_plan(spark, root), _store(spark, "ingest"))
 
 
+def refresh_ingest(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Ingest again into the folder ``store`` of earlier runs, linking only surveys whose files changed."""
+    return ing.refresh(_plan(spark, root), ing.IngestStore(spark, store))
+
+
 def write_per_survey(spark: SparkSession, root: str) -> DataFrame:
     """The whole partitioned result store after both runs, read back."""
     store = _store(spark, "ingest")

@@ -4,6 +4,7 @@ the work lists of a resumable ingest."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +116,29 @@ def rows_per_source_file(*module_tables: DataFrame) -> DataFrame:
     return union.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
 
 
+def file_contents(*tables: DataFrame) -> DataFrame:
+    """Per ``source_file``, a fingerprint ``content`` of all its rows in ``tables``.
+
+    Row hashes are added up in two halves, so tasks can sum their own rows in any order, and a repeated
+    row counts each time.
+    """
+    parts = []
+    for k, t in enumerate(tables):
+        # Hashing passes over nulls, so which fields are null is hashed as well.
+        row = F.xxhash64(F.lit(k), *t.columns, *(F.col(c).isNull() for c in t.columns))
+        parts.append(t.select("source_file", row.alias("_row")))
+    rows = reduce(DataFrame.unionByName, parts)
+    low, high = F.sum(F.col("_row").bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftrightunsigned("_row", 32))
+    return rows.groupBy("source_file").agg(F.xxhash64(low, high).alias("content"))
+
+
+def folder_contents(resolved: DataFrame, contents: DataFrame) -> DataFrame:
+    """Per manifest folder, a fingerprint ``inputs`` of its data files: which there are, sound or not, and their rows."""
+    files = resolved.where("matched").join(contents, F.col("name") == contents["source_file"], "left")
+    one = F.xxhash64("path", "ok", F.coalesce("content", F.lit(0).cast("long")))
+    return files.groupBy("FolderName").agg(F.xxhash64(F.sort_array(F.collect_list(one))).alias("inputs"))
+
+
 def file_status(files: DataFrame, row_counts: DataFrame | None = None) -> DataFrame:
     """One status row per data file in a module's microdata folder, readable or not.
 

@@ -92,7 +92,7 @@ def _salted(side: DataFrame, hot: DataFrame) -> DataFrame:
     rows = side.groupBy(*side.columns).agg(F.count("*").alias("_n")).join(hot, JOIN_KEY)
     payload = [c for c in side.columns if c not in JOIN_KEY]
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n"))).select(
-        *side.columns, F.pmod(F.xxhash64(*payload) + F.col("_copy"), "_buckets").alias("_salt")
+        *side.columns, F.pmod(F.xxhash64(F.lit(0), *payload) + F.col("_copy"), "_buckets").alias("_salt")
     )
 
 

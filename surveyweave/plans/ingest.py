@@ -6,14 +6,15 @@ ever overwritten or deleted:
 
 * ``results/write_id=<w>/FolderName=<f>/``   linked person rows of one write, by survey folder
 * ``commits/``          one row per folder that a finished write holds rows of: its format, whether a
-                        file of it failed, and a fingerprint of the files it was made from. Readers
+                        file of it failed, and a fingerprint of the rows of all its files. Readers
                         take a folder's latest commit, so its earlier result stays until a later one
                         has rows
 * ``codebook/``, ``file_status/``, ``retry_manifest/``, ``fetch_list/``, ``failed_surveys/``
                         versioned tables, of which readers take the latest, even an empty one
 
-Folders whose files have not changed since their commit are skipped, so a second run on the same
-inputs writes no results and changes nothing that readers see.
+Folders whose files hold the same rows as at their commit are skipped, so a second run on the same
+inputs writes no results and changes nothing that readers see. Files that were re-issued under their old
+names are noticed by their rows, and sound Stata files take over from a SAS result again.
 """
 
 from __future__ import annotations
@@ -77,6 +78,12 @@ class IngestStore:
         rows = self._read_or_empty(self.results, RESULT_SCHEMA)
         return rows.join(latest, ["write_id", "FolderName"], "left_semi").select(*LINKED_COLUMNS)
 
+    def read_changes(self, run_id: str) -> DataFrame:
+        """Rows of each folder's latest commit, with ``relinked`` true for folders that one run committed last."""
+        latest = self.latest_commits().select("write_id", "FolderName", (F.col("run_id") == run_id).alias("relinked"))
+        rows = self._read_or_empty(self.results, RESULT_SCHEMA)
+        return rows.join(latest, ["write_id", "FolderName"]).select(*LINKED_COLUMNS, "relinked")
+
     def done_folders(self) -> DataFrame:
         """Folders whose latest result comes from files that could all be read."""
         return self.latest_commits().where(~F.col("failed")).select("FolderName")
@@ -90,20 +97,20 @@ class IngestStore:
         return VersionedTable(self.spark, f"{self.root}/{name}").read()
 
 
-def _inputs(plan: SurveyPlan, fmt: str) -> DataFrame:
-    """Per folder, a fingerprint of its ``fmt`` files and whether any of them failed."""
-    return plan.status_light.where(F.col("format") == fmt).groupBy("FolderName").agg(
-        F.bit_xor(F.xxhash64("path", "ok")).alias("inputs"), F.max(~F.col("ok")).alias("failed")
-    )
+def _unchanged(store: IngestStore, plan: SurveyPlan) -> DataFrame:
+    """Latest commits of the folders whose files hold the same rows as then."""
+    return store.latest_commits().join(plan.folder_contents, ["FolderName", "inputs"], "left_semi")
 
 
 def _settled(store: IngestStore, plan: SurveyPlan, fmt: str) -> DataFrame:
-    """Folders that a run of ``fmt`` leaves alone: made from the same files already, or, for a Stata
+    """Folders that a run of ``fmt`` leaves alone: unchanged, and made from that format or, for a Stata
     run, taken over by the SAS fallback."""
-    current = _inputs(plan, fmt).select("FolderName", F.col("inputs").alias("_now"))
-    latest = store.latest_commits().join(current, "FolderName", "left")
-    same = (F.col("format") == fmt) & (F.col("inputs") == F.col("_now"))
-    return latest.where(same | ((F.col("format") == SAS) & F.lit(fmt == STATA))).select("FolderName")
+    return _unchanged(store, plan).where(F.col("format").isin(fmt, SAS)).select("FolderName")
+
+
+def finished_folders(store: IngestStore, plan: SurveyPlan) -> DataFrame:
+    """Folders that need no further run: unchanged since a result from files that could all be read."""
+    return _unchanged(store, plan).where(~F.col("failed")).select("FolderName")
 
 
 def link_surveys(plan: SurveyPlan, fmt: str, hot_rows: int | None = DEFAULT_HOT_ROWS,
@@ -134,7 +141,8 @@ def _write_results(store: IngestStore, linked: DataFrame) -> str:
 def _commit(store: IngestStore, plan: SurveyPlan, fmt: str, run_id: str, write_id: str) -> None:
     """Record the folders that the finished write holds rows of."""
     written = store.spark.read.schema(LINKED_SCHEMA).parquet(f"{store.results}/write_id={write_id}")
-    written.select("FolderName").distinct().join(_inputs(plan, fmt), "FolderName", "left").select(
+    files = plan.status_light.where(F.col("format") == fmt).groupBy("FolderName").agg(F.max(~F.col("ok")).alias("failed"))
+    written.select("FolderName").distinct().join(files, "FolderName", "left").join(plan.folder_contents, "FolderName", "left").select(
         "FolderName", F.lit(fmt).alias("format"), F.coalesce("failed", F.lit(False)).alias("failed"), "inputs",
         F.lit(run_id).alias("run_id"), F.lit(time.time_ns()).alias("committed_at"), F.lit(write_id).alias("write_id"),
     ).write.mode("append").parquet(store.commits)
@@ -190,15 +198,24 @@ def ingest_fallback(plan: SurveyPlan, store: IngestStore, hot_rows: int | None =
     return store.read_results(run_id).join(repaired, "FolderName", "left_semi").select(*LINKED_COLUMNS)
 
 
-def ingest_end_to_end(plan: SurveyPlan, store: IngestStore, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def ingest_end_to_end(plan: SurveyPlan, store: IngestStore, hot_rows: int | None = DEFAULT_HOT_ROWS,
+                      run_id: str | None = None) -> DataFrame:
     """Primary then fallback run; the person rows of every folder processed in this run, each
     folder from one format only (the fallback's rows replace a partial Stata result)."""
-    run_id = uuid.uuid4().hex
+    run_id = run_id or uuid.uuid4().hex
     ingest_primary(plan, store, hot_rows, run_id)
     ingest_fallback(plan, store, hot_rows, run_id)
     return store.read_results(run_id)
 
 
+def refresh(plan: SurveyPlan, store: IngestStore, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Run the ingest again and link only the folders whose files changed; returns the whole store's rows,
+    with ``relinked`` true for those folders."""
+    run_id = uuid.uuid4().hex
+    ingest_end_to_end(plan, store, hot_rows, run_id)
+    return store.read_changes(run_id)
+
+
 def folder_formats(store: IngestStore) -> DataFrame:
     """The format each folder's latest committed result came from."""
     return store.latest_commits().select("FolderName", "format")

@@ -112,6 +112,13 @@ class SurveyPlan:
         counts = fl.rows_per_source_file(self.t.household_members, self.t.women_records, self.t.men_records)
         return fl.file_status(self.files, counts)
 
+    @cached_property
+    def folder_contents(self) -> DataFrame:
+        """Fingerprints of each survey folder's files, saved once: an ingest compares them several times."""
+        t = self.t
+        contents = fl.file_contents(t.household_members, t.women_records, t.men_records, t.value_labels)
+        return save_table(fl.folder_contents(self.resolved_files, contents), "folder-contents")
+
     @cached_property
     def resolved_files(self) -> DataFrame:
         return fl.resolve_files(self.status_light, self.manifest)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from surveyweave import jobs
 from surveyweave.constants import SAS
+from surveyweave.operators.link import link_modules
 from surveyweave.plans import ingest as ing
 from surveyweave.plans.survey import SurveyPlan
 from surveyweave.session import new_run_dir
@@ -32,10 +33,10 @@ def test_end_to_end_rerun_changes_nothing(spark, small_root):
     assert store.read_commits().select("write_id").distinct().count() == writes
     assert _rows(store.read_results()) == results
     assert _rows(store.codebook.read()) == book
-    # A plan made now skips every folder that has a result.
+    # A plan made now skips every folder with a whole result, and no folder with a partial one.
     actions = {r.FolderName: r.action for r in jobs.resume_ingest(spark, small_root, store.root).collect()}
-    finished = {r.FolderName for r in store.latest_commits().collect()}
-    assert finished and all(actions[f] == "skip" for f in finished & actions.keys())
+    partial = {r.FolderName: r.failed for r in store.latest_commits().collect()}
+    assert partial and all((actions[f] == "skip") != partial[f] for f in partial.keys() & actions.keys())
 
 
 def test_folders_keep_their_stata_rows_when_the_retry_has_none(spark, small_root):
@@ -125,3 +126,61 @@ def test_export_tables_round_trip(spark):
     report = jobs.export_tables_csv(spark, data_dir("sf0.01")).collect()
     assert {r.table for r in report} == {"catalogue", "reconciliation", "manifest", "codebook"}
     assert all(r.equal and r.n_written == r.n_read for r in report)
+
+
+def test_changed_files_are_linked_again(spark, small_root):
+    """Hand-made archive of two surveys with one household and one women's file each (all values made up)."""
+    tables = SurveyTables(spark, small_root)
+    listing, datasets, links = [], [], []
+    for n, code in ((901, "XA"), (902, "XB")):
+        for module, kind, suffix in (("HM", "Household Member Recode", "_hhm"), ("IW", "Individual Recode", "_wo")):
+            stem = f"{code}{module}{n}"
+            folder = f"X{code}_2010"
+            datasets.append((n, f"{stem}DT.ZIP", f"{code}2010", kind, "2010", code, code))
+            links.append((f"https://dl.example.net/get?Filename={stem}DT.zip&surv_id={n}",))
+            for root, end, head in (("stata", "DTA", b"<stata_dta>"), ("sas", "SAS7BDAT", bytes(12) + b"\xc2\xea\x81\x60")):
+                damaged = code == "XB" and module == "IW" and root == "stata"
+                path = f"/data/{root}_files/{folder}/{folder}{suffix}/microdata/{stem}FL.{end}"
+                listing.append((path, 10, None, b"broken" if damaged else head))
+
+    def archive(women, damaged=True):
+        t = SurveyTables(spark, small_root)
+        sound = [(p, n, at, b"<stata_dta>" if h == b"broken" and not damaged else h) for p, n, at, h in listing]
+        blank = dict.fromkeys(SCHEMAS["household_members"].names)
+        members = [{**blank, "source_file": f"{c}HM{n}FL.{end}", "hhid": "1", "hv001": 1, "hv002": 1, "hvidx": 1}
+                   for c, n in (("XA", 901), ("XB", 902)) for end in ("DTA", "SAS7BDAT")]
+        blank = dict.fromkeys(SCHEMAS["women_records"].names)
+        asked = [{**blank, "source_file": f, "caseid": "1", "v001": 1, "v002": 1, "v003": 1, "v005": w} for f, w in women]
+        rows = {
+            "file_listing": sound, "datasets": datasets, "download_links": links, "household_members": members, "women_records": asked,
+            "publisher_countries": [("XA", "XA", "XXA"), ("XB", "XB", "XXB")], "submissions": [], "overrides": [], "men_records": [],
+            "value_labels": [],
+        }
+        for name, values in rows.items():
+            t.override(name, spark.createDataFrame(values, SCHEMAS[name]))
+        return SurveyPlan(t)
+
+    store = ing.IngestStore(spark, new_run_dir(spark, "test-refresh"))
+    state = lambda df: sorted((r.FolderName, r.V005, r.relinked) for r in df.collect())
+    first = [("XAIW901FL.DTA", 5), ("XAIW901FL.DTA", 6), ("XBIW902FL.SAS7BDAT", 7)]
+    assert state(ing.refresh(archive(first), store)) == [("XXA_2010", 5, True), ("XXA_2010", 6, True), ("XXB_2010", 7, True)]
+    # The order of rows is no change.
+    assert {r for *_, r in state(ing.refresh(archive(first[1::-1] + first[2:]), store))} == {False}
+    # Other weights under the same name, and one row more often, are.
+    assert state(ing.refresh(archive([first[0], *first]), store)) == [
+        ("XXA_2010", 5, True), ("XXA_2010", 5, True), ("XXA_2010", 6, True), ("XXB_2010", 7, False)]
+    # A sound Stata file takes over from the SAS result.
+    last = [*first, ("XBIW902FL.DTA", 8)]
+    assert state(ing.refresh(archive(last, damaged=False), store)) == [
+        ("XXA_2010", 5, True), ("XXA_2010", 6, True), ("XXB_2010", 8, True)]
+    assert {r.FolderName: r.format for r in ing.folder_formats(store).collect()} == {"XXA_2010": "stata", "XXB_2010": "stata"}
+    assert store.read_table("retry_manifest").isEmpty()
+
+
+def test_hot_keys_are_split_without_any_chosen_variable(spark):
+    rows = [("S", "F", m, 1, 1, 1, k) for m in ("Household Member Recode", "Individual Recode") for k in range(3)]
+    frame = spark.createDataFrame(rows, "SURVEY string, FolderName string, module string, HV001 long, HV002 long, HVIDX long, V012 int")
+    payloads = {"Household Member Recode": (), "Individual Recode": ("V012",), "Men's Recode": ()}
+    for hot_rows in (2, None):
+        linked = link_modules(frame, hot_rows, payloads, ("SURVEY", "HV001", "V012"))
+        assert _rows(linked) == Counter({("S", 1, k): 3 for k in range(3)})
