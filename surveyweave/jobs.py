@@ -17,7 +17,9 @@ from surveyweave.operators import catalogue as cat
 from surveyweave.operators import codebook as cb
 from surveyweave.operators import coverage as cov
 from surveyweave.operators import files as fl
+from surveyweave.operators import history
 from surveyweave.operators import modules as mod
+from surveyweave.operators import names, pairing
 from surveyweave.operators import reconcile as rec
 from surveyweave.operators import reports
 from surveyweave.operators.joins import save_table
@@ -25,6 +27,7 @@ from surveyweave.operators.link import link_modules as _link_modules
 from surveyweave.plans import ingest as ing
 from surveyweave.plans.survey import SurveyPlan
 from surveyweave.session import apply_recommended_conf, new_run_dir
+from surveyweave.sources.listing import scan_tree
 from surveyweave.tables import SurveyTables
 
 
@@ -117,6 +120,12 @@ def unmatched_countries(spark: SparkSession, root: str) -> DataFrame:
     return cov.unmatched_countries(_plan(spark, root).resolved_citations)
 
 
+def suggest_country_names(spark: SparkSession, root: str) -> DataFrame:
+    """Reference countries that unmatched cited names may mean, by similar spelling."""
+    p = _plan(spark, root)
+    return names.suggest_country_names(cov.unmatched_countries(p.resolved_citations), p.t.country_codes)
+
+
 def validate_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Per submission id: copies, citation status, and whether it resolved."""
     t = _plan(spark, root).t
@@ -178,6 +187,13 @@ def suggest_matches(spark: SparkSession, root: str) -> DataFrame:
     return rec.suggest_matches(p.coverage, p.rounds)
 
 
+def pair_rounds_once(spark: SparkSession, root: str) -> DataFrame:
+    """Near-miss cited rounds paired one to one with catalogue rounds, with the greatest overlap in years."""
+    p = _plan(spark, root)
+    candidates = rec.candidate_matches(p.coverage, p.rounds)
+    return pairing.pair_rounds_once(candidates.select("ISO", "year", "SurveyYearLabel", "overlap"))
+
+
 def validate_overrides(spark: SparkSession, root: str) -> DataFrame:
     """Status of each hand override against citations and the catalogue."""
     p = _plan(spark, root)
@@ -236,6 +252,38 @@ def file_status(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).status
 
 
+RAW_TREE = fl.TreeLayout("stata_files", "sas_files", "result_csv")
+
+
+def check_download_tree(spark: SparkSession, folder: str, layout: fl.TreeLayout = RAW_TREE) -> DataFrame:
+    """Archives and data files of a real download folder, sound or not; the unsound ones are saved apart.
+
+    ``layout`` names the roots below ``folder``. No more than the first bytes of a file are read.
+    """
+    apply_recommended_conf(spark)
+    checked = save_table(fl.check_tree(fl.list_survey_files(scan_tree(spark, folder), layout)), "checked-tree")
+    save_table(checked.where("not ok"), "download-again")
+    return checked
+
+
+def publisher_file_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each published file appeared, changed, vanished or came back; damaged pages and snapshots with
+    pages missing are saved apart."""
+    pages = save_table(history.read_pages(_plan(spark, root).t.publisher_responses), "publisher-pages")
+    save_table(pages.where("not valid").select("response_id", "saved_at", "body"), "damaged-pages")
+    save_table(history.snapshots(pages).where("not whole"), "partial-snapshots")
+    return history.publisher_file_history(pages)
+
+
+def outdated_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads to fetch again, as the publisher has re-issued or withdrawn them; saved and read back."""
+    p = _plan(spark, root)
+    rows = history.outdated_downloads(
+        publisher_file_history(spark, root), p.paths, save_table(p.archives, "archives"), p.t.file_listing
+    )
+    return save_table(rows, "outdated-downloads")
+
+
 def resolve_files(spark: SparkSession, root: str) -> DataFrame:
     """Each data file's manifest entry by upper-cased name."""
     return _plan(spark, root).resolved_files
@@ -423,6 +471,13 @@ def ingest_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return ing.ingest_end_to_end(_plan(spark, root), _store(spark, "ingest"))
 
 
+def ingest_row_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every decoded row in a full ingest, per data file."""
+    store = _store(spark, "ingest")
+    ing.ingest_end_to_end(_plan(spark, root), store)
+    return store.read_table("row_accounts")
+
+
 def refresh_ingest(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Ingest again into the folder ``store`` of earlier runs, linking only surveys whose files changed."""
     return ing.refresh(_plan(spark, root), ing.IngestStore(spark, store))
@@ -468,6 +523,20 @@ def pooled_respondents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def household_literacy(spark: SparkSession, root: str) -> DataFrame:
+    """Whether anyone interviewed in a household can read, for each household of the finished surveys."""
+    p = _plan(spark, root)
+    formats = save_table(p.final_formats(), "final-formats")
+    return reports.household_literacy(p.t.household_members, p.t.women_records, p.t.men_records, p.decodable(), formats)
+
+
+def missing_indicator_values(spark: SparkSession, root: str) -> DataFrame:
+    """The submitted literacy indicators, worked out for the surveys that nobody has submitted."""
+    p = _plan(spark, root)
+    files = save_table(reports.final_files(p.decodable(), p.final_formats()), "final-files")
+    return reports.indicator_values(p.t.women_records, p.t.men_records, files, p.t.submissions.select("indicator"))
+
+
 # -- exports and streams ------------------------------------------------------------------------
 
 def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -501,3 +570,12 @@ def stream_gap_rounds(spark: SparkSession, root: str) -> DataFrame:
     return run_gap_stream(spark, f"{root.rstrip('/')}/submissions*.parquet", p.t.country_codes, p.rounds,
                           p.t.overrides, new_run_dir(spark, "stream-gaps"))
 
+
+def stream_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The reconciliation kept by restartable streams over submissions, published files and links."""
+    from surveyweave.streaming.reconciliation import run_reconciliation_streams
+
+    p = _plan(spark, root)
+    sources = {name: f"{root.rstrip('/')}/{name}*.parquet" for name in ("submissions", "datasets", "download_links")}
+    return run_reconciliation_streams(spark, sources, p.t.country_codes, p.t.publisher_countries,
+                                      new_run_dir(spark, "stream-reconciliation"))

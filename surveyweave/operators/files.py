@@ -116,42 +116,81 @@ def rows_per_source_file(*module_tables: DataFrame) -> DataFrame:
     return union.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
 
 
-def file_contents(*tables: DataFrame) -> DataFrame:
-    """Per ``source_file``, a fingerprint ``content`` of all its rows in ``tables``.
+def file_contents(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table name ``module`` and ``source_file``: the number of rows and a fingerprint ``content`` of them.
 
     Row hashes are added up in two halves, so tasks can sum their own rows in any order, and a repeated
     row counts each time.
     """
     parts = []
-    for k, t in enumerate(tables):
+    for name, t in tables.items():
         # Hashing passes over nulls, so which fields are null is hashed as well.
-        row = F.xxhash64(F.lit(k), *t.columns, *(F.col(c).isNull() for c in t.columns))
-        parts.append(t.select("source_file", row.alias("_row")))
-    rows = reduce(DataFrame.unionByName, parts)
+        row = F.xxhash64(*t.columns, *(F.col(c).isNull() for c in t.columns))
+        parts.append(t.select(F.lit(name).alias("module"), "source_file", row.alias("_row")))
     low, high = F.sum(F.col("_row").bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftrightunsigned("_row", 32))
-    return rows.groupBy("source_file").agg(F.xxhash64(low, high).alias("content"))
+    return reduce(DataFrame.unionByName, parts).groupBy("module", "source_file").agg(
+        F.count("*").alias("n_rows"), F.xxhash64(low, high).alias("content")
+    )
 
 
 def folder_contents(resolved: DataFrame, contents: DataFrame) -> DataFrame:
     """Per manifest folder, a fingerprint ``inputs`` of its data files: which there are, sound or not, and their rows."""
     files = resolved.where("matched").join(contents, F.col("name") == contents["source_file"], "left")
-    one = F.xxhash64("path", "ok", F.coalesce("content", F.lit(0).cast("long")))
+    one = F.xxhash64("path", "ok", F.coalesce("module", F.lit("")), F.coalesce("content", F.lit(0).cast("long")))
     return files.groupBy("FolderName").agg(F.xxhash64(F.sort_array(F.collect_list(one))).alias("inputs"))
 
 
-def file_status(files: DataFrame, row_counts: DataFrame | None = None) -> DataFrame:
-    """One status row per data file in a module's microdata folder, readable or not.
+def row_accounts(contents: DataFrame, resolved: DataFrame, pending: DataFrame, folder_formats: DataFrame) -> DataFrame:
+    """Per module file: its rows, how many reached the linked results, and why the others didn't.
 
-    ``ok`` checks the format's signature; ``n_rows`` counts its decoded rows when ok (null when
-    ``row_counts`` is not given, which spares a scan of the module tables).
+    ``contents`` as from :func:`file_contents`; ``folder_formats`` has the format that each linked
+    folder's rows came from. Rows read are counted, not the products of repeated keys.
     """
+    matched = resolved.where("matched").groupBy(F.col("name").alias("source_file")).agg(
+        F.min("FolderName").alias("FolderName"), F.max("ok").alias("_ok"), F.min("format").alias("_format")
+    )
+    waiting = pending.select("FolderName", F.lit(True).alias("_pending")).distinct()
+    rows = contents.join(matched, "source_file", "left").join(waiting, "FolderName", "left").join(
+        folder_formats.select("FolderName", F.col("format").alias("_linked")), "FolderName", "left"
+    )
+    reason = (
+        F.when(F.col("_ok").isNull(), "unknown_file").when(~F.col("_ok"), "unreadable")
+        .when(F.col("_pending").isNull(), "done_before").when(F.col("_linked").isNull(), "not_linked")
+        .when(F.col("_linked") != F.col("_format"), "other_format")
+    )
+    return rows.select(
+        "module", "source_file", "FolderName", F.col("n_rows").alias("n_read"),
+        F.when(reason.isNull(), F.col("n_rows")).otherwise(0).cast("long").alias("n_linked"), reason.alias("reason"),
+    )
+
+
+def checked_data_files(files: DataFrame) -> DataFrame:
+    """Stata and SAS files in the modules' microdata folders, with ``format``, ``ok`` (its signature) and ``error``."""
     n = F.lower(F.col("name"))
     fmt = F.when(n.endswith(".dta"), F.lit(STATA)).when(n.endswith(".sas7bdat"), F.lit(SAS))
     data = files.where(F.col("area") == DATA_AREA).withColumn("format", fmt).where(F.col("format").isNotNull())
-    sig_ok = F.when(
+    signed = F.when(
         F.col("format") == STATA, starts_with_hex(F.col("head"), STATA_SIGNATURE_HEX)
     ).otherwise(starts_with_hex(F.col("head"), SAS_SIGNATURE_HEX))
-    data = data.withColumn("ok", F.coalesce(sig_ok, F.lit(False)))
+    data = data.withColumn("ok", F.coalesce(signed, F.lit(False)))
+    return data.withColumn("error", F.when(~F.col("ok"), F.lit("bad_signature")))
+
+
+def check_tree(files: DataFrame) -> DataFrame:
+    """Every archive and data file of a listed tree, sound or not, and why not."""
+    columns = ("path", "root", "FolderName", "SubFolderName", "area", "name", "length", "ok", "reason")
+    archives = archive_validation(files).withColumns({"SubFolderName": F.lit(None).cast("string"), "area": F.lit("archive")})
+    data = checked_data_files(files).withColumn("reason", F.col("error"))
+    return archives.select(*columns).unionByName(data.select(*columns))
+
+
+def file_status(files: DataFrame, row_counts: DataFrame | None = None) -> DataFrame:
+    """One status row per data file in a module's microdata folder, readable or not.
+
+    ``ok`` checks the format's signature; ``n_rows`` counts its decoded rows when ok (null when
+    ``row_counts`` is not given, which spares a scan of the module tables).
+    """
+    data = checked_data_files(files)
     if row_counts is None:
         joined = data.withColumn("_n", F.lit(None).cast("bigint"))
     else:
@@ -161,7 +200,7 @@ def file_status(files: DataFrame, row_counts: DataFrame | None = None) -> DataFr
         "path", "root", "FolderName", "SubFolderName", "name", "format", "ok",
         F.when(F.col("ok") & F.lit(row_counts is not None), F.coalesce(F.col("_n"), F.lit(0)))
         .cast("bigint").alias("n_rows"),
-        F.when(~F.col("ok"), F.lit("bad_signature")).alias("error"),
+        "error",
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from surveyweave.constants import MODULE_SUFFIXES
 from surveyweave.functions.folders import (
     archive_path, data_path, module_folder, sas_file_name, sas_url, stata_file_name, survey_folder,
 )
+from surveyweave.functions.text import blank
 from surveyweave.functions.years import year_span
 from surveyweave.operators.catalogue import CATALOGUE_COLUMNS, ROUND_COLUMNS
 from surveyweave.operators.coverage import COVERAGE_COLUMNS
@@ -135,9 +138,8 @@ def year_labels(datasets: DataFrame, citations: DataFrame) -> DataFrame:
     return labels.select("label", start.alias("start_year"), end.alias("end_year"))
 
 
-def suggest_matches(coverage: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Proposed overrides: for each cited (ISO, year) without an exact round, the uncited round of
-    the same country whose span overlaps, preferring the latest end, then latest start, then least label.
+def candidate_matches(coverage: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Cited (ISO, year) without an exact round, with each uncited round of the same country whose span overlaps.
 
     The pairing is an equi-join on the country code with an overlap filter, so each country's
     candidates are compared only with that country's citations.
@@ -154,11 +156,17 @@ def suggest_matches(coverage: DataFrame, rounds: DataFrame) -> DataFrame:
     candidates = candidates.select(
         F.col("ISO3_CountryCode").alias("_iso"), "SurveyYearLabel", rs.alias("_rs"), re_.alias("_re")
     ).where(F.col("_rs").isNotNull())
-    pairs = cited.join(
+    return cited.join(
         candidates,
         (cited["ISO"] == candidates["_iso"]) & (cited["_cs"] <= candidates["_re"]) & (candidates["_rs"] <= cited["_ce"]),
         "inner",
-    )
+    ).withColumn("overlap", (F.least("_ce", "_re") - F.greatest("_cs", "_rs") + 1).cast("long"))
+
+
+def suggest_matches(coverage: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Proposed overrides: of each cited round's candidates, the one with the latest end, then latest start,
+    then least label."""
+    pairs = candidate_matches(coverage, rounds)
     best = F.min(F.struct(-F.col("_re"), -F.col("_rs"), F.col("SurveyYearLabel")))
     return pairs.groupBy("ISO", "year").agg(
         best["SurveyYearLabel"].alias("SurveyYearLabel"),
@@ -231,6 +239,35 @@ def gaps_without_iso(gaps: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def merge_sheets(earlier: DataFrame, edited: DataFrame, new: DataFrame) -> DataFrame:
+    """The cited year of each catalogue round in three reconciliation sheets, and the one that counts.
+
+    An edit is a year that differs between ``earlier`` and its copy ``edited``. It is carried over to the
+    ``new`` sheet. ``status`` is ``withdrawn`` where that lacks the round, ``conflict`` where its own year
+    is neither the earlier nor the edited one, ``edited`` or ``as_new``. Blank years count as null.
+    """
+    sheets = {"earlier": earlier, "edited": edited, "new": new}
+    rows = reduce(DataFrame.unionByName, (
+        sheet.where(~blank(F.col("SurveyYearLabel"))).select(
+            *ROUND_COLUMNS, F.when(~blank(F.col("year")), F.col("year")).alias("_year"), F.lit(name).alias("_sheet"))
+        for name, sheet in sheets.items()
+    ))
+    rounds = rows.groupBy(*ROUND_COLUMNS).agg(
+        *(F.max(F.when(F.col("_sheet") == name, F.col("_year"))).alias(f"{name}_year") for name in sheets),
+        F.bool_or(F.col("_sheet") == "new").alias("_listed"),
+    )
+    before, by_hand, now = (F.col(f"{name}_year") for name in sheets)
+    edit = ~before.eqNullSafe(by_hand)
+    status = (
+        F.when(~F.col("_listed"), "withdrawn").when(edit & ~now.eqNullSafe(before) & ~now.eqNullSafe(by_hand), "conflict")
+        .when(edit, "edited").otherwise("as_new")
+    )
+    return rounds.select(
+        *ROUND_COLUMNS, "earlier_year", "edited_year", "new_year", F.when(edit, by_hand).otherwise(now).alias("year"),
+        status.alias("status"),
+    )
+
+
 def _plain(text: Column) -> Column:
     """Lower case, with single spaces between words and none around them."""
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyweave.functions.years import year_span
+from surveyweave.operators.joins import save_table
 
 # Literacy answer codes: 0 cannot read, 1 reads parts of a sentence, 2 reads a whole sentence,
 # 3 no card in the respondent's language, 4 blind or visually impaired.
@@ -29,14 +30,14 @@ def final_files(files: DataFrame, folder_formats: DataFrame) -> DataFrame:
 
 def _respondents(df: DataFrame, files: DataFrame, sex: str, prefix: str) -> DataFrame:
     """Distinct respondent rows of the chosen files with the literacy answer (v155, else v108), the sample weight,
-    the cluster and the place of residence."""
+    the age, the cluster and the place of residence."""
     answer = F.coalesce(F.col(f"{prefix}155"), F.col(f"{prefix}108"))
     code = F.col(f"{prefix}025")
     residence = F.when(code == 1, F.lit(RESIDENCE[1])).when(code == 2, F.lit(RESIDENCE[2]))
     return df.join(files, df["source_file"] == files["_file"]).distinct().select(
-        "SURVEY", F.lit(sex).alias("sex"), answer.alias("_answer"),
+        *(c for c in files.columns if c != "_file"), F.lit(sex).alias("sex"), answer.alias("_answer"),
         (F.col(f"{prefix}005") / F.lit(WEIGHT_SCALE)).alias("_w"), residence.alias("residence"),
-        F.col(f"{prefix}001").alias("cluster"),
+        F.col(f"{prefix}001").alias("cluster"), F.col(f"{prefix}012").alias("age"),
     )
 
 
@@ -122,7 +123,15 @@ def pooled_respondents(household: DataFrame, women: DataFrame, men: DataFrame, f
     Literacy is a category that does not depend on the language of a file's labels. The household
     columns are null when no member, or more than one, holds the respondent's key.
     """
-    chosen = final_files(files, folder_formats)
+    key = ["SURVEY", "format", "cluster", "household", "line"]
+    people = _people(women, men, final_files(files, folder_formats))
+    return people.join(_household_context(household, files), key, "left").select(
+        *(c for c in people.columns if c != "format"), "hh_size", "relation", "wealth_score"
+    )
+
+
+def _people(women: DataFrame, men: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Distinct women's and men's records of the ``chosen`` files, in one shape."""
     parts = []
     for df, sex, p, name in ((women, "female", "v", "caseid"), (men, "male", "mv", "mcaseid")):
         answer = F.coalesce(f"{p}155", f"{p}108")
@@ -135,8 +144,55 @@ def pooled_respondents(household: DataFrame, women: DataFrame, men: DataFrame, f
             F.col(f"{p}012").alias("age"), (F.col(f"{p}005") / F.lit(WEIGHT_SCALE)).alias("weight"),
             category.alias("literacy"), "format",
         ))
-    key = ["SURVEY", "format", "cluster", "household", "line"]
-    people = parts[0].unionByName(parts[1])
-    return people.join(_household_context(household, files), key, "left").select(
-        *(c for c in people.columns if c != "format"), "hh_size", "relation", "wealth_score"
+    return parts[0].unionByName(parts[1])
+
+
+def household_literacy(household: DataFrame, women: DataFrame, men: DataFrame, files: DataFrame,
+                       folder_formats: DataFrame) -> DataFrame:
+    """Per household of the finished surveys: its members, respondents who answered, and those who can read.
+
+    ``status`` is ``reader``, ``no_reader``, or ``unknown`` where nobody answered. Exact repeats count once.
+    Members and respondents are counted in one grouping, so households known from either side stay.
+    """
+    chosen = final_files(files, folder_formats)
+    key = ("SURVEY", "cluster", "household")
+    members = household.join(chosen, household["source_file"] == chosen["_file"]).distinct().select(
+        "SURVEY", F.col("hv001").alias("cluster"), F.col("hv002").alias("household"), F.lit(1).alias("_member"), F.lit(None).alias("_answer")
+    )
+    asked = _people(women, men, chosen).select(*key, F.lit(0).alias("_member"), F.col("literacy").alias("_answer"))
+    readers = F.count_if(F.col("_answer").isin("part", "full"))
+    answered = F.count_if(F.col("_answer").isin("none", "part", "full", "blind"))
+    return members.unionByName(asked).groupBy(*key).agg(
+        F.sum("_member").alias("n_members"), answered.alias("n_answered"), readers.alias("n_readers"),
+        F.when(readers > 0, "reader").when(answered > 0, "no_reader").otherwise("unknown").alias("status"),
+    )
+
+
+def indicator_values(women: DataFrame, men: DataFrame, files: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Literacy indicators of each survey, as a submission would report them: the literate in percent.
+
+    ``files`` as from :func:`final_files`; ``indicators`` has the distinct names in ``indicator``, such as
+    ``LR.AG15T24.F`` for women of 15 to 24. Other names are passed over. Respondents are added up by age
+    first, so the age ranges meet a few rows for each survey.
+    """
+    chosen = files.select("_file", "SURVEY", "ISO", "year")
+    survey = ("SURVEY", "ISO", "year")
+    rows = _respondents(women, chosen, "female", "v").unionByName(_respondents(men, chosen, "male", "mv"))
+    literate = F.when(F.col("_answer").isin(*LITERATE_CODES), F.col("_w")).otherwise(0.0)
+    by_age = save_table(
+        rows.where(F.col("_answer").isin(*ELIGIBLE_CODES) & F.col("age").isNotNull()).groupBy(*survey, "sex", "age").agg(
+            F.count("*").alias("_n"), F.sum(literate).alias("_literate"), F.sum("_w").alias("_total")), "literacy-by-age")
+    oldest = by_age.agg(F.max("age")).first()[0] or 0
+    parts = [F.regexp_extract("indicator", r"^LR\.AG([0-9]+)T([0-9]+)(\.[FM])?\z", k) for k in (1, 2, 3)]
+    # An age with more digits than a number can hold is beyond everyone.
+    low, high = (F.least(F.coalesce(p.try_cast("long"), F.lit(oldest + 1)), F.lit(oldest + 1)) for p in parts[:2])
+    sexes = F.when(parts[2] == ".F", F.array(F.lit("female"))).when(parts[2] == ".M", F.array(F.lit("male"))).otherwise(
+        F.array(F.lit("female"), F.lit("male")))
+    wanted = indicators.select("indicator").distinct().where(parts[0] != "").where(low <= high)
+    wanted = wanted.select("indicator", F.explode(F.sequence(low, high)).alias("age"), sexes.alias("_s")).select(
+        "indicator", "age", F.explode("_s").alias("sex"))
+    return by_age.join(wanted, ["sex", "age"]).groupBy(*survey, "indicator").agg(
+        F.sum("_n").alias("n_eligible"),
+        F.when(F.sum("_total") != 0, 100 * F.sum("_literate") / F.sum("_total")).alias("obs_value"),
+        F.min("age").alias("youngest"), F.max("age").alias("oldest"),
     )

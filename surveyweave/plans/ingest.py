@@ -9,8 +9,8 @@ ever overwritten or deleted:
                         file of it failed, and a fingerprint of the rows of all its files. Readers
                         take a folder's latest commit, so its earlier result stays until a later one
                         has rows
-* ``codebook/``, ``file_status/``, ``retry_manifest/``, ``fetch_list/``, ``failed_surveys/``
-                        versioned tables, of which readers take the latest, even an empty one
+* ``codebook/``, ``file_status/``, ``retry_manifest/``, ``fetch_list/``, ``failed_surveys/``,
+  ``row_accounts/``     versioned tables, of which readers take the latest, even an empty one
 
 Folders whose files hold the same rows as at their commit are skipped, so a second run on the same
 inputs writes no results and changes nothing that readers see. Files that were re-issued under their old
@@ -201,10 +201,12 @@ def ingest_fallback(plan: SurveyPlan, store: IngestStore, hot_rows: int | None =
 def ingest_end_to_end(plan: SurveyPlan, store: IngestStore, hot_rows: int | None = DEFAULT_HOT_ROWS,
                       run_id: str | None = None) -> DataFrame:
     """Primary then fallback run; the person rows of every folder processed in this run, each
-    folder from one format only (the fallback's rows replace a partial Stata result)."""
+    folder from one format only (the fallback's rows replace a partial Stata result). The accounts of all
+    rows read are written with them."""
     run_id = run_id or uuid.uuid4().hex
     ingest_primary(plan, store, hot_rows, run_id)
     ingest_fallback(plan, store, hot_rows, run_id)
+    store.write_table(plan.row_accounts(folder_formats(store)), "row_accounts")
     return store.read_results(run_id)
 
 

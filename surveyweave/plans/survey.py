@@ -13,7 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyweave.constants import ANSWERS, COUNTRY_ALIASES, FORMATS, SAS, STATA, WEIGHTS, WHITELIST
+from surveyweave.constants import (
+    ANSWERS, COUNTRY_ALIASES, FORMATS, HOUSEHOLD, MEN, SAS, STATA, WEIGHTS, WHITELIST, WOMEN,
+)
 from surveyweave.operators import catalogue as cat
 from surveyweave.operators import codebook as cb
 from surveyweave.operators import coverage as cov
@@ -24,6 +26,9 @@ from surveyweave.operators.joins import save_table
 from surveyweave.tables import SurveyTables
 
 
+LABELS = "value labels"
+
+
 class SurveyPlan:
     """Named steps of the pipeline over ``tables``.
 
@@ -112,12 +117,21 @@ class SurveyPlan:
         counts = fl.rows_per_source_file(self.t.household_members, self.t.women_records, self.t.men_records)
         return fl.file_status(self.files, counts)
 
+    @cached_property
+    def file_contents(self) -> DataFrame:
+        """Row counts and fingerprints of the data files, saved once: the tables are scanned for them."""
+        tables = {HOUSEHOLD: self.t.household_members, WOMEN: self.t.women_records, MEN: self.t.men_records}
+        return save_table(fl.file_contents({**tables, LABELS: self.t.value_labels}), "file-contents")
+
     @cached_property
     def folder_contents(self) -> DataFrame:
-        """Fingerprints of each survey folder's files, saved once: an ingest compares them several times."""
-        t = self.t
-        contents = fl.file_contents(t.household_members, t.women_records, t.men_records, t.value_labels)
-        return save_table(fl.folder_contents(self.resolved_files, contents), "folder-contents")
+        """Fingerprints of each survey folder's files; an ingest compares them several times."""
+        return save_table(fl.folder_contents(self.resolved_files, self.file_contents), "folder-contents")
+
+    def row_accounts(self, folder_formats: DataFrame) -> DataFrame:
+        """What became of every decoded row, given the format that each linked folder's rows came from."""
+        contents = self.file_contents.where(F.col("module") != LABELS)
+        return fl.row_accounts(contents, self.resolved_files, self.pending_surveys, folder_formats)
 
     @cached_property
     def resolved_files(self) -> DataFrame:

@@ -24,16 +24,13 @@ from surveyweave.operators.joins import join_null_safe
 from surveyweave.tables import SCHEMAS
 
 
-def submission_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Submissions under ``source`` (a folder or glob of Parquet files) as a stream."""
-    return (
-        spark.readStream.schema(SCHEMAS["submissions"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+def submission_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Submissions under ``source`` (a folder or glob of Parquet files) as a stream, all waiting files at a time by default."""
+    stream = spark.readStream.schema(SCHEMAS["submissions"])
+    return (stream.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else stream).parquet(source)
 
 
-def _run_to_end(df: DataFrame, sink: str, checkpoint: str) -> None:
+def run_to_end(df: DataFrame, sink: str, checkpoint: str) -> None:
     """Process everything available, in as many micro-batches as the source allows, then stop."""
     query = (
         df.writeStream.format("parquet")
@@ -60,8 +57,8 @@ def run_coverage_stream(spark: SparkSession, source: str, country_codes: DataFra
     """Run (or resume) the coverage stream under ``workdir`` and return the coverage so far."""
     w = workdir.rstrip("/")
     rounds, rejects = coverage_stream(submission_stream(spark, source), country_codes, aliases)
-    _run_to_end(rejects, f"{w}/rejects", f"{w}/_checkpoints/rejects")
-    _run_to_end(rounds, f"{w}/coverage", f"{w}/_checkpoints/coverage")
+    run_to_end(rejects, f"{w}/rejects", f"{w}/_checkpoints/rejects")
+    run_to_end(rounds, f"{w}/coverage", f"{w}/_checkpoints/coverage")
     return spark.read.schema("year string, country string, ISO string").parquet(f"{w}/coverage")
 
 
@@ -91,7 +88,7 @@ def run_gap_stream(spark: SparkSession, source: str, country_codes: DataFrame, r
     """Run (or resume) the gap stream under ``workdir``; return the rounds still uncited."""
     w = workdir.rstrip("/")
     covered = covered_rounds_stream(submission_stream(spark, source), country_codes, rounds, overrides, aliases)
-    _run_to_end(covered, f"{w}/covered", f"{w}/_checkpoints/covered")
+    run_to_end(covered, f"{w}/covered", f"{w}/_checkpoints/covered")
     removed = spark.read.schema(
         "SurveyYearLabel string, DHS_CountryCode string, CountryName string, ISO3_CountryCode string"
     ).parquet(f"{w}/covered")

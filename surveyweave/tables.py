@@ -41,6 +41,8 @@ SCHEMAS: dict[str, StructType] = {
     "overrides": _schema(("ISO", S), ("year", S), ("SurveyYearLabel", S)),
     # Recursive listing of the download and result folders.
     "file_listing": _schema(("path", S), ("length", L), ("modified_at", TimestampType()), ("head", BinaryType())),
+    # The publisher's saved responses, one row per page.
+    "publisher_responses": _schema(("response_id", L), ("endpoint", S), ("saved_at", TimestampType()), ("body", S)),
     # Variable labels of each decodable data file.
     "variable_labels": _schema(("source_file", S), ("var", S), ("label", S)),
     # Value labels of each decodable Stata file.
