@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from surveyweave.llm.storage import stored
 
 WINDOW = 3
-# After a line break, and after the space behind a sentence; initials and the like end no sentence.
+# A line ends with a line break, or with the space behind a sentence; initials and the like end no sentence.
+_ENDS = r"""\n|[.!?](?<=[^\s.]{2}.)["'”’)\]]?[\x20\t]{1,4}(?=\S)|[。！？](?=[^\s”’」』）])"""
+_MARK = "\uffff"
+# The places behind such ends, found without a mark. That takes three times as long.
 _STARTS = r"""(?<=\n)|(?<=[\x20\t])(?=\S)(?<=[^\s.]{2}[.!?]["'”’)\]]?[\x20\t]{1,4})|(?<=[。！？])(?=[^\s”’」』）])"""
 
 
-def _lines(text: str) -> Column:
+def _lines(text: str | Column) -> Column:
     """The lines of a text column, each with the white space that ends it."""
-    return F.split(text, _STARTS)
+    marked = F.split(F.regexp_replace(text, _ENDS, "$0" + _MARK), _MARK)
+    return F.when(F.contains(text, F.lit(_MARK)), F.split(text, _STARTS)).otherwise(marked)
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -38,7 +42,8 @@ def _windows(docs: DataFrame) -> DataFrame:
             (F.get("h", i) != blank)
             | (F.coalesce(F.get("h", i + 1), blank) != blank)
             | (F.coalesce(F.get("h", i + 2), blank) != blank),
-            F.xxhash64(F.get("h", i), F.get("h", i + 1), F.get("h", i + 2)),
+            # Two hashes, as among very many windows one of 64 bits would take some for repeats wrongly.
+            F.struct(*(f(F.get("h", i), F.get("h", i + 1), F.get("h", i + 2)).alias(f.__name__) for f in (F.xxhash64, F.hash))),
         ),
     )
     return hashed.select("doc_id", "text_hash", F.posexplode(entries).alias("line", "window")).where(

@@ -233,12 +233,12 @@ def _cross_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, found: D
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``root``.
 
     Words are split at ASCII white space and compared without regard to the case of A-Z. Texts are
     linked when their sets of ``words``-word shingles have a similarity of 0.8 or more; a shorter text
-    is one shingle. ``component_id`` is the smallest id that can be reached over links. A null text or
-    one without words is linked with nothing. Repeated rows are in one group.
+    is one shingle. ``component_id`` is the smallest id that can be reached over links; ``root``
+    tells groups apart even where ids are null or shared. A null text or one without words is linked with nothing. Repeated rows are in one group.
     """
     prints = stored(_prints(docs, words), "shingle-prints")
     nodes = stored(
@@ -265,10 +265,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     found = components(links)
     labelled = nodes.join(found, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     ids = stored(labelled.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
-    labels = stored(labelled.join(ids, "root").select("node", "component_id"), "node-components")
+    labels = stored(labelled.join(ids, "root").select("node", "component_id", "root"), "node-components")
     return prints.join(labels, "node", "left").select(
         "doc_id", "text_hash", "n_shingles",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "root",
     )
 
 
@@ -279,7 +279,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 5) -> DataFrame:
     """
     groups = near_duplicate_groups(docs, words)
     first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    kept = stored(groups.where("n_shingles > 0").groupBy("component_id").agg(first).select("first.*"), "kept-documents")
+    kept = stored(groups.where("n_shingles > 0").groupBy("root").agg(first).select("first.*"), "kept-documents")
     kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     texts = docs.where(~blank).withColumn("_text_hash", F.xxhash64("text"))

@@ -104,7 +104,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on two-word shingles, and whether it stands for it."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), words=2)
-    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,3 +104,20 @@ def test_stages_take_odd_rows_and_clashing_columns(spark):
             assert result.columns == docs.columns and result.count() <= table.count(), name
     first = corpus_pipeline.drop_low_quality(spark, docs, "")
     assert [r.doc_id for r in corpus_pipeline.drop_repeated_passages(spark, first, "").collect()] == [1]
+
+
+def test_documents_without_an_id_of_their_own_stay_apart(spark):
+    # Made-up documents: three different ones without an id, two that share one, and a copy.
+    rng = random.Random(11)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (9, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in near_duplicates.keep_one_of_each(docs).collect()) == sorted(texts)
+
+
+def test_lines_are_the_same_with_and_without_a_mark(spark):
+    rng = random.Random(12)
+    texts = ["".join(rng.choice(["ab", "c", ".", "!", "?", '"', "”", " ", "  ", "\t", "\n", "。", "J.", "é"]) for _ in range(60)) for _ in range(400)]
+    rows = spark.createDataFrame([(t, "￿ " + t) for t in texts], "a string, b string")
+    for a, b in rows.select(line_dedup._lines(F.col("a")), line_dedup._lines(F.col("b"))).collect():
+        assert [b[0][2:], *b[1:]] == a
