@@ -9,19 +9,20 @@ space is encoded once per worker.
 from __future__ import annotations
 
 import json
-import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-MEMO = 400_000  # pieces whose tokens a task remembers
+MEMO = 500_000  # pieces whose tokens a task remembers
 ROWS = 512  # rows per output batch
 
+_SETTLED = "\u0250"  # Latin letters below are alike in all Unicode versions
 # Characters that str.split takes for white space and the tokenizer does not.
 _SPLIT_ONLY = regex.compile("[\x1c-\x1f]")
 
@@ -33,6 +34,22 @@ def byte_alphabet() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+class _Pieces(dict):
+    """What ``work`` makes of each piece, done when first asked for; up to ``size`` pieces are remembered."""
+
+    def __init__(self, work: Callable[[str], object], size: int):
+        super().__init__()
+        self.work, self.size = work, size
+
+    def __missing__(self, piece: str) -> object:
+        found = self.work(piece)
+        if len(self) >= self.size:
+            self.clear()
+        if len(piece) <= 64:
+            self[piece] = found
+        return found
+
+
 class Encoder:
     """Encodes text as the tokenizer file describes it: added tokens, normalisation, split, merges."""
 
@@ -53,11 +70,16 @@ class Encoder:
         self.tokens = {i: token for token, i in (self.vocabulary | self.added).items()}
         self._added = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self._words = regex.compile(splits[0]["pattern"]["Regex"])
-        self._compose, self._lower = "NFC" in steps, "Lowercase" in steps
+        self._lower = "Lowercase" in steps
+        # For later characters, what is a letter and how it composes depends on the Unicode version, so
+        # the library decides.
+        library = Tokenizer.from_file(path)
+        self._normal, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self._alphabet = dict(enumerate(byte_alphabet()))
         bare = (token.removesuffix(suffix) for token in self.vocabulary)
         self.joined = {token[i - 1 : i + 1] for token in bare for i in range(1, len(token))}
-        self._pieces: dict[str, tuple[bytes, str]] = {}
+        self._pieces = _Pieces(self._piece, MEMO)
+        self._lengths = _Pieces(self._length, 2 * MEMO)
 
     def fragments(self, word: str) -> list[str]:
         """A word, written in the byte alphabet, cut at every pair that no token holds."""
@@ -65,46 +87,47 @@ class Encoder:
         cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
 
-    def _word(self, word: str) -> list[int]:
-        if not word.isascii():
-            word = word.encode("utf-8").decode("latin-1")
-        *before, last = self.fragments(word.translate(self._alphabet))
-        ids = [token.id for fragment in before for token in self._inner.tokenize(fragment)]
-        return ids + [token.id for token in self._last.tokenize(last)]
+    def _words_of(self, piece: str) -> Iterator[str]:
+        """Words of a piece, written in the byte alphabet."""
+        if piece > "" and max(piece) >= _SETTLED:
+            return (word for word, _ in self._split(self._normal(piece)))
+        piece = piece.lower() if self._lower else piece
+        words = (piece,) if piece.isalpha() else self._words.findall(piece)
+        return ((w if w.isascii() else w.encode("utf-8").decode("latin-1")).translate(self._alphabet) for w in words)
+
+    def _tokens(self, piece: str) -> Iterator[list]:
+        """Tokens of each fragment of a piece."""
+        for word in self._words_of(piece):
+            *before, last = self.fragments(word)
+            for fragment in before:
+                yield self._inner.tokenize(fragment)
+            yield self._last.tokenize(last)
 
     def _piece(self, piece: str) -> tuple[bytes, str]:
-        found = self._pieces.get(piece)
-        if found is None:
-            words = (piece,) if piece.isalpha() else self._words.findall(piece)
-            ids = [i for word in words for i in self._word(word)]
-            found = array("I", ids).tobytes(), " ".join(self.tokens[i] for i in ids)
-            if len(self._pieces) >= MEMO:
-                self._pieces.clear()
-            if len(piece) <= 64:
-                self._pieces[piece] = found
-        return found
+        if piece in self.added:
+            return array("I", [self.added[piece]]).tobytes(), piece
+        ids = [token.id for tokens in self._tokens(piece) for token in tokens]
+        return array("I", ids).tobytes(), " ".join([self.tokens[i] for i in ids])
+
+    def _length(self, piece: str) -> int:
+        return 1 if piece in self.added else sum(map(len, self._tokens(piece)))
 
-    def _pieces_of(self, text: str) -> list[tuple[bytes, str]]:
-        found: list[tuple[bytes, str]] = []
+    def _parts(self, text: str) -> Iterator[list[str]]:
+        """Pieces between white space; an added token is a part by itself."""
         for part in self._added.split(text) if "<" in text else (text,):
             if part in self.added:
-                found.append((array("I", [self.added[part]]).tobytes(), part))
-                continue
-            if self._compose and not part.isascii():
-                part = unicodedata.normalize("NFC", part)
-            if self._lower:  # each character by itself: a final sigma is like any other
-                part = part.replace("Σ", "σ").lower()
-            found += map(self._piece, [part] if _SPLIT_ONLY.search(part) else part.split())
-        return found
+                yield [part]
+            elif part:
+                yield [part] if _SPLIT_ONLY.search(part) else part.split()
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Token ids as little-endian 32-bit integers, and the decoded text."""
-        found = self._pieces_of(text)
+        found = [own for pieces in self._parts(text) for own in map(self._pieces.__getitem__, pieces)]
         return b"".join(ids for ids, _ in found), " ".join(decoded for ids, decoded in found if ids)
 
     def length(self, text: str) -> int:
         """Number of tokens."""
-        return sum(len(ids) for ids, _ in self._pieces_of(text)) // 4
+        return sum(sum(map(self._lengths.__getitem__, pieces)) for pieces in self._parts(text))
 
 
 @lru_cache(maxsize=1)
@@ -140,14 +163,14 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids binary, decoded string")
 
 
-def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row; a null text has none."""
+def token_lengths(docs: DataFrame, tokenizer: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``n_tokens`` of every row; a null text has none."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
         for batch in batches:
             lengths = [encoder.length(text or "") for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64())], names=["doc_id", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(lengths, pa.int64())], names=[*keep, "n_tokens"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_tokens long")
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(*keep, "text").mapInArrow(measure, f"{kinds}, n_tokens long")
