@@ -184,6 +184,8 @@ class Repairs:
         ).alias("part"))
         whole = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
         kind = whole.schema["conv_id"].dataType.simpleString()
+        # Dealt anew, as Spark would put these short rows into one task, and the search takes time.
+        whole = whole.repartition(int(whole.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         plans = whole.mapInArrow(_plans, f"conv_id {kind}, illegal long, cost long, audit string, "
                                          "turns array<struct<place: bigint, role: string>>")
         numbers = marked.groupBy("conv_id").agg(

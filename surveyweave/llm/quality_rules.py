@@ -2,9 +2,11 @@
 
 Each document that passes the base limits becomes a vector of transformed surface statistics. For
 every language and source the minimum-covariance-determinant estimate finds the densest three
-quarters of the vectors: concentration steps alternate between distances to the current centre and
-moments of the nearest vectors, each as one aggregation over all documents. A document whose
-Mahalanobis distance to its group lies beyond the cutoff is rejected.
+quarters of the vectors. Concentration steps alternate between distances to the current centre and
+moments of the nearest vectors. They begin on vectors drawn from the group, from many small random
+subsets; the one that leads to the least determinant is where the steps over all documents start. A
+document whose Mahalanobis distance lies beyond the cutoff is rejected. The estimate of a source counts the more, the more documents it rests on; the rest
+is made up by the estimates of the language and of all documents.
 """
 
 from __future__ import annotations
@@ -34,8 +36,10 @@ TOLERANCES = {
 }
 SHARE = 0.75  # part of a group that the estimate rests on
 CUTOFF = 27.9  # chi-squared with six degrees of freedom: one clean document in 10,000 lies beyond
-SMALL_GROUP = 100  # smaller groups share the estimate of their language, or of all languages
-STEPS = 4
+SMALL_GROUP = 100  # documents of a group whose own estimate counts for half
+DRAWN = 1_000  # different vectors of a group, at most, on which starts are tried
+STARTS, BEST = 50, 5  # random subsets, and how many of them are followed to the end
+STEPS = 4  # over all documents
 
 _P = len(TOLERANCES)
 _PAIRS = [(i, j) for i in range(_P) for j in range(i, _P)]
@@ -67,77 +71,103 @@ def _consistency() -> float:
     return SHARE / _chi2_below(low, _P + 2)
 
 
-def _invert(scale: float):
-    tolerance = np.diag(np.square(list(TOLERANCES.values())))
+_TOLERANCE = np.diag(np.square(list(TOLERANCES.values())))
+_ESTIMATE = "group_key string, centre array<double>, precision array<double>"
 
-    def groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            precision = []
-            for mean, products in zip(frame["centre"], frame["products"]):
-                covariance = np.zeros((_P, _P))
-                for (i, j), value in zip(_PAIRS, products):
-                    covariance[i, j] = covariance[j, i] = value - mean[i] * mean[j]
-                precision.append(np.linalg.inv(covariance * scale + tolerance).ravel())
-            yield pd.DataFrame({"group_key": frame["group_key"], "centre": frame["centre"], "precision": precision})
 
-    return groups
+def _concentrate(rows: np.ndarray, subset: np.ndarray, steps: int, scale: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """Determinant and inverse of the covariance after some steps from a subset of ``rows``, and the subset reached."""
+
+    def covariance(factor: float) -> np.ndarray:
+        away = subset - subset.mean(axis=0)
+        return away.T @ away / len(subset) * factor + _TOLERANCE
 
+    inverse, near = np.linalg.inv(covariance(1.0)), math.ceil(SHARE * len(rows))
+    for _ in range(steps):
+        away = rows - subset.mean(axis=0)
+        subset = rows[np.argpartition((away @ inverse * away).sum(axis=1), near - 1)[:near]]
+        inverse = np.linalg.inv(covariance(scale))
+    return float(np.linalg.det(covariance(scale))), inverse, subset
 
-def _estimates(nearest: DataFrame, scale: float) -> DataFrame:
+
+def _starts(members: DataFrame, scale: float) -> DataFrame:
+    """An estimate of each group to start from.
+
+    Vectors are drawn by their hash, so that copies count once and a task that runs again draws the same.
+    """
     names = list(TOLERANCES)
+    drawn = members.groupBy("group_key", F.pmod(F.xxhash64(*names), F.lit(DRAWN)).alias("_slot")).agg(
+        F.min(F.struct(F.xxhash64(F.lit(1), *names).alias("order"), *names)).alias("_v")
+    )
+
+    def best(group: pd.DataFrame) -> pd.DataFrame:
+        rows = group.sort_values(["order", *names])[names].to_numpy()
+        subsets = (np.random.default_rng(k).integers(0, len(rows), _P + 1) for k in range(STARTS))
+        tried = sorted((_concentrate(rows, rows[own], 2, scale) for own in subsets), key=lambda x: x[0])[:BEST]
+        _, inverse, subset = min((_concentrate(rows, own, 10, scale) for *_, own in tried), key=lambda x: x[0])
+        return pd.DataFrame({"group_key": group["group_key"].iloc[:1], "centre": [subset.mean(axis=0)], "precision": [inverse.ravel()]})
+
+    # Dealt by number, as Spark would put these few rows into one task, and the steps take time.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = drawn.select("group_key", "_v.*").repartition(tasks, "group_key").groupBy("group_key")
+    return stored(groups.applyInPandas(best, _ESTIMATE), "quality-estimates")
+
+
+def _concentrated(members: DataFrame, estimates: DataFrame, scale: float) -> DataFrame:
+    """New estimates from the ``SHARE`` of each group's vectors that lie nearest to the old ones."""
+    names = list(TOLERANCES)
+    rated = members.join(estimates, "group_key").withColumn("distance", _distance()).drop("centre", "precision")
+    limits = rated.groupBy("group_key").agg(F.percentile_approx("distance", SHARE, 10_000).alias("limit"))
+    nearest = rated.join(stored(limits, "quality-limits"), "group_key").where(F.col("distance") <= F.col("limit"))
     moments = nearest.groupBy("group_key").agg(
         F.array(*(F.avg(n) for n in names)).alias("centre"),
         F.array(*(F.avg(F.col(names[i]) * F.col(names[j])) for i, j in _PAIRS)).alias("products"),
     )
-    schema = "group_key string, centre array<double>, precision array<double>"
-    return stored(moments.mapInPandas(_invert(scale), schema), "quality-estimates")
-
 
-def _with_distance(points: DataFrame, estimates: DataFrame) -> DataFrame:
-    away = [F.col(n) - F.col("centre")[i] for i, n in enumerate(TOLERANCES)]
-    terms = [F.col("precision")[i * _P + j] * away[i] * away[j] * (1 if i == j else 2) for i, j in _PAIRS]
-    distance = reduce(lambda a, b: a + b, terms)
-    return points.join(estimates, "group_key").withColumn("distance", distance).drop("centre", "precision")
+    def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            precision = []
+            for mean, products in zip(frame["centre"], frame["products"]):
+                covariance = np.zeros((_P, _P))
+                for (i, j), value in zip(_PAIRS, products):
+                    covariance[i, j] = covariance[j, i] = value - mean[i] * mean[j]
+                precision.append(np.linalg.inv(covariance * scale + _TOLERANCE).ravel())
+            yield pd.DataFrame({"group_key": frame["group_key"], "centre": frame["centre"], "precision": precision})
 
+    return stored(moments.mapInPandas(invert, _ESTIMATE), "quality-estimates")
 
-def _grouped(points: DataFrame) -> DataFrame:
-    """Give each document the key of the narrowest group that is large enough, as ``group_key``.
 
-    ``member_of`` has the keys of all groups whose estimates the document takes part in.
-    """
-    sizes = points.groupBy("_lang", "_source").agg(F.count("*").alias("_n"))
-    by_lang = sizes.groupBy("_lang").agg(F.sum("_n").alias("_m"))
-    own, lang = F.to_json(F.struct("_lang", "_source")), F.to_json(F.struct("_lang"))
-    keys = sizes.join(by_lang, "_lang").select(
-        "_lang",
-        "_source",
-        F.when(F.col("_n") >= SMALL_GROUP, own).when(F.col("_m") >= SMALL_GROUP, lang).otherwise("all").alias("group_key"),
-        F.array(own, lang, F.lit("all")).alias("_within"),
-    )
-    keys = stored(keys, "quality-sources")
-    used = keys.agg(F.collect_set("group_key").alias("_used"))
-    keys = keys.crossJoin(F.broadcast(used)).select(
-        "_lang", "_source", "group_key", F.array_intersect("_within", "_used").alias("member_of")
-    )
-    # Written, so that the planner knows their size: few groups travel to the documents, not the reverse.
-    return points.join(stored(keys, "quality-groups"), ["_lang", "_source"]).drop("_lang", "_source")
+def _distance() -> Column:
+    """Squared Mahalanobis distance of a vector to the centre beside it."""
+    away = [F.col(n) - F.col("centre")[i] for i, n in enumerate(TOLERANCES)]
+    return reduce(lambda a, b: a + b, (F.col("precision")[i * _P + j] * away[i] * away[j] * (1 if i == j else 2) for i, j in _PAIRS))
 
 
 def robust_distances(points: DataFrame) -> DataFrame:
-    """Add ``distance``, the squared robust Mahalanobis distance of each row to its ``group_key``.
+    """Add ``distance``, the squared robust Mahalanobis distance of each row to its source and language.
 
-    The rows need the columns of ``TOLERANCES``, and in ``member_of`` the groups they count in. Each step reads all rows; only one centre and one
-    matrix per group pass between steps.
+    The rows need ``_lang``, ``_source`` and the columns of ``TOLERANCES``. Each step reads all rows; only one
+    centre and one matrix per group pass between steps.
     """
-    members = points.select(F.explode("member_of").alias("group_key"), *TOLERANCES)
-    estimates = _estimates(members, 1.0)
+    levels = [F.to_json(F.struct("_lang", "_source")), F.to_json(F.struct("_lang")), F.lit("all")]
+    # Written, as every step reads it.
+    members = stored(points.select(F.explode(F.array(*levels)).alias("group_key"), *TOLERANCES), "quality-vectors")
     scale = _consistency()
+    estimates = _starts(members, scale)
     for _ in range(STEPS):
-        rated = _with_distance(members, estimates)
-        limits = rated.groupBy("group_key").agg(F.percentile_approx("distance", SHARE, 10_000).alias("limit"))
-        nearest = rated.join(stored(limits, "quality-limits"), "group_key").where(F.col("distance") <= F.col("limit"))
-        estimates = _estimates(nearest, scale)
-    return _with_distance(points, estimates)
+        estimates = _concentrated(members, estimates, scale)
+    sizes = members.groupBy("group_key").agg(F.count("*").alias("size"))
+    estimates = stored(estimates.join(sizes, "group_key").select("group_key", "centre", "precision", "size"), "quality-groups")
+
+    rated, found = points, []
+    for k, level in enumerate(levels):
+        rated = rated.withColumn("group_key", level).join(estimates, "group_key").withColumns(
+            {f"_d{k}": _distance(), f"_w{k}": 1 / (1 + F.pow(SMALL_GROUP / F.col("size"), F.lit(4)))}
+        ).drop("group_key", "centre", "precision", "size")
+        found += [f"_d{k}", f"_w{k}"]
+    own, language = F.col("_w0"), F.col("_w1")
+    wider = language * F.col("_d1") + (1 - language) * F.col("_d2")
+    return rated.withColumn("distance", own * F.col("_d0") + (1 - own) * wider).drop(*found)
 
 
 def rate_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -160,7 +190,7 @@ def rate_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
         text_statistics(rows, ["_keep", "_lang", "_source"]).withColumn("base_failed", failed), "quality-counts"
     )
     points = counted.where(~F.col("base_failed")).withColumns(_vector())
-    rated = robust_distances(_grouped(points)).drop("group_key", "member_of", *TOLERANCES)
+    rated = robust_distances(points).drop("_lang", "_source", *TOLERANCES)
     rejected = counted.where("base_failed").drop("_lang", "_source").withColumn("distance", F.lit(None).cast("double"))
     return (
         rated.unionByName(rejected)
