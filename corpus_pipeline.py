@@ -17,6 +17,7 @@ from surveyweave.llm.quality_rules import rate_documents
 from surveyweave.llm.queries import tokenizer_file
 from surveyweave.llm.secrets import find_secrets, redact
 from surveyweave.llm.storage import stored
+from surveyweave.session import new_run_dir
 
 
 OWN = ["doc_id", "text", "lang", "source"]  # the columns that stages work on
@@ -46,9 +47,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take repeated passages out of texts; a document of which nothing is left goes."""
-    cleaned = remove_repeated_lines(_open(docs))
-    return _close(cleaned.where((F.col("n_removed_lines") == 0) | (F.trim("text") != "")), docs)
+    """Take repeated passages out of texts; a document of which only white space is left goes."""
+    # Written first, as Spark would copy the search for lines into the filter.
+    cleaned = stored(remove_repeated_lines(_open(docs)), "cleaned-documents")
+    return _close(cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,8 +64,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack all documents into training sequences by their encoded length; each text has an end mark."""
-    return pack_texts(docs, tokenizer_file())
+    """Pack all documents into training sequences by their encoded length; each text has an end mark.
+
+    Pieces name a document by id and text hash, so that ``sequence_tokens`` finds it whatever its id.
+    """
+    return pack_texts(docs.withColumn("text_hash", F.xxhash64("text")), tokenizer_file(), ("doc_id", "text_hash"))
 
 
 STAGES = [
@@ -75,9 +80,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``."""
+def run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``folder``.
+
+    Each stage's rows stay below the new folder ``out``, under its name: ``secret-scan`` has the texts that
+    the sequences of ``packing`` are made of.
+    """
+    out = out or new_run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), "stage-" + name.replace(" ", "-"))
+        path = f"{out}/{name.replace(' ', '-')}"
+        stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
