@@ -15,7 +15,9 @@ from surveyweave.llm.storage import stored
 
 WINDOW = 3
 # A line ends with a line break, or with the space behind a sentence; initials and the like end no sentence.
-_ENDS = r"""\n|[.!?](?<=[^\s.]{2}.)["'”’)\]]?[\x20\t]{1,4}(?=\S)|[。！？](?=[^\s”’」』）])"""
+_ENDS = (
+    r"""[\n.!?。！？](?:(?<=\n)|(?<=[^\s.]{2}[.!?])["'”’)\]]?[\x20\t]{1,4}(?=\S)|(?<=[。！？])(?=[^\s”’」』）]))"""
+)
 _MARK = "\uffff"
 # The places behind such ends, found without a mark. That takes three times as long.
 _STARTS = r"""(?<=\n)|(?<=[\x20\t])(?=\S)(?<=[^\s.]{2}[.!?]["'”’)\]]?[\x20\t]{1,4})|(?<=[。！？])(?=[^\s”’」』）])"""
@@ -28,7 +30,7 @@ def _lines(text: str | Column) -> Column:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``window`` hashes with the place (``doc_id``, text hash, first line) where each starts.
+    """``window`` and ``check`` hashes with the place (``doc_id``, text hash, first line) where each starts.
 
     A text of fewer than three lines is one window. Windows of blank lines are left out.
     """
@@ -43,27 +45,23 @@ def _windows(docs: DataFrame) -> DataFrame:
             | (F.coalesce(F.get("h", i + 1), blank) != blank)
             | (F.coalesce(F.get("h", i + 2), blank) != blank),
             # Two hashes, as among very many windows one of 64 bits would take some for repeats wrongly.
-            F.struct(*(f(F.get("h", i), F.get("h", i + 1), F.get("h", i + 2)).alias(f.__name__) for f in (F.xxhash64, F.hash))),
+            F.struct(*(f(F.get("h", i), F.get("h", i + 1), F.get("h", i + 2)).alias(c) for f, c in ((F.xxhash64, "window"), (F.hash, "check")))),
         ),
     )
-    return hashed.select("doc_id", "text_hash", F.posexplode(entries).alias("line", "window")).where(
-        F.col("window").isNotNull()
-    )
+    rows = hashed.select("doc_id", "text_hash", F.posexplode(entries).alias("line", "own")).where(F.col("own").isNotNull())
+    return rows.select("own.window", "own.check", "doc_id", "text_hash", "line")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per document with later occurrences: ``doc_id``, ``text_hash`` and sorted ``starts`` of windows."""
-    windows = _windows(docs).withColumn("place", F.struct("doc_id", "text_hash", "line")).select("window", "place")
-    first = (
-        windows.groupBy("window")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .where(~F.col("first").eqNullSafe(F.col("last")))
-        .select("window", "first")
-    )
-    # Written first, so that the join below can split the partition of a very common window.
-    first = stored(first, "repeated-windows")
+    key = ["window", "check"]
+    windows = stored(_windows(docs), "line-windows")  # read twice, hashed once
+    repeated = stored(windows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key), "repeated-windows")
+    # The repeated table is written first, so that the join can split the partition of a very common window.
+    places = stored(windows.join(repeated, key).select(*key, F.struct("doc_id", "text_hash", "line").alias("place")), "window-places")
+    first = stored(places.groupBy(*key).agg(F.min("place").alias("first")), "first-places")
     return (
-        windows.join(first, "window")
+        places.join(first, key)
         .where(~F.col("place").eqNullSafe(F.col("first")))
         .groupBy("place.doc_id", "place.text_hash")
         .agg(F.sort_array(F.collect_set("place.line")).alias("starts"))
