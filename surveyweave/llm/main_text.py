@@ -1,17 +1,19 @@
 """Main text of web pages, with the templates of each site taken out.
 
-Every element that may belong to a template is hashed with all it contains. Elements that recur on
-many pages of a host are that site's template and go, as do elements whose tag or name gives away a
-menu, notice, advert or the like, unless they wrap the page's own text. What remains of the article is
-the page's text.
+Every element is hashed with all it contains. Elements that recur on many pages of a host are that
+site's template and go first. Tags and names that give away a menu, notice, advert or the like then decide
+on what differs from page to page, and on hosts with too few pages to tell; elements that wrap the page's
+own text stay. What remains of the article is the page's text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from surveyweave.llm.storage import stored
 MIN_PAGES = 5  # a template recurs on at least so many pages of its host, each with its own headline
 ROWS = 256
 
-HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "select", "textarea", "button"}
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "select", "textarea", "button"}
 ASIDES = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
@@ -30,7 +32,8 @@ NAMES = re.compile(
     r"subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.IGNORECASE)
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.IGNORECASE)
+ADVERTS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|promo|sponsored)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 CONTENT = {"article", "main"}
 SINGLE = {"html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}  # never a template by themselves
@@ -42,164 +45,214 @@ INLINE = {
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+MARKED = 1  # the tag or name says that the element isn't main text
+FIRM = 2  # so clearly that this holds even for one with nearly all of the page's text
+COMMENTS = 4  # readers' comments, which never are main text
+ARTICLE = 8  # an article or main element
 
-class _Element:
-    __slots__ = ("tag", "name", "parent", "marked", "firm", "comments", "article", "aside", "hidden", "content", "digest", "code")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Element | None):
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        self.tag = tag
-        self.hidden = tag in HIDDEN or bool(parent and parent.hidden)
-        self.parent, self.name = parent, (tag, *names.split()[:1])
-        self.comments = bool(COMMENTS.search(names))
-        self.article = tag in CONTENT or attributes.get("role") == "main"
-        self.content = self.article or bool(parent and parent.content)
-        self.firm = tag in ASIDES - {"form"} or attributes.get("role") in ROLES - {"form"} or "hidden" in attributes
-        self.marked = self.firm or tag == "form" or attributes.get("role") == "form"
-        self.marked = self.marked or tag not in CONTENT | {"html", "body"} and bool(NAMES.search(names))
-        self.aside = self.marked or bool(parent and parent.aside)
-        self.digest = blake2b(f"<{tag} {names}>".encode("utf-8", "replace"), digest_size=8)
-        self.code: list[int] = []  # gets the hash when the element ends; blocks in it share the list
+def _hash(text: str) -> bytes:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
 
 
-    def around(self) -> Iterator[_Element]:
-        """This element and those that hold it, innermost first."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
+def _kind(tag: str, names: str, attributes: dict[str, str | None]) -> int:
+    role = attributes.get("role")
+    kind = ARTICLE if tag in CONTENT or role == "main" else 0
+    if tag in ASIDES - {"form"} or role in ROLES - {"form"} or "hidden" in attributes:
+        kind |= MARKED | FIRM
+    elif tag == "form" or role == "form":
+        kind |= MARKED
+    if tag not in CONTENT | {"html", "body"} and NAMES.search(names):
+        kind |= MARKED | (FIRM if ADVERTS.search(names) else 0)
+    return kind | (COMMENTS if kind & MARKED and COMMENT_NAMES.search(names) else 0)
 
 
-class _Page(HTMLParser):
-    """Collects text blocks with the removable elements around them, and all elements' hashes."""
+class Page(HTMLParser):
+    """A page's elements and text blocks, each in page order and with the place of the element around it (or -1)."""
 
-    def __init__(self):
+    def __init__(self, html: str, by_name: bool = True):
         super().__init__(convert_charrefs=True)
-        self.open: list[_Element] = []
-        self.blocks: list[tuple[str, int, _Element | None, list[list[int]]]] = []
-        self.hashes: set[int] = set()
-        self.text: list[str] = []
-        self.headline: list[str] = []  # title and main headings
-        self.linked = 0  # characters of the block that are in links
-        self.in_link = False
-
-    def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
+        self.by_name = by_name
+        self.parents: list[int] = []
+        self.kinds: list[int] = []
+        self.names: list[int] = []  # hash of tag and first name; 0 without a name
+        self.codes: list[int] = []  # hash of all that the element holds; 0 where it can't be a template
+        self.texts: list[str] = []
+        self.sizes: list[int] = []  # characters outside of links
+        self.within: list[int] = []
+        self._open: list[tuple[str, int, bool, int, blake2b]] = []  # tag, place, hidden, blocks before, digest
+        self._tags: Counter[str] = Counter()
+        self._text: list[str] = []
+        self._headline: list[str] = []  # title and main headings
+        self._linked = 0  # characters of the block that are in links
+        self._in_link = False
+        self._advert: list[str] = []  # the open inline advert and elements of its tag in it
+        self.feed(html)
+        self.close()
+        self._end_block()
+        while self._open:
+            self.handle_endtag(self._open[-1][0])
+        opening = [self.texts[i] for i in self.kept()[:2]]
+        self.headline = int.from_bytes(_hash(" ".join(["".join(self._headline), *opening])), "little", signed=True)
+
+    def _end_block(self) -> None:
+        text = " ".join("".join(self._text).split())
         if text:
-            around = [e.code for e in self.open]
-            self.blocks.append((text, max(len(text) - self.linked, 0), self.open[-1] if self.open else None, around))
-        self.text, self.linked, self.in_link = [], 0, False
+            self.texts.append(text)
+            self.sizes.append(max(len(text) - self._linked, 0))
+            self.within.append(self._open[-1][1] if self._open else -1)
+        self._text, self._linked, self._in_link, self._advert = [], 0, False, []
 
     def handle_starttag(self, tag, attributes):
-        if tag not in INLINE:
-            self.end_block()
-        elif tag == "a":
-            self.in_link = True
-        if tag in EMPTY or tag in INLINE:
+        if tag in INLINE:
+            self._in_link |= tag == "a"
+            names = " ".join(value or "" for name, value in attributes if name in {"class", "id"})
+            if self._advert[:1] == [tag] or self.by_name and not self._advert and ADVERTS.search(names):
+                self._advert.append(tag)
             return
-        if self.open and self.open[-1].tag in CLOSED_BY.get(tag, ()):
-            self.handle_endtag(self.open[-1].tag)
-        if tag not in INLINE and self.open and self.open[-1].tag == "p":
+        self._end_block()
+        if tag in EMPTY:
+            return
+        if self._open and self._open[-1][0] in CLOSED_BY.get(tag, ()):
+            self.handle_endtag(self._open[-1][0])
+        if self._open and self._open[-1][0] == "p":
             self.handle_endtag("p")
-        self.open.append(_Element(tag, dict(attributes), self.open[-1] if self.open else None))
+        values = dict(attributes)
+        names = f"{values.get('class') or ''} {values.get('id') or ''}"
+        first = names.split()[:1]
+        _, parent, hidden, _, _ = self._open[-1] if self._open else ("", -1, False, 0, None)
+        digest = blake2b(f"<{tag} {names}>".encode("utf-8", "replace"), digest_size=8)
+        self._open.append((tag, len(self.parents), hidden or tag in HIDDEN, len(self.texts), digest))
+        self._tags[tag] += 1
+        self.parents.append(parent)
+        self.kinds.append(_kind(tag, names, values) if self.by_name else 0)
+        self.names.append(crc32(f"{tag} {first[0]}".encode("utf-8", "replace")) if first else 0)
+        self.codes.append(0)
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)
-        if tag not in EMPTY and tag not in INLINE:
+        if tag not in EMPTY:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag == "a":
-            self.in_link = False
-        if tag in INLINE or not any(e.tag == tag for e in self.open):
+        if tag in INLINE:
+            self._in_link &= tag != "a"
+            if self._advert[:1] == [tag]:
+                self._advert.pop()
             return
-        self.end_block()
-        while True:
-            ended = self.open.pop()
-            code = int.from_bytes(ended.digest.digest(), "little", signed=True)
-            if self.open:
-                self.open[-1].digest.update(ended.digest.digest())
-            if not ended.article and ended.tag not in SINGLE:  # articles may share a single paragraph
-                ended.code.append(code)
-                self.hashes.add(code)
-            if ended.tag == tag:
-                return
+        if not self._tags[tag]:
+            return
+        self._end_block()
+        ended = ""
+        while ended != tag:
+            ended, place, _, before, digest = self._open.pop()
+            self._tags[ended] -= 1
+            if self._open:
+                self._open[-1][4].update(digest.digest())
+            # Articles may share a single paragraph; elements without text needn't be looked up.
+            if ended not in SINGLE | CONTENT and not self.kinds[place] & ARTICLE and len(self.texts) > before:
+                self.codes[place] = int.from_bytes(digest.digest(), "little", signed=True)
 
     def handle_data(self, data):
-        if self.open:
-            self.open[-1].digest.update(data.encode("utf-8", "replace"))
-            if self.open[-1].tag in {"title", "h1"}:
-                self.headline.append(data)
-            if self.open[-1].hidden:
+        if self._open:
+            tag, _, hidden, _, digest = self._open[-1]
+            digest.update(data.encode("utf-8", "replace"))
+            if tag in {"title", "h1"}:
+                self._headline.append(data)
+            if hidden:
                 return
-        self.text.append(data)
-        self.linked += len(data) if self.in_link else 0
+        if not self._advert:
+            self._text.append(data)
+            self._linked += len(data) if self._in_link else 0
+
+    def kept(self, templates: Collection[int] = ()) -> list[int]:
+        return kept_blocks(self.parents, self.kinds, self.names, self.codes, self.sizes, self.within, templates)
 
 
-def _wrappers(page: _Page) -> set[_Element]:
+def _wrappers(parents, kinds, names, around, held: Counter[int], outside: int) -> set[int]:
     """Elements that go by a removable tag or name but hold the page's own text.
 
-    They are those around an article or main element with more text than all that stays otherwise, or
-    those that would take nearly all of the page's text with them. Comments never count, nor does text
-    in links. Elements of the same tag and first name as the innermost one are alike.
+    They are those around an article or main element with more text than all that stays otherwise
+    (``outside``), or those that would take nearly all of the page's text with them. Comments never count,
+    nor does text in links. Elements of the same tag and first name as the innermost one are alike.
     """
-    outside, held = 0, {}
-    for _, size, last, _ in page.blocks:
-        if not (last and last.aside):
-            outside += size
-            continue
-        unit = next(e for e in last.around() if e.marked or e.article)
-        held[unit] = held.get(unit, 0) + size
-    for unit, size in sorted(held.items(), key=lambda item: -item[1]):
-        marked = [e for e in unit.around() if e.marked]
+    for unit, size in held.most_common():
         if size <= outside:
             break
-        if any(e.comments for e in marked):
+        if around[unit] & COMMENTS or not (kinds[unit] & ARTICLE or size > NEARLY_ALL * outside and not around[unit] & FIRM):
             continue
-        if unit.article or size > NEARLY_ALL * outside and not any(e.firm for e in marked):
-            alike = {e for other in held for e in other.around() if e.marked and len(e.name) > 1 and e.name == marked[0].name}
-            return alike.union(marked)
+        marked, at = [], unit
+        while at >= 0:
+            marked += [at] if kinds[at] & MARKED else []
+            at = parents[at]
+        alike = (i for i, name in enumerate(names) if name and name == names[marked[0]] and kinds[i] & MARKED)
+        return {*marked, *alike}
     return set()
 
 
-def parse_page(html: str) -> tuple[list[int], list[tuple[str, list[int]]], int]:
-    """Hashes of the page's removable elements, its main text blocks with those around them, and a hash
-    of its headline with the opening of its text.
+def kept_blocks(parents, kinds, names, codes, sizes, within, templates: Collection[int]) -> list[int]:
+    """Which text blocks of a page are its main text, given the hashes of its site's templates.
 
-    Blocks come from the article or main element where there is one, else from the whole page.
+    Blocks come from the article or main element where there is one, else from the whole page. An element
+    comes after those around it, so one pass hands down what holds for all within.
     """
-    page = _Page()
-    page.feed(html)
-    page.close()
-    page.end_block()
-    while page.open:
-        page.handle_endtag(page.open[-1].tag)
-    wrappers = _wrappers(page)
-    kept = [
-        (text, bool(last and last.content), around)
-        for text, _, last, around in page.blocks
-        if not (last and last.aside) or wrappers and all(e in wrappers for e in last.around() if e.marked)
-    ]
-    if any(content for _, content, _ in kept):
-        kept = [block for block in kept if block[1]]
-    headline = " ".join(["".join(page.headline), *(text for text, *_ in kept[:2])])
-    code = int.from_bytes(blake2b(headline.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-    return sorted(page.hashes), [(text, [h for code in around for h in code]) for text, _, around in kept], code
-
-
-_BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))]))
-
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n = len(parents) + 1  # the last one, at -1, stands for the page itself
+    around, gone, unit, aside = [0] * n, [False] * n, [-1] * n, [False] * n
+    for i, parent in enumerate(parents):
+        around[i] = around[parent] | kinds[i]
+        gone[i] = gone[parent] or codes[i] in templates
+        unit[i] = i if kinds[i] & (MARKED | ARTICLE) else unit[parent]
+    own = [i for i, element in enumerate(within) if not gone[element]]
+    held: Counter[int] = Counter()
+    outside = 0
+    for i in own:
+        if around[within[i]] & MARKED:
+            held[unit[within[i]]] += sizes[i]
+        else:
+            outside += sizes[i]
+    wrappers = _wrappers(parents, kinds, names, around, held, outside)
+    for i, parent in enumerate(parents):
+        aside[i] = aside[parent] or bool(kinds[i] & MARKED) and i not in wrappers
+    content = any(around[element] & ARTICLE and not aside[element] for element in within)
+    return [i for i in own if not aside[within[i]] and (not content or around[within[i]] & ARTICLE)]
+
+
+_PARTS = {
+    "parents": pa.int32(), "kinds": pa.int8(), "names": pa.int64(), "codes": pa.int64(),
+    "texts": pa.string(), "sizes": pa.int32(), "within": pa.int32(),
+}
+_PARTS_SQL = (
+    "parents array<int>, kinds array<tinyint>, names array<long>, codes array<long>, "
+    "texts array<string>, sizes array<int>, within array<int>"
+)
+
+
+def _parser(by_name: bool):
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                pages = [Page(html or "", by_name) for html in part.column("html").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("page_id"), part.column("url"), pa.array([p.headline for p in pages], pa.int64()),
+                     *(pa.array([getattr(p, name) for p in pages], pa.list_(kind)) for name, kind in _PARTS.items())],
+                    names=["page_id", "url", "headline", *_PARTS],
+                )
+
+    return parse
+
+
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS):
             part = batch.slice(at, ROWS)
-            pages = [parse_page(html or "") for html in part.column("html").to_pylist()]
-            blocks = [[{"text": text, "within": within} for text, within in own] for _, own, _ in pages]
+            found = []
+            rows = (part.column(name).to_pylist() for name in (*_PARTS, "templates"))
+            for parents, kinds, names, codes, texts, sizes, within, templates in zip(*rows):
+                kept = kept_blocks(parents, kinds, names, codes, sizes, within, set(templates or ()))
+                found.append(" ".join(texts[i] for i in kept))
             yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"), pa.array([h for h, _, _ in pages], pa.list_(pa.int64())),
-                 pa.array(blocks, _BLOCKS), pa.array([code for _, _, code in pages], pa.int64())],
-                names=["page_id", "url", "elements", "blocks", "headline"],
+                [part.column("page_id"), part.column("url"), pa.array(found, pa.string())], names=["page_id", "url", "text"]
             )
 
 
@@ -216,35 +269,28 @@ def site_templates(pages: DataFrame) -> DataFrame:
     return counts.where(F.col("n") >= MIN_PAGES).select("host", "element")
 
 
-def main_text(pages: DataFrame) -> DataFrame:
+def main_text(pages: DataFrame, by_name: bool = True) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row of ``pages``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined
     by one space in page order. Null or empty pages give an empty text, repeated rows the same one.
-    Pages without a host count as one site.
+    Pages without a host count as one site. Without ``by_name`` only templates are taken out, whatever
+    the tags and names of elements.
     """
-    kinds = [f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url")]
-    schema = ", ".join([*kinds, "elements array<long>", "blocks array<struct<text:string,within:array<long>>>", "headline long"])
+    kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)", 1))
-    parsed = stored(pages.select("page_id", "url", "html").mapInArrow(_parse, schema).withColumn("host", host), "parsed-pages")
-    around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))
-    rows = parsed.select("page_id", "url", "host", "blocks", around.alias("around"))
-
-    # Only text inside removable elements can belong to a template; other pages need no lookup.
-    templates = stored(site_templates(parsed), "site-templates")
-    inside = rows.where(F.size("around") > 0).withColumn("page", F.xxhash64("page_id", "url", "blocks"))
-    removed = (
-        inside.select("page", "host", F.explode("around").alias("element"))
+    # Pages of a host with the same elements lose the same ones, so they may share a key.
+    page = F.sha2(F.to_json(F.struct("host", "codes")), 256)
+    rows = pages.select("page_id", "url", "html").mapInArrow(_parser(by_name), f"{kinds}, headline long, {_PARTS_SQL}")
+    parsed = stored(rows.withColumn("host", host).withColumn("page", page), "parsed-pages")
+
+    elements = parsed.withColumn("elements", F.array_remove(F.array_distinct("codes"), F.lit(0).cast("long")))
+    templates = stored(site_templates(elements), "site-templates")
+    found = (
+        elements.select("page", "host", F.explode("elements").alias("element"))
         .join(templates, ["host", "element"])
         .groupBy("page")
-        .agg(F.collect_set("element").alias("removed"))
-    )
-    cleaned = inside.join(stored(removed, "template-parts"), "page", "left").withColumn(
-        "blocks",
-        F.when(F.col("removed").isNull(), F.col("blocks")).otherwise(
-            F.filter("blocks", lambda b: ~F.arrays_overlap(b["within"], F.col("removed")))
-        ),
+        .agg(F.collect_set("element").alias("templates"))
     )
-    columns = ["page_id", "url", "blocks"]
-    texts = rows.where(F.size("around") == 0).select(columns).unionByName(cleaned.select(columns))
-    return texts.select("page_id", "url", F.array_join(F.transform("blocks", lambda b: b["text"]), " ").alias("text"))
+    cleaned = parsed.join(stored(found, "template-parts"), "page", "left")
+    return cleaned.select("page_id", "url", *_PARTS, "templates").mapInArrow(_choose, f"{kinds}, text string")
