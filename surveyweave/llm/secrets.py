@@ -82,11 +82,14 @@ def _variants(parts) -> set[str]:
     return found
 
 
-def trigram_query(pattern: str) -> list[frozenset[str]]:
-    """Alternatives of lower-case trigrams, all of which a match holds; empty if nothing is mandatory."""
+def trigram_query(pattern: str, flags: int = re.ASCII) -> list[frozenset[str]]:
+    """Alternatives of lower-case ASCII trigrams, all of which a match holds; empty if nothing is mandatory."""
+    parsed = parser.parse(pattern, flags)
+    # Other letters count as any text. Without the ASCII flag, i, k and s may stand for some of them.
+    unsure = re.compile(r"[^\x00-\x7f]" if parsed.state.flags & re.ASCII else r"[^\x00-\x7f]|[IKSiks]")
     queries = {
-        frozenset(part[i : i + 3].lower() for part in form.split(GAP) for i in range(len(part) - 2))
-        for form in _variants(parser.parse(pattern))
+        frozenset(part[i : i + 3].lower() for part in unsure.sub(GAP, form).split(GAP) for i in range(len(part) - 2))
+        for form in _variants(parsed)
     }
     return [] if frozenset() in queries else sorted((q for q in queries if not any(o < q for o in queries)), key=sorted)
 
@@ -95,9 +98,9 @@ class Scanner:
     """Finds the spans of all rules in blocks of texts."""
 
     def __init__(self, rules: tuple[Rule, ...] = RULES):
-        self.rules = [(rule, re.compile(rule.pattern, rule.flags), trigram_query(rule.pattern)) for rule in rules]
+        self.rules = [(rule, re.compile(rule.pattern, rule.flags), trigram_query(rule.pattern, rule.flags)) for rule in rules]
         self.trigrams = sorted({t for _, _, query in self.rules for group in query for t in group})
-        self._slots = np.zeros(1 << 24, dtype=np.uint8)
+        self._slots = np.zeros(1 << 24, dtype=np.min_scalar_type(len(self.trigrams)))
         for i, trigram in enumerate(self.trigrams, 1):
             a, b, c = trigram.encode("ascii")
             self._slots[a << 16 | b << 8 | c] = i
