@@ -92,7 +92,8 @@ class Page(HTMLParser):
         self._end_block()
         while self._open:
             self.handle_endtag(self._open[-1][0])
-        opening = [self.texts[i] for i in self.kept()[:2]]
+        self.guess = self.kept()  # what stays where the site has no templates
+        opening = [self.texts[i] for i in self.guess[:2]]
         self.headline = int.from_bytes(_hash(" ".join(["".join(self._headline), *opening])), "little", signed=True)
 
     def _end_block(self) -> None:
@@ -217,13 +218,14 @@ def kept_blocks(parents, kinds, names, codes, sizes, within, templates: Collecti
     return [i for i in own if not aside[within[i]] and (not content or around[within[i]] & ARTICLE)]
 
 
+_SHAPE = ["parents", "kinds", "names", "codes", "sizes", "within"]  # all of a page that decides on its blocks
 _PARTS = {
     "parents": pa.int32(), "kinds": pa.int8(), "names": pa.int64(), "codes": pa.int64(),
-    "texts": pa.string(), "sizes": pa.int32(), "within": pa.int32(),
+    "sizes": pa.int32(), "within": pa.int32(), "texts": pa.string(), "guess": pa.int32(),
 }
 _PARTS_SQL = (
     "parents array<int>, kinds array<tinyint>, names array<long>, codes array<long>, "
-    "texts array<string>, sizes array<int>, within array<int>"
+    "sizes array<int>, within array<int>, texts array<string>, guess array<int>"
 )
 
 
@@ -244,16 +246,11 @@ def _parser(by_name: bool):
 
 def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS):
-            part = batch.slice(at, ROWS)
-            found = []
-            rows = (part.column(name).to_pylist() for name in (*_PARTS, "templates"))
-            for parents, kinds, names, codes, texts, sizes, within, templates in zip(*rows):
-                kept = kept_blocks(parents, kinds, names, codes, sizes, within, set(templates or ()))
-                found.append(" ".join(texts[i] for i in kept))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"), pa.array(found, pa.string())], names=["page_id", "url", "text"]
-            )
+        rows = zip(*(batch.column(name).to_pylist() for name in (*_SHAPE, "templates")))
+        kept = [kept_blocks(*shape, set(templates)) for *shape, templates in rows]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page"), batch.column("guess"), pa.array(kept, pa.list_(pa.int32()))], names=["page", "guess", "kept"]
+        )
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -279,8 +276,8 @@ def main_text(pages: DataFrame, by_name: bool = True) -> DataFrame:
     """
     kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)", 1))
-    # Pages of a host with the same elements lose the same ones, so they may share a key.
-    page = F.sha2(F.to_json(F.struct("host", "codes")), 256)
+    # Pages of a host with the same shape lose the same blocks, so they may share a key.
+    page = F.sha2(F.to_json(F.struct("host", *_SHAPE)), 256)
     rows = pages.select("page_id", "url", "html").mapInArrow(_parser(by_name), f"{kinds}, headline long, {_PARTS_SQL}")
     parsed = stored(rows.withColumn("host", host).withColumn("page", page), "parsed-pages")
 
@@ -292,5 +289,12 @@ def main_text(pages: DataFrame, by_name: bool = True) -> DataFrame:
         .groupBy("page")
         .agg(F.collect_set("element").alias("templates"))
     )
-    cleaned = parsed.join(stored(found, "template-parts"), "page", "left")
-    return cleaned.select("page_id", "url", *_PARTS, "templates").mapInArrow(_choose, f"{kinds}, text string")
+    # Every page with templates is decided anew, by its shape alone. Texts stay where they are; only decisions
+    # that differ from the guess go to them.
+    decided = parsed.select("page", "guess", *_SHAPE).join(found, "page").mapInArrow(
+        _choose, "page string, guess array<int>, kept array<int>"
+    )
+    changed = decided.where(F.col("kept") != F.col("guess")).select("page", "kept").dropDuplicates(["page"])
+    blocks = parsed.select("page_id", "url", "page", "texts", "guess").join(stored(changed, "changed-pages"), "page", "left")
+    text = F.array_join(F.transform(F.coalesce("kept", "guess"), lambda i: F.get("texts", i)), " ")
+    return blocks.select("page_id", "url", text.alias("text"))
