@@ -511,7 +511,7 @@ def literacy_trend(spark: SparkSession, root: str) -> DataFrame:
         F.min("ISO3_CountryCode").alias("ISO"), F.min("SurveyYearLabel").alias("label")
     )
     files = reports.final_files(p.decodable(), p.final_formats())
-    return reports.literacy_trend(p.t.women_records, p.t.men_records, save_table(files, "final-files"), surveys)
+    return reports.literacy_trend(p.t.women_records, p.t.men_records, files, surveys)
 
 
 def pooled_respondents(spark: SparkSession, root: str) -> DataFrame:
@@ -533,7 +533,7 @@ def household_literacy(spark: SparkSession, root: str) -> DataFrame:
 def missing_indicator_values(spark: SparkSession, root: str) -> DataFrame:
     """The submitted literacy indicators, worked out for the surveys that nobody has submitted."""
     p = _plan(spark, root)
-    files = save_table(reports.final_files(p.decodable(), p.final_formats()), "final-files")
+    files = reports.final_files(p.decodable(), p.final_formats())
     return reports.indicator_values(p.t.women_records, p.t.men_records, files, p.t.submissions.select("indicator"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyweave.functions.years import year_span
@@ -19,13 +19,32 @@ WEIGHT_SCALE = 1_000_000.0
 # Residence codes: 1 urban, 2 rural.
 RESIDENCE = {1: "urban", 2: "rural"}
 
+# Records that one task holds at once while it looks for repeats.
+RECORDS_PER_TASK = 500_000
+
 
 def final_files(files: DataFrame, folder_formats: DataFrame) -> DataFrame:
-    """Decodable files of the format that their folder's final rows came from: ``_file, SURVEY`` and the rest."""
-    return files.join(folder_formats, ["FolderName", "format"]).select(
+    """Decodable files of the format that their folder's final rows came from: ``_file, SURVEY`` and the rest.
+
+    They are saved, so the planner sees that they are few and leaves the records in place to join them.
+    """
+    return save_table(files.join(folder_formats, ["FolderName", "format"]).select(
         F.col("name").alias("_file"), F.col("SurveyId").alias("SURVEY"), "format",
         F.col("ISO3_CountryCode").alias("ISO"), F.col("SurveyYearLabel").alias("year"),
-    )
+    ), "final-files")
+
+
+def _distinct_records(df: DataFrame, files: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns``, with ``SURVEY`` and ``cluster`` among them, of the records of ``files``; exact repeats count once.
+
+    A hash stands for a record's other fields. Records are dealt by cluster before repeats are looked for,
+    to more tasks the more records there are, so the memory of a task doesn't grow with the tables.
+    """
+    # Hashing passes over nulls, so which fields are null is hashed as well.
+    row = F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns))
+    tasks = df.count() // RECORDS_PER_TASK + 1
+    chosen = df.withColumn("_row", row).join(files, F.col("source_file") == F.col("_file")).select(*columns, "_row")
+    return chosen.repartition(tasks, "SURVEY", "cluster").distinct().drop("_row")
 
 
 def _respondents(df: DataFrame, files: DataFrame, sex: str, prefix: str) -> DataFrame:
@@ -34,8 +53,8 @@ def _respondents(df: DataFrame, files: DataFrame, sex: str, prefix: str) -> Data
     answer = F.coalesce(F.col(f"{prefix}155"), F.col(f"{prefix}108"))
     code = F.col(f"{prefix}025")
     residence = F.when(code == 1, F.lit(RESIDENCE[1])).when(code == 2, F.lit(RESIDENCE[2]))
-    return df.join(files, df["source_file"] == files["_file"]).distinct().select(
-        *(c for c in files.columns if c != "_file"), F.lit(sex).alias("sex"), answer.alias("_answer"),
+    return _distinct_records(
+        df, files, *(c for c in files.columns if c != "_file"), F.lit(sex).alias("sex"), answer.alias("_answer"),
         (F.col(f"{prefix}005") / F.lit(WEIGHT_SCALE)).alias("_w"), residence.alias("residence"),
         F.col(f"{prefix}001").alias("cluster"), F.col(f"{prefix}012").alias("age"),
     )
@@ -138,8 +157,8 @@ def _people(women: DataFrame, men: DataFrame, chosen: DataFrame) -> DataFrame:
         category = F.lit(None).cast("string")
         for code, text in LITERACY.items():
             category = F.when(answer == code, text).otherwise(category)
-        parts.append(df.join(chosen, df["source_file"] == chosen["_file"]).distinct().select(
-            "SURVEY", "ISO", "year", F.lit(sex).alias("sex"), F.col(name).alias("respondent_id"),
+        parts.append(_distinct_records(
+            df, chosen, "SURVEY", "ISO", "year", F.lit(sex).alias("sex"), F.col(name).alias("respondent_id"),
             F.col(f"{p}001").alias("cluster"), F.col(f"{p}002").alias("household"), F.col(f"{p}003").alias("line"),
             F.col(f"{p}012").alias("age"), (F.col(f"{p}005") / F.lit(WEIGHT_SCALE)).alias("weight"),
             category.alias("literacy"), "format",
@@ -156,9 +175,9 @@ def household_literacy(household: DataFrame, women: DataFrame, men: DataFrame, f
     """
     chosen = final_files(files, folder_formats)
     key = ("SURVEY", "cluster", "household")
-    members = household.join(chosen, household["source_file"] == chosen["_file"]).distinct().select(
-        "SURVEY", F.col("hv001").alias("cluster"), F.col("hv002").alias("household"), F.lit(1).alias("_member"), F.lit(None).alias("_answer")
-    )
+    members = _distinct_records(
+        household, chosen, "SURVEY", F.col("hv001").alias("cluster"), F.col("hv002").alias("household")
+    ).select(*key, F.lit(1).alias("_member"), F.lit(None).alias("_answer"))
     asked = _people(women, men, chosen).select(*key, F.lit(0).alias("_member"), F.col("literacy").alias("_answer"))
     readers = F.count_if(F.col("_answer").isin("part", "full"))
     answered = F.count_if(F.col("_answer").isin("none", "part", "full", "blind"))

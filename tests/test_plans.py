@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from surveyweave import jobs
 from surveyweave.constants import STATA
 from surveyweave.operators import reconcile as rec
+from surveyweave.operators import reports
 from surveyweave.operators.catalogue import ROUND_COLUMNS
 from surveyweave.operators.link import link_modules
 from surveyweave.plans.survey import SurveyPlan
-from surveyweave.tables import SurveyTables
+from surveyweave.tables import SCHEMAS, SurveyTables
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,26 @@ def test_module_scans_read_only_needed_columns(spark, small_root):
 def test_literacy_shares_are_fractions(spark, small_root):
     shares = jobs.literacy_by_survey(spark, small_root)
     assert shares.where(F.col("literate_share").isNotNull() & ((F.col("literate_share") < 0) | (F.col("literate_share") > 1))).count() == 0
+
+
+def test_households_are_counted_in_more_tasks_the_more_records_there_are(spark, monkeypatch):
+    def table(name, rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS[name].names) for r in rows], SCHEMAS[name])
+
+    monkeypatch.setattr(reports, "RECORDS_PER_TASK", 10, raising=False)
+    member = {"source_file": "A.DTA", "hhid": "1", "hv002": 1}
+    members = [{**member, "hv001": c, "hvidx": line} for c in range(20) for line in (1, 2, 2, None)]
+    women = [{"source_file": "B.DTA", "caseid": "1", "v001": 3, "v002": 1, "v005": 1, "v155": 2}] * 2
+    files = spark.createDataFrame(
+        [(n, "stata", "F", "S", "AAA", "2014") for n in ("A.DTA", "B.DTA")],
+        "name string, format string, FolderName string, SurveyId string, ISO3_CountryCode string, SurveyYearLabel string",
+    )
+    households = reports.household_literacy(
+        table("household_members", members), table("women_records", women), table("men_records", []), files,
+        spark.createDataFrame([("F", "stata")], "FolderName string, format string"),
+    )
+    assert {(r.cluster, r.n_members, r.n_answered, r.status) for r in households.collect()} == {
+        (c, 3, int(c == 3), "reader" if c == 3 else "unknown") for c in range(20)
+    }
+    plan_text = households._jdf.queryExecution().executedPlan().toString()
+    assert ", 9), REPARTITION_BY_NUM" in plan_text  # 80 records
