@@ -5,22 +5,23 @@ result holds one row per combination of one household row, one women's row and o
 a module without rows contributing nulls: ``max(a,1) * max(b,1) * max(c,1)`` rows for a key with
 a, b and c rows. That is an N-way full outer join; it is planned as
 
-    keys LEFT JOIN household LEFT JOIN women LEFT JOIN men
+    household FULL JOIN (women FULL JOIN men)
 
-where ``keys`` is the distinct key set of all three modules. Keys are encoded as non-null columns
-(value plus null flag), so every join is a plain equi-join on the same columns: the key set is
-hash-partitioned once and that partitioning carries through all three joins. Only the module sides
-shuffle, never the growing intermediate product (chained full outer joins lose their partitioning
-and would re-shuffle it): five exchanges in all, one of them of the narrow key set.
+so the respondents, a fraction of the household members, are joined first and the large household
+side is shuffled, sorted and joined once. Keys are encoded as non-null columns (value plus null flag),
+so every join is a plain equi-join.
 
 Hot keys: a key that yields more than ``hot_rows`` person rows is linked separately. The rows of its
 largest module are spread over salt buckets and the other two modules' rows of the key are replicated
 into every bucket, so the product is split over many tasks instead of one. The salt comes from a row's
-content, so a task that runs again deals the same rows.
+content, so a task that runs again deals the same rows. Hot keys are found by exact counts, but only in
+survey clusters that have enough rows for one: a cluster's counts are few, and no key has more.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,7 @@ def _encoded_key_columns() -> list[str]:
 
 
 JOIN_KEY = _encoded_key_columns()
+CLUSTER_KEY = ["SURVEY", "FolderName", "_k_HV001", "_n_HV001"]
 
 
 def _encode(df: DataFrame) -> DataFrame:
@@ -69,17 +71,36 @@ def _module_sides(read: DataFrame, payloads: dict[str, tuple[str, ...]]) -> dict
     return {m: _encode(read.where(F.col("module") == m).select(*KEY, *payload)) for m, payload in payloads.items()}
 
 
-def _key_counts(sides: dict[str, DataFrame]) -> DataFrame:
-    """Distinct encoded keys with their row count per module (one partially aggregated shuffle)."""
+def _module_counts(sides: dict[str, DataFrame], by: list[str]) -> DataFrame:
+    """Row count per module of each combination of the ``by`` columns (one partially aggregated shuffle)."""
     union = None
     for module, df in sides.items():
-        part = df.select(*JOIN_KEY, F.lit(_TAG[module]).alias("_t"))
+        part = df.select(*by, F.lit(_TAG[module]).alias("_t"))
         union = part if union is None else union.unionByName(part)
-    return union.groupBy(*JOIN_KEY).agg(
+    return union.groupBy(*by).agg(
         *[F.count_if(F.col("_t") == t).alias(f"_c_{t}") for t in _TAG.values()]
     )
 
 
+def _hot_keys(sides: dict[str, DataFrame], hot_rows: int) -> DataFrame:
+    """Keys that yield more than ``hot_rows`` person rows, with their largest module and number of salt buckets."""
+    counts = [F.greatest(F.col(f"_c_{t}"), F.lit(1)).cast("double") for t in _TAG.values()]
+    biggest, product = F.greatest(*counts), counts[0] * counts[1] * counts[2]
+    largest = F.when(counts[0] == biggest, HOUSEHOLD).when(counts[1] == biggest, WOMEN).otherwise(MEN)
+    crowded = save_table(_module_counts(sides, CLUSTER_KEY).where(product > hot_rows).select(*CLUSTER_KEY), "crowded-clusters")
+    if crowded.isEmpty():
+        return crowded
+    within = {m: df.join(crowded, CLUSTER_KEY, "left_semi") for m, df in sides.items()}
+    return save_table(_module_counts(within, JOIN_KEY).where(product > hot_rows).select(
+        *JOIN_KEY, F.least(F.ceil(product / hot_rows), biggest).cast("long").alias("_buckets"), largest.alias("_largest")
+    ), "hot-keys")
+
+
+def _combine(sides: list[DataFrame]) -> DataFrame:
+    """Every combination of the sides' rows of a key; a side without rows of it gives nulls."""
+    return reduce(lambda joined, side: side.join(joined, JOIN_KEY, "full"), reversed(sides))
+
+
 def _chain(driver: DataFrame, sides: list[DataFrame], on: list[str]) -> DataFrame:
     out = driver
     for side in sides:
@@ -108,22 +129,11 @@ def link_modules(read: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
         return _decode(df).select(*columns)
 
     sides = _module_sides(read, payloads)
-    keys = read.select(*KEY).transform(_encode).select(*JOIN_KEY).distinct()
-    if hot_rows is None:
-        return _finish(_chain(keys, list(sides.values()), JOIN_KEY))
-
-    counts = [F.greatest(F.col(f"_c_{t}"), F.lit(1)).cast("double") for t in _TAG.values()]
-    biggest, product = F.greatest(*counts), counts[0] * counts[1] * counts[2]
-    largest = F.when(counts[0] == biggest, HOUSEHOLD).when(counts[1] == biggest, WOMEN).otherwise(MEN)
-    hot = _key_counts(sides).where(product > hot_rows).select(
-        *JOIN_KEY, F.least(F.ceil(product / hot_rows), biggest).cast("long").alias("_buckets"), largest.alias("_largest")
-    )
-    hot = save_table(hot, "hot-keys")
-    if hot.isEmpty():
-        return _finish(_chain(keys, list(sides.values()), JOIN_KEY))
+    hot = None if hot_rows is None else _hot_keys(sides, hot_rows)
+    if hot is None or hot.isEmpty():
+        return _finish(_combine(list(sides.values())))
 
-    rest = [df.join(hot, JOIN_KEY, "left_anti") for df in (keys, *sides.values())]
-    linked = _finish(_chain(rest[0], rest[1:], JOIN_KEY))
+    linked = _finish(_combine([df.join(hot, JOIN_KEY, "left_anti") for df in sides.values()]))
     for module in sides:
         own = hot.where(F.col("_largest") == module).drop("_largest")
         others = [

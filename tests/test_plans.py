@@ -88,3 +88,10 @@ def test_households_are_counted_in_more_tasks_the_more_records_there_are(spark,
     }
     plan_text = households._jdf.queryExecution().executedPlan().toString()
     assert ", 9), REPARTITION_BY_NUM" in plan_text  # 80 records
+
+
+def test_linking_needs_no_list_of_all_keys(plan):
+    plan_text = link_modules(plan.read_modules((STATA,)), None)._jdf.queryExecution().executedPlan().toString()
+    assert plan_text.count("SortMergeJoin") == 2
+    # What is grouped are the value labels of the answers, for women and men, not the module rows.
+    assert "HashAggregate(keys=[SURVEY" not in plan_text
