@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveyweave.llm.components import components
-from surveyweave.llm.storage import stored
+from surveyweave.llm.storage import stored, tasks_for
 from surveyweave.llm.words import hash_words, mix, run_hashes, text_blocks
 
 HASHES, ROWS = 125, 5  # a pair at the threshold shares no band with probability 0.00005
@@ -26,6 +26,7 @@ BATCH = 25  # hashes compared before a pair is judged again
 MISS = 1e-4  # a pair is dropped when its chance of reaching the threshold is below this
 PERCENT = 80
 BLOCK = 128  # nodes of a bucket that are compared in one go
+COMPARISONS = 500_000  # of signatures that are worth a task of their own
 SHINGLE_BYTES = 6
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -103,7 +104,7 @@ def _prints(docs: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(make, f"doc_id {kind}, text_hash long, n_shingles long, node long, signature binary")
 
 
-def _shingle_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, words: int, tasks: int) -> DataFrame:
     """``node`` and its packed, sorted ``shingles``, from one text of each of the ``nodes``."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +119,8 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     texts = docs.select("doc_id", "text").join(
         wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     )
-    sets = texts.select("node", "text").mapInArrow(make, "node long, shingles binary")
-    return sets.dropDuplicates(["node"])  # repeated rows
+    sets = texts.select("node", "text").coalesce(tasks).mapInArrow(make, "node long, shingles binary")
+    return sets.dropDuplicates(["node"]).coalesce(tasks)  # repeated rows
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -128,7 +129,7 @@ def _unpack(packed: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets reach the threshold."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +140,10 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     rows = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right_set")), "b")
     rows = rows.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left_set")), "a")
-    return rows.select("a", "b", "left_set", "right_set").mapInArrow(compare, "a long, b long")
+    return rows.select("a", "b", "left_set", "right_set").coalesce(tasks).mapInArrow(compare, "a long, b long")
 
 
-def _hub_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _hub_pairs(members: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
     """Plausible pairs of a bucket's hub ``a`` and each other node ``b`` of the bucket."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +154,7 @@ def _hub_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
     pairs = members.where("node != hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
     left = nodes.select(F.col("node").alias("a"), F.col("signature").alias("left"))
     right = nodes.select(F.col("node").alias("b"), F.col("signature").alias("right"))
-    return pairs.distinct().join(left, "a").join(right, "b").mapInArrow(judge, "a long, b long")
+    return pairs.distinct().join(left, "a").join(right, "b").coalesce(tasks).mapInArrow(judge, "a long, b long")
 
 
 def _similar(one: np.ndarray, two: np.ndarray) -> bool:
@@ -191,7 +192,7 @@ def _block_links(band: int, main: int, outside: pa.StructArray, inside: pa.Struc
     return links
 
 
-def _cross_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+def _cross_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, found: DataFrame, tasks: int) -> DataFrame:
     """Links between groups that share a bucket, other than those with the bucket's hub.
 
     In each bucket the nodes outside its largest group are compared with all nodes of other groups,
@@ -209,7 +210,9 @@ def _cross_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, found: D
         .where("n > top.n")
         .select("bucket", F.col("top.root").alias("main"), "n", (F.col("n") - F.col("top.n")).alias("outside"))
     )
-    rows = own.join(stored(mixed, "mixed-buckets"), "bucket").join(nodes.select("node", "signature"), "node").join(sets, "node")
+    mixed = stored(mixed.coalesce(tasks), "mixed-buckets")
+    comparisons = mixed.agg(F.sum(F.col("n").cast("double") * F.col("outside"))).first()[0] or 0
+    rows = own.join(mixed, "bucket").join(nodes.select("node", "signature"), "node").join(sets, "node")
 
     def blocks(part: DataFrame, size: str, name: str) -> DataFrame:
         number = F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK))
@@ -229,7 +232,7 @@ def _cross_links(members: DataFrame, nodes: DataFrame, sets: DataFrame, found: D
     outsiders = blocks(rows.where("root != main"), "outside", "outsiders")
     everyone = blocks(rows, "n", "everyone").select("bucket", "everyone")
     pairs = outsiders.join(everyone, "bucket").select("band", "main", "outsiders", "everyone")
-    return pairs.mapInArrow(compare, "a long, b long")
+    return pairs.coalesce(max(tasks, int(comparisons // COMPARISONS))).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -241,10 +244,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     tells groups apart even where ids are null or shared. A null text or one without words is linked with nothing. Repeated rows are in one group.
     """
     prints = stored(_prints(docs, words), "shingle-prints")
+    tasks = tasks_for(docs.sparkSession, prints.count())
     nodes = stored(
         prints.where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.min("doc_id").alias("first_id"), F.min("signature").alias("signature")),
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.min("doc_id").alias("first_id"), F.min("signature").alias("signature"))
+        .coalesce(tasks),
         "shingle-nodes",
     )
     bands = F.transform(
@@ -255,17 +260,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     hubs = entries.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("bucket", "node"), "node")).getField("node").alias("hub"), F.count("*").alias("n")
     )
-    hubs = stored(hubs.where("n > 1").select("bucket", "hub"), "shared-buckets")
-    members = stored(entries.join(hubs, "bucket"), "bucket-members")
-    sets = stored(_shingle_sets(docs, nodes.join(members.select("node").distinct(), "node"), words), "shingle-sets")
+    hubs = stored(hubs.where("n > 1").select("bucket", "hub").coalesce(tasks), "shared-buckets")
+    members = stored(entries.join(hubs, "bucket").coalesce(tasks), "bucket-members")
+    sets = stored(_shingle_sets(docs, nodes.join(members.select("node").distinct(), "node"), words, tasks), "shingle-sets")
 
-    links = stored(_confirm(stored(_hub_pairs(members, nodes), "hub-pairs"), sets), "near-links")
-    links = links.unionByName(stored(_cross_links(members, nodes, sets, components(links)), "cross-links"))
+    pairs = stored(_hub_pairs(members, nodes, tasks), "hub-pairs")
+    found = components(stored(_confirm(pairs, sets, tasks), "near-links"))
+    links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    found = components(links.unionByName(stored(_cross_links(members, nodes, sets, found, tasks), "cross-links")))
 
-    found = components(links)
     labelled = nodes.join(found, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
-    ids = stored(labelled.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
-    labels = stored(labelled.join(ids, "root").select("node", "component_id", "root"), "node-components")
+    ids = stored(labelled.groupBy("root").agg(F.min("first_id").alias("component_id")).coalesce(tasks), "component-ids")
+    labels = stored(labelled.join(ids, "root").select("node", "component_id", "root").coalesce(tasks), "node-components")
     return prints.join(labels, "node", "left").select(
         "doc_id", "text_hash", "n_shingles",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "root",

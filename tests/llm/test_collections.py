@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from surveyweave.llm import line_dedup, near_duplicates, vector_search
+from surveyweave.llm import components, line_dedup, near_duplicates, vector_search
 
 
 def test_repeated_passages_stay_where_they_are_first(spark):
@@ -78,6 +78,47 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).isEmpty()
 
 
+def test_small_near_duplicate_jobs_start_few_tasks(spark, monkeypatch):
+    rng = random.Random(13)
+    bases = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(150)]
+    texts = [*enumerate(" ".join([*base[:-1], f"end{k}"]) for base in bases for k in range(2))]
+    files, write = [], near_duplicates.stored
+
+    def counted(df, name):
+        table = write(df, name)
+        files.append((name, len(table.inputFiles())))
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    monkeypatch.setattr(components, "stored", counted)
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = near_duplicates.near_duplicate_groups(docs, words=2).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(i, i - i % 2) for i in range(300)]
+    assert [x for x in files if x[1] > spark.sparkContext.defaultParallelism] == []
+
+
+def test_components_equal_a_search_and_leave_stars_alone(spark, monkeypatch):
+    chain = [(i, i + 1) for i in range(40)]
+    star = [(100, i) for i in range(101, 160)]
+    links = spark.createDataFrame([*chain, *star, (7, 7), (160, 159), (3, 2)], "a long, b long")
+    found = components.components(links).collect()
+    assert sorted(map(tuple, found)) == [*((i, 0) for i in range(1, 41)), *((i, 100) for i in range(101, 161))]
+
+    written, write = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or write(df, name))
+    again = components.components(spark.createDataFrame(found, "a long, b long")).collect()
+    assert sorted(again) == sorted(found) and len(written) == 1
+    assert components.components(links.limit(0)).isEmpty()
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = random.Random(5)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(300)]
